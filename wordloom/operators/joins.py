@@ -1,0 +1,56 @@
+"""Joins against lookup tables whose keys are as unevenly used as words are."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 32
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of strings, numbers and numeric arrays takes."""
+    terms = [f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            terms.append(f"coalesce(8L * array_size(`{field.name}`), 0)")
+    return F.expr(" + ".join(terms))
+
+
+def table_bytes(table: DataFrame) -> int:
+    """Measure a table. This reads it, so it should be stored or materialized."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table was measured to fit a broadcast."""
+    return table_bytes(table) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a small table for broadcast. A larger one is shuffled, and adaptive execution splits hot keys."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str) -> DataFrame:
+    """Left-join a stored table of any size that has one row per key.
+
+    The table's ``weight`` column tells how often ``rows`` use each key; it is not passed on. A small
+    table is broadcast. Of a larger one, only those keys are broadcast whose share of the weight is
+    at least their share of the byte budget, which together cannot exceed it. Their rows stay where
+    they are, and the shuffle carries only the long tail.
+    """
+    key = list(key)
+    size = row_bytes(table)
+    total_size, total_weight = table.agg(F.sum(size), F.sum(weight)).first()
+    if (total_size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.drop(weight)), key, "left")
+
+    is_hot = F.col(weight) * float(BROADCAST_BYTES) > size * float(total_weight)
+    hot, cold = table.where(is_hot).drop(weight), table.where(~is_hot).drop(weight)
+    tail = rows.join(F.broadcast(hot.select(*key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(tail.join(cold.hint("merge"), key, "left"))

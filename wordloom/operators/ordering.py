@@ -1,0 +1,46 @@
+"""Running totals and row numbers that never pull a table, or one group of it, into a single task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wordloom.cluster import materialize
+
+
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], per: str | None = None
+) -> DataFrame:
+    """Add, for each named amount, its sum up to and including the row. Amounts must not be null.
+
+    ``order`` must be unique within each ``per`` group. The rows are cut into ranges of equal size,
+    which splits a large group over many tasks. Each range sums its own rows and adds what its first
+    group carries over from earlier ranges.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*([per] if per else []), *order).withColumns(
+            {"_group": F.struct(per or F.lit(0)), "_range": F.spark_partition_id()}
+        )
+    )
+    place = ["_group", "_range"]
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carries = {name: f"_carried_{name}" for name in amounts}
+    # Only one group can cross each boundary, so this holds fewer rows than there are ranges.
+    carried = (
+        ranged.groupBy(*place)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*place, *(F.sum(name).over(earlier_ranges).alias(carry) for name, carry in carries.items()))
+        .dropna(subset=list(carries.values()))
+    )
+    own_range = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumns({name: F.sum(amount).over(own_range) for name, amount in amounts.items()})
+        .join(F.broadcast(carried), place, "left")
+        .withColumns({name: F.expr(f"{name} + coalesce({carry}, 0)") for name, carry in carries.items()})
+        .drop(*place, *carries.values())
+    )
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+    """Number rows without gaps, from ``start``, in a unique order."""
+    return running_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))

@@ -1,0 +1,38 @@
+"""Element-wise sums of arrays as an ordinary aggregation.
+
+Arrays are cut into blocks with one ``sum`` per position. Spark combines these before the shuffle and
+holds one block of state per group, however many rows the group has.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BLOCK = 32
+
+
+def block_sum(vector: str, offset: str = "0", factor: str = "1") -> Column:
+    """Aggregate ``factor`` times the block of ``vector`` at ``offset``; null beyond the vector's end."""
+    sums = (f"sum(double(get({vector}, {offset} + {index})) * {factor})" for index in range(BLOCK))
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def sum_vectors(
+    rows: DataFrame, key: Sequence[str], vector: str, counters: Sequence[str] = (), factor: str = "1"
+) -> DataFrame:
+    """Per key, sum ``factor`` times ``vector`` position by position, and each of the ``counters``.
+
+    Null vectors add only to the counters.
+    """
+    offsets = F.expr(f"sequence(0, greatest(size({vector}) - 1, 0), {BLOCK})")
+    blocks = (
+        rows.withColumn("_offset", F.explode(offsets))
+        .groupBy(*key, "_offset")
+        .agg(block_sum(vector, "_offset", factor).alias("_block"), *(F.sum(name).alias(name) for name in counters))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_offset", "_block")))["_block"]
+    return blocks.groupBy(*key).agg(
+        F.array_compact(F.flatten(in_order)).alias(vector),
+        *(F.min_by(name, "_offset").alias(name) for name in counters),
+    )

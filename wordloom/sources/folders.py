@@ -1,0 +1,69 @@
+"""Small file operations on whatever file system Spark itself reads and writes."""
+
+import time
+import uuid
+
+from pyspark.sql import SparkSession
+
+RUN_FOLDER_PREFIX = "OUT-"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a table there."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def new_run_folder(spark: SparkSession, parent: str) -> str:
+    """Create ``OUT-<Unix seconds>``, moving on to the next second if that name is taken."""
+    seconds = int(time.time())
+    while exists(spark, folder := f"{parent}/{RUN_FOLDER_PREFIX}{seconds}"):
+        seconds += 1
+    make_folder(spark, folder)
+    return folder
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears under its name only once it is whole."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
