@@ -1,6 +1,7 @@
 """Position codes and scaled dot-product self-attention (Vaswani et al., 2017), without projections."""
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -12,6 +13,7 @@ def wavelengths(size: int) -> np.ndarray:
     return POSITION_BASE ** (2 * np.arange(size) / size)
 
 
+@lru_cache(maxsize=4)
 def position_codes(length: int, size: int) -> np.ndarray:
     """One row per position: sines at the even indexes and cosines at the odd ones."""
     angles = np.arange(length)[:, None] / wavelengths(size)

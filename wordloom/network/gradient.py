@@ -83,7 +83,7 @@ class ForwardPass:
         for depth, layer in reversed(list(enumerate(self._network.layers))):
             units, width = layer.weights.shape
             inputs = self._inputs[depth]
-            below = np.zeros_like(inputs)
+            below = np.zeros(inputs.shape, inputs.dtype)
             for span in spans(units, PIECE // width):
                 below += error[:, span] @ layer.weights[span]
                 place = slice(layer.offset + span.start * width, layer.offset + span.stop * width)
@@ -109,9 +109,9 @@ class ForwardPass:
 def _affine(layer: Layer, inputs: np.ndarray) -> np.ndarray:
     """``inputs · weightsᵀ + bias``, arranged so that BLAS need not repack the weights for a small batch."""
     units, width = layer.weights.shape
-    columns = np.ascontiguousarray(inputs.T)
+    inputs = np.asfortranarray(inputs)
     values = np.empty((len(inputs), units), inputs.dtype)
     for span in spans(units, PIECE // width):
-        values[:, span] = (layer.weights[span] @ columns).T
+        np.matmul(inputs, layer.weights[span].T, out=values[:, span])
     values += layer.bias
     return values

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 RUN_FOLDER_PREFIX = "OUT-"
+WRITE_BYTES = 4 << 20
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -47,7 +48,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
     stream = file_system.create(draft)
     try:
-        stream.write(content)
+        for start in range(0, len(content), WRITE_BYTES):
+            stream.write(content[start : start + WRITE_BYTES])
     finally:
         stream.close()
     if not file_system.rename(draft, location):

@@ -1,8 +1,11 @@
 """Numbered Parquet folders that count only once their manifest is written."""
 
+import io
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.sources import folders
@@ -39,10 +42,19 @@ class Versions:
             raise FileNotFoundError(f"{self.path} has no finished version {version}")
         return json.loads(folders.read_bytes(self.spark, path))
 
-    def write(self, version: int, rows: DataFrame, manifest: dict) -> None:
+    def write(self, version: int, rows: DataFrame | pa.Table, manifest: dict) -> None:
         """Store a version, replacing an earlier one of that number and no other."""
-        rows.write.parquet(self.folder(version), mode="overwrite")
-        folders.write_bytes(self.spark, f"{self.folder(version)}/{MANIFEST}", json.dumps(manifest).encode())
+        folder = self.folder(version)
+        if isinstance(rows, DataFrame):
+            rows.write.parquet(folder, mode="overwrite")
+        elif folders.exists(self.spark, folder):
+            self.spark.createDataFrame(rows).write.parquet(folder, mode="overwrite")
+        else:
+            # Rows that are in memory already and replace nothing need no Spark job.
+            content = io.BytesIO()
+            pq.write_table(rows, content, use_dictionary=False)
+            folders.write_bytes(self.spark, f"{folder}/part-00000.parquet", content.getvalue())
+        folders.write_bytes(self.spark, f"{folder}/{MANIFEST}", json.dumps(manifest).encode())
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a ``version`` column."""

@@ -72,7 +72,7 @@ class OnlineTraining:
         if not days:
             return
         counts = self._counts.read(batches).where(F.col("day").isin(days)).groupBy("day", "ctx", "label")
-        shards = shard_counts(materialize(counts.agg(F.sum("n").alias("n"))), self._recipe.seed, per="day")
+        shards = shard_counts(materialize(counts.agg(F.sum("n").alias("n"))), self._recipe, per="day")
         network = self.store.restore_network(versions[-1]) if versions else self._frozen
         for version, day in enumerate(days, start=len(versions) + 1):
             own_shards = replace(shards, rows=shards.rows.where(F.col("day") == day))

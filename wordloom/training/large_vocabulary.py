@@ -128,7 +128,7 @@ def fit(
         f"array(if(ctx[0] < {repeated_words}, ctx[0], {words}))", f"if(label < {repeated_words}, label, {words})", "n"
     )
     by_group = counts.union(as_unseen).groupBy("ctx", grouping.group_of("label").alias("label"))
-    shards = shard_counts(materialize(by_group.agg(F.sum("n").alias("n"))))
+    shards = shard_counts(materialize(by_group.agg(F.sum("n").alias("n"))), HEAD_RECIPE)
     shape = Shape(words + 1, EMBEDDING_SIZE, window=1, units=(grouping.groups,), attends=False)
     start = untrained_network(shape, with_start_embeddings(spread(vocab, "token"), EMBEDDING_SIZE), shards, HEAD_RECIPE)
     head = train(shards, start, HEAD_RECIPE)

@@ -27,7 +27,7 @@ def learn_vectors(
     words = materialize(vocabulary.fit_by_frequency(lines, vocab_size))
     classes = max(words.count(), 1)
     pairs = token_pairs(lines.where("NOT held_out"), words, unknown=NO_TOKEN).where("ctx[0] >= 0 AND label >= 0")
-    shards = shard_counts(materialize(count_samples(pairs)), recipe.seed)
+    shards = shard_counts(materialize(count_samples(pairs)), recipe)
     shape = Shape(classes, size, window=1, units=(classes,), attends=False)
     start = untrained_network(shape, with_start_embeddings(words, size, seed=recipe.seed), shards, recipe)
     network = train(shards, start, recipe)
