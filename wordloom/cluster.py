@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.sources import folders
 
@@ -51,7 +52,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores before a step that costs far more than the rows' size suggests."""
+    """Deal rows out to all cores before a step that costs far more than the rows' size suggests.
+
+    The keys are hashed first. Otherwise Spark would skip this after a shuffle on the same keys, and
+    then merge that shuffle's small partitions.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` for rows that are about to be grouped by ``keys``, which then needs no further shuffle."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 

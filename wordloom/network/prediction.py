@@ -141,9 +141,8 @@ class Predictor:
 
 def first_reaching(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each ascending stretch ``sums[start:stop]``, the first index that reaches its target, else its start."""
-    low, high = starts, stops - 1
-    while (low < high).any():
-        middle = (low + high) >> 1
-        reached = sums[middle] >= targets
-        low, high = np.where(reached, low, np.minimum(middle + 1, high)), np.where(reached, middle, high)
-    return np.where(sums[low] >= targets, low, starts)
+    found, last = starts.copy(), stops - 1
+    for power in reversed(range(int((stops - starts).max()).bit_length())):
+        stride = 1 << power
+        found += stride * (sums.take(np.minimum(found + (stride - 1), last)) < targets)
+    return np.where(found < stops, found, starts)

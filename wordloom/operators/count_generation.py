@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.cluster import map_batches, materialize, share, spread
+from wordloom.cluster import map_batches, materialize, share, spread, spread_groups
 from wordloom.defaults import GENERATED_WORDS, TEMPERATURE
 from wordloom.functions.randomness import step_draw, step_draws
 from wordloom.functions.text import raw_words
@@ -128,7 +128,7 @@ def _walk_by_joins(starts: DataFrame, ladder: DataFrame, fallback: str, length:
         "*", "explode(sequence(floor(lower * scale - 1e-3), floor(upper * scale + 1e-3))) AS slot"
     )
     before = "lag(upper, 1, -1D) OVER (PARTITION BY origin, slot ORDER BY upper) AS lower"
-    moves = spread(slotted, "origin", "slot").selectExpr(
+    moves = spread_groups(slotted, "origin", "slot").selectExpr(
         "origin", "slot", before, "upper", "next_word", "place AS next_place", "fell_back AS falls_back"
     )
     moves.persist()

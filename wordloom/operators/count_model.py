@@ -17,6 +17,8 @@ from wordloom.operators.joins import is_small, lookup
 from wordloom.sources.tables import from_records
 
 PAIR = ["context", "next_word"]
+# Aggregates counts to the word trained on most, with how often it was held out; null if none was trained on.
+BEST_TRAINED = "min(if(trained > 0, struct(-trained, next_word, held), NULL))"
 
 
 def ngram_counts(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
@@ -86,7 +88,7 @@ def holdout_scores(lines: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     known_words, unknown_pairs, majority_hits = per_word.selectExpr(
         "count_if(known)",
         "coalesce(sum(if(known, 0, held)), 0)",
-        "coalesce(min(if(trained > 0, struct(-trained, next_word, held), NULL)).held, 0)",
+        f"coalesce({BEST_TRAINED}.held, 0)",
     ).first()
     per_context = (
         counts.where("context IS NOT NULL")
@@ -95,7 +97,7 @@ def holdout_scores(lines: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
             F.sum("trained").alias("trained"),
             F.sum("held").alias("held"),
             F.expr(f"sum(held * ln(trained + {smoothing}D)) AS log_pair_mass"),
-            F.expr("coalesce(min(if(trained > 0, struct(-trained, next_word, held), NULL)).held, 0) AS hits"),
+            F.expr(f"coalesce({BEST_TRAINED}.held, 0) AS hits"),
         )
     )
     unseen_mass = smoothing * (known_words + 1)
@@ -144,31 +146,44 @@ def backoff_accuracy(lines: DataFrame, max_window: int) -> DataFrame:
     Every ending of a seen context was seen too. Widening the window by one word therefore changes
     only the targets whose wider context was seen: they gain its hits and lose those of its ending.
     """
-    grams = (
-        lines.selectExpr("held_out", "words", "posexplode_outer(words) AS (pos, next_word)")
-        .selectExpr("*", f"explode(sequence(0, least(pos, {max_window}))) AS length")
-        .selectExpr("held_out", "next_word", "concat_ws(' ', slice(words, pos - length + 1, length)) AS context", "length")
-    )
-    counts = grams.groupBy(*PAIR).agg(F.expr("count_if(NOT held_out) AS trained"), F.expr("count_if(held_out) AS held"))
-    predictions = materialize(
-        counts.groupBy("context")
-        .agg(
-            F.expr("min(if(trained > 0, struct(-trained, next_word), NULL)).next_word AS predicted"),
-            F.sum("held").alias("held"),
+
+    def grams(some_lines: DataFrame) -> DataFrame:
+        return (
+            some_lines.selectExpr("held_out", "words", "posexplode_outer(words) AS (pos, next_word)")
+            .selectExpr("*", f"explode(sequence(0, least(pos, {max_window}))) AS length")
+            .withColumn("context", F.expr("concat_ws(' ', slice(words, pos - length + 1, length))"))
         )
-        .where("predicted IS NOT NULL AND held > 0")
+
+    contexts = materialize(
+        grams(lines)
+        .groupBy(*PAIR)
+        .agg(F.expr("count_if(NOT held_out) AS trained"), F.expr("count_if(held_out) AS held"))
+        .groupBy("context")
+        .agg(F.sum("held").alias("targets"), F.expr(f"{BEST_TRAINED} AS best"))
+        .where("targets > 0 AND (best IS NOT NULL OR context = '')")
     )
-    targets = lookup(grams.where("held_out"), predictions, ["context"], weight="held")
-    seen = targets.where("predicted IS NOT NULL OR length = 0").withColumn(
-        "ending", F.expr("substring_index(context, ' ', 1 - greatest(length, 1))")
+    guesses = contexts.where("best.held > 0").selectExpr(
+        "context AS ending", "best.next_word", "best.held AS hits", "true AS guessed"
+    )
+    targets = grams(lines.where("held_out")).where("length > 0")
+    ending_hits = (
+        lookup(
+            targets.select(*PAIR, F.expr("substring_index(context, ' ', 1 - length) AS ending")),
+            guesses,
+            ["ending", "next_word"],
+            weight="hits",
+        )
+        .where("guessed")
+        .groupBy("context")
+        .agg(F.count("*").alias("ending_hits"))
     )
     changes = (
-        lookup(seen, predictions.toDF("ending", "replaced", "held"), ["ending"], weight="held")
-        .groupBy("length")
+        contexts.join(ending_hits, "context", "left")
+        .groupBy(F.expr("if(context = '', 0, size(split(context, ' ')))").alias("length"))
         .agg(
-            F.count("*").alias("targets"),
-            F.count("predicted").alias("seen"),
-            F.expr("count_if(predicted = next_word) - count_if(length > 0 AND replaced = next_word) AS gain"),
+            F.sum("targets").alias("targets"),
+            F.expr("sum(if(best IS NULL, 0, targets)) AS seen"),
+            F.expr("sum(coalesce(best.held, 0) - coalesce(ending_hits, 0)) AS gain"),
         )
     )
     nothing = lines.sparkSession.range(1, numPartitions=1).selectExpr("0", "0L", "0L", "0L")

@@ -60,20 +60,28 @@ def mini_batches(lines: DataFrame, vocab: DataFrame, batch_size: int = BATCH_SIZ
     numbered = running_totals(
         lines.select(*LINE_KEY, "words"), ["line_no"], {"line_end": sample_count()}, per="doc_id"
     ).withColumn("line_start", F.col("line_end") - sample_count())
-    return (
-        sliding_windows(numbered, vocab, window=1)
-        .withColumn("context", F.expr(f"coalesce(get(ctx, 0), {NO_TOKEN})"))
-        .groupBy("doc_id", F.expr(f"(line_start + win) div {batch_size}").alias("batch"))
-        .agg(F.expr("sort_array(collect_list(struct(line_no, win, context, label))) AS members"))
-        .selectExpr(
-            "doc_id",
-            "batch",
-            "size(members) AS samples",
-            "members[0].line_no AS first_line_no",
-            "members[0].win AS first_win",
-            "members.context AS contexts",
-            "members.label AS labels",
-        )
+    placed = sliding_windows(numbered, vocab, window=1).selectExpr(
+        *LINE_KEY,
+        "win",
+        "label",
+        f"coalesce(get(ctx, 0), {NO_TOKEN}) AS context",
+        f"(line_start + win) div {batch_size} AS batch",
+        f"(line_start + win) % {batch_size} AS slot",
+    )
+
+    # One aggregate per slot stays in Spark's hash aggregation, where collecting and sorting lists would not.
+    def in_slot(name: str, slot: int) -> str:
+        return f"max({name}) FILTER (WHERE slot = {slot})"
+
+    def all_slots(name: str) -> str:
+        return f"slice(array({', '.join(in_slot(name, slot) for slot in range(batch_size))}), 1, int(count(*)))"
+
+    return placed.groupBy("doc_id", "batch").agg(
+        F.count("*").cast("int").alias("samples"),
+        F.expr(in_slot("line_no", 0)).alias("first_line_no"),
+        F.expr(in_slot("win", 0)).alias("first_win"),
+        F.expr(all_slots("context")).alias("contexts"),
+        F.expr(all_slots("label")).alias("labels"),
     )
 
 

@@ -25,7 +25,7 @@ from wordloom.training.local_models import LocalModel, Tally, average
 from wordloom.training.recipe import FINE_TUNING, Recipe
 from wordloom.training.shards import Shards, shard_counts
 
-DAILY = replace(FINE_TUNING, epochs=1, rate_decay=1.0)
+DAILY = replace(FINE_TUNING, epochs=1, rate_decay=1.0, min_shard_rows=1_000, pools=4_096)
 
 
 class OnlineTraining:

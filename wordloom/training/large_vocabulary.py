@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.cluster import materialize, share, spread
+from wordloom.cluster import materialize, share, spread, spread_groups
 from wordloom.network.arrays import flat_values, list_column, token_matrix
 from wordloom.network.model import Network, Shape, log_softmax
 from wordloom.network.prediction import Predictor
@@ -167,7 +167,7 @@ def _fit_groups(counts: DataFrame, grouping: Grouping, head: Network) -> DataFra
     )
     # A group whose words only ever start lines has no pairs, but needs its weights all the same.
     every_group = spark.range(grouping.common + 1, grouping.groups).toDF("group")
-    rows = spread(contexts.unionByName(every_group, allowMissingColumns=True), "group")
+    rows = spread_groups(contexts.unionByName(every_group, allowMissingColumns=True), "group")
     members = materialize(rows.groupBy("group").applyInArrow(fit_group, MEMBERS_SCHEMA))
     shared.destroy()
     return members

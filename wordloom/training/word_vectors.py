@@ -1,5 +1,7 @@
 """Word vectors from next-word prediction: p(b | a) is the softmax of embedding(a) · output_vector(b) + bias(b)."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from wordloom.cluster import materialize
@@ -10,13 +12,11 @@ from wordloom.operators import vocabulary
 from wordloom.operators.parameters import units_table, with_embeddings, with_start_embeddings
 from wordloom.operators.samples import count_samples, token_pairs
 from wordloom.training.local_models import train
-from wordloom.training.recipe import Recipe
+from wordloom.training.recipe import POOLED, Recipe
 from wordloom.training.run import untrained_network
 from wordloom.training.shards import shard_counts
 
-RECIPE = Recipe(
-    batch_size=64, base_rate=0.1, dropout=0.0, epsilon=1e-3, pooled=True, learn_embeddings=True, start_from_frequencies=True
-)
+RECIPE = replace(POOLED, base_rate=0.1, dropout=0.0, epsilon=1e-3, pools=32_768, learn_embeddings=True)
 
 
 def learn_vectors(
