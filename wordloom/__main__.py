@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         environments = program.load_environments(options.config)
         program.run(build_session(), options.environment, options.prompts, environments)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, program.UsageError) as error:
         parser.error(str(error))
 
 

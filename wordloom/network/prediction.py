@@ -68,7 +68,8 @@ class Sampling:
     def running_sums(self, log_probs: np.ndarray) -> np.ndarray:
         """Per row, the running sum of the tokens' chances to be chosen."""
         if self.mode == "greedy":
-            return (np.arange(log_probs.shape[1]) >= log_probs.argmax(axis=1)[:, None]).astype(float)
+            # No draw, not even 0, is reached before the likeliest token.
+            return np.where(np.arange(log_probs.shape[1]) < log_probs.argmax(axis=1)[:, None], -1.0, 1.0)
         scores = np.exp(log_probs) if self.mode == "exp" else log_probs
         weights = scores - scores.max(axis=1, keepdims=True)
         weights /= self.temperature

@@ -81,8 +81,10 @@ def frequent_words(lines: DataFrame, one_in: int) -> DataFrame:
         .groupBy((F.spark_partition_id() % MERGE_TASKS).alias("task"))
         .agg(F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"))
     )
+    # Spark cannot combine no sketches at all. Grouping by a constant never asks it to.
     return (
-        sketches.selectExpr("sum(words) AS total_words", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        sketches.groupBy(F.lit(True))
+        .agg(F.sum("words").alias("total_words"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("total_words", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n)")
         .where(f"n >= 0.75D * total_words / {one_in}")
         .select("word", "n", "total_words")

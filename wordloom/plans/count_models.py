@@ -8,7 +8,7 @@ from wordloom.defaults import ATTENTION_WINDOW, WINDOW
 from wordloom.operators import count_model
 from wordloom.operators.corpus import text_lines, with_words
 from wordloom.operators.weekly_counts import WeeklyPairCounts
-from wordloom.plans.text import corpus_words
+from wordloom.plans.inputs import corpus_words
 from wordloom.sources.tables import read_table, store
 
 MIXING_ITERATIONS = 10

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.operators import predictions, scoring
-from wordloom.plans.text import corpus_words
+from wordloom.plans.inputs import corpus_words
 from wordloom.sources.models import read_model
 from wordloom.sources.tables import read_table
 

@@ -12,6 +12,7 @@ from wordloom.functions.text import trim
 from wordloom.operators import corpus, sketches
 from wordloom.operators.corpus import LINE_KEY
 from wordloom.operators.uploads import UploadedLines
+from wordloom.plans.inputs import corpus_words
 from wordloom.sources.folders import new_run_folder
 from wordloom.sources.tables import read_table, store
 from wordloom.sources.text_files import read_lines, write_files
@@ -23,11 +24,6 @@ UPLOAD_LOADS = 3
 LENGTH_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
-def corpus_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokenized lines of ``corpus_lines``, which most jobs start from."""
-    return corpus.tokenize(read_table(spark, data_dir, "corpus_lines"))
-
-
 def ingest_text_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the uploads as text files ``<file_id>.txt`` and load their folder into the table ``lines``."""
     folder = output_folder(spark, output_dir)

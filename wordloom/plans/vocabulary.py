@@ -8,7 +8,7 @@ from wordloom.defaults import ATTENTION_WINDOW, VOCAB_SIZE
 from wordloom.functions.times import DAY_SECONDS
 from wordloom.operators import encoding, sketches, vocabulary
 from wordloom.operators.corpus import tokenize
-from wordloom.plans.text import corpus_words
+from wordloom.plans.inputs import corpus_words
 from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.tables import read_table, store
 
