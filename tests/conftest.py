@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests import made_up_tables
-from wordloom.operators import joins
+from wordloom.scaling import joins
 from wordloom.session import build_session
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.by_hand import grouped
 from tests.comparing import assert_same_rows
 from wordloom.cluster import materialize, shared_folder, spread, task_count
-from wordloom.operators.joins import lookup
-from wordloom.operators.ordering import running_totals
-from wordloom.operators.vector_sums import sum_vectors
 from wordloom.plans import count_models, metrics, samples
+from wordloom.scaling.joins import lookup
+from wordloom.scaling.ordering import running_totals
+from wordloom.scaling.vector_sums import sum_vectors
 
 
 @pytest.fixture

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.sources import folders
+from wordloom import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1,4 +1,4 @@
-"""Checks and arithmetic on numbers and numeric arrays."""
+"""Checks and arithmetic on numbers and arrays."""
 
 import math
 
@@ -27,6 +27,12 @@ def all_finite(values: Column | str) -> Column:
     return all_between(values, -largest, largest)
 
 
+def in_order(position: str, value: Column | str) -> Column:
+    """Aggregate one sequence's values back into an array."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
+
+
 def total(values: Column | str) -> Column:
     """An array's sum in double precision."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wordloom.cluster import materialize
 from wordloom.functions.vectors import all_finite
-from wordloom.operators.joins import lookup
-from wordloom.operators.vector_sums import sum_vectors
+from wordloom.scaling.joins import lookup
+from wordloom.scaling.repeats import drop_repeats
+from wordloom.scaling.vector_sums import sum_vectors
 
 CHUNK_KEY = ["run_id", "epoch", "chunk_no"]
 ROW_KEY = [*CHUNK_KEY, "shard"]
@@ -18,7 +19,7 @@ ROW_KEY = [*CHUNK_KEY, "shard"]
 def checked_rows(shard_weights: DataFrame) -> DataFrame:
     """Each row once, with its ``length`` and whether its weights are all ``finite``. Works on streams too."""
     checks = {"length": F.expr("coalesce(array_size(weights), 0)"), "finite": all_finite("weights")}
-    return shard_weights.withColumns(checks).dropDuplicates(ROW_KEY)
+    return drop_repeats(shard_weights.withColumns(checks), ROW_KEY)
 
 
 def chunk_sums(rows: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from wordloom.cluster import spread_few_files
 from wordloom.functions.randomness import is_held_out
 from wordloom.functions.text import collapse_spaces, split_lines, split_words, trim
+from wordloom.scaling.repeats import drop_repeats
 
 LINE_KEY = ["doc_id", "line_no"]
 
 
 def clean_lines(corpus: DataFrame) -> DataFrame:
     """Each line once, trimmed, unless it is blank. Works on streams too."""
-    return corpus.withColumn("line", trim("line")).dropDuplicates(LINE_KEY).where("line != ''")
+    return drop_repeats(corpus.withColumn("line", trim("line")), LINE_KEY).where("line != ''")
 
 
 def with_words(lines: DataFrame) -> DataFrame:

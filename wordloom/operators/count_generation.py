@@ -18,11 +18,11 @@ from wordloom.cluster import map_batches, materialize, share, spread, spread_gro
 from wordloom.defaults import GENERATED_WORDS, TEMPERATURE
 from wordloom.functions.randomness import step_draw, step_draws
 from wordloom.functions.text import raw_words
+from wordloom.functions.vectors import in_order
 from wordloom.network.arrays import flat_values, spans
 from wordloom.network.prediction import first_reaching
-from wordloom.operators.encoding import in_order
-from wordloom.operators.joins import lookup, table_bytes
-from wordloom.operators.ordering import running_totals
+from wordloom.scaling.joins import lookup, table_bytes
+from wordloom.scaling.ordering import running_totals
 
 IN_MEMORY_BYTES = 512 << 20
 # When joining, a context's successors are cut into slots of about this many, and a draw meets only one slot.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordloom.cluster import materialize
 from wordloom.defaults import SMOOTHING
 from wordloom.operators.corpus import word_pairs, words_in_context
-from wordloom.operators.joins import is_small, lookup
+from wordloom.scaling.joins import is_small, lookup
 from wordloom.sources.tables import from_records
 
 PAIR = ["context", "next_word"]

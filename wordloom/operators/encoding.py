@@ -3,24 +3,19 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.defaults import UNKNOWN_TOKEN
 from wordloom.functions.text import join_lines, last_items, raw_pieces
+from wordloom.functions.vectors import in_order
 from wordloom.operators.corpus import LINE_KEY, word_occurrences
-from wordloom.operators.joins import broadcast_if_small, lookup, row_bytes
+from wordloom.scaling.joins import broadcast_if_small, lookup, row_bytes
 
 # A vocabulary of up to this size travels inside the query, as an array that tokens index.
 WORD_LIST_BYTES = 1 << 20
 
 
-def in_order(position: str, value: Column | str) -> Column:
-    """Aggregate one sequence's values back into an array."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
-
-
 def find_tokens(rows: DataFrame, vocab: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """For each word column, add the token column it maps to; null where the word is unknown."""
     tokens = broadcast_if_small(vocab.select("word", "token"))

@@ -13,7 +13,7 @@ from wordloom.defaults import TEMPERATURE, UNKNOWN_TOKEN
 from wordloom.functions.vectors import all_between, argmax, weighted_pick
 from wordloom.network.arrays import flat_values, list_column, list_lengths
 from wordloom.operators.training_logs import EPOCH_KEY
-from wordloom.operators.vector_sums import sum_vectors
+from wordloom.scaling.vector_sums import sum_vectors
 
 # Temperatures are searched from 1 / MAX_TEMPERATURE to MAX_TEMPERATURE, as MAX_TEMPERATURE ** x.
 MAX_TEMPERATURE = 4.0

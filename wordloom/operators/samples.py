@@ -8,7 +8,7 @@ from wordloom.defaults import BATCH_SIZE, UNKNOWN_TOKEN, WINDOW
 from wordloom.network.arrays import NO_TOKEN
 from wordloom.operators.corpus import LINE_KEY, word_pairs
 from wordloom.operators.encoding import find_tokens
-from wordloom.operators.ordering import running_totals
+from wordloom.scaling.ordering import running_totals
 
 
 def sample_count(window: int = WINDOW) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wordloom.cluster import materialize
 from wordloom.defaults import BASE_RATE, EPOCHS, MONITOR_INTERVAL, RATE_DECAY
 from wordloom.functions.vectors import is_finite
-from wordloom.operators.joins import lookup
-from wordloom.operators.ordering import running_totals
+from wordloom.scaling.joins import lookup
+from wordloom.scaling.ordering import running_totals
+from wordloom.scaling.repeats import drop_repeats
 
 EPOCH_KEY = ["run_id", "epoch"]
 ATTEMPT_KEY = [*EPOCH_KEY, "shard", "attempt"]
@@ -37,7 +38,7 @@ def learning_rates(runs: DataFrame) -> DataFrame:
 
 def attempt_totals(batch_log: DataFrame) -> DataFrame:
     """The sums over each attempt's distinct batches. Works on streams too."""
-    batches = batch_log.dropDuplicates([*ATTEMPT_KEY, "iteration"]).withColumn("scored", is_finite("loss"))
+    batches = drop_repeats(batch_log, [*ATTEMPT_KEY, "iteration"]).withColumn("scored", is_finite("loss"))
     return batches.groupBy(*ATTEMPT_KEY).agg(
         F.count("*").alias("batches"),
         F.sum("samples").alias("predictions"),

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.cluster import materialize, output_folder
+from wordloom.folders import new_run_folder
 from wordloom.functions.formatting import output_text
 from wordloom.network.prediction import Sampling
 from wordloom.operators import count_generation, generation, predictions, reports
 from wordloom.operators.count_model import pair_counts
 from wordloom.plans.inputs import corpus_words
-from wordloom.sources.folders import new_run_folder
 from wordloom.sources.models import read_model
 from wordloom.sources.tables import read_table
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.cluster import materialize, output_folder
+from wordloom.cluster import materialize, output_folder, task_count
 from wordloom.operators import averaging
-from wordloom.operators.parameters import standard_layers, start_units
+from wordloom.operators.initialization import standard_layers, start_units
 from wordloom.sources.model_store import ModelStore
-from wordloom.sources.tables import read_table, store
+from wordloom.sources.tables import read_table, replace_partitions, store
 
 
 def _shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +34,16 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def average_parameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each run's and epoch's mean of its shards in ``models``, and the rows left out in ``unusable``.
+    """Store the mean of each epoch's shards as ``models/run_id=<n>/epoch=<n>``, and the rows left out as ``unusable``.
 
-    A version is the rows of one (run_id, epoch). They are sorted together rather than given a folder
-    each, so that reading one skips the others without the table falling into countless small files.
+    A rerun replaces the versions that it computes and leaves all others alone.
     """
     folder, rows = output_folder(spark, output_dir), _shard_rows(spark, data_dir)
     sums = materialize(averaging.chunk_sums(rows))
     store(averaging.unusable_rows(rows, sums), f"{folder}/unusable")
-    return store(averaging.averages(sums).orderBy(*averaging.CHUNK_KEY), f"{folder}/models")
+    # Ranges keep a small version in one file and divide a large one among tasks.
+    means = averaging.averages(sums.repartitionByRange(task_count(spark), *averaging.CHUNK_KEY))
+    return replace_partitions(means, f"{folder}/models", partition_by=["run_id", "epoch"])
 
 
 def average_parameters_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

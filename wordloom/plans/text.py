@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.cluster import output_folder
+from wordloom.folders import new_run_folder
 from wordloom.functions.randomness import is_held_out
 from wordloom.functions.text import trim
 from wordloom.operators import corpus, sketches
 from wordloom.operators.corpus import LINE_KEY
 from wordloom.operators.uploads import UploadedLines
 from wordloom.plans.inputs import corpus_words
-from wordloom.sources.folders import new_run_folder
 from wordloom.sources.tables import read_table, store
 from wordloom.sources.text_files import read_lines, write_files
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.cluster import materialize, output_folder
+from wordloom.cluster import output_folder
 from wordloom.defaults import ATTENTION_WINDOW, VOCAB_SIZE
 from wordloom.functions.times import DAY_SECONDS
 from wordloom.operators import encoding, sketches, vocabulary
@@ -41,7 +41,7 @@ def vocab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as tokens of an uncapped vocabulary fitted on the whole corpus."""
     lines = corpus_words(spark, data_dir)
-    return encoding.encode_lines(lines, materialize(vocabulary.fit(lines))).withColumn("n_tokens", F.size("tokens"))
+    return encoding.encode_lines(lines, vocabulary.fit(lines)).withColumn("n_tokens", F.size("tokens"))
 
 
 def decode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row of strings, numbers and numeric arrays takes."""
-    terms = [f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(8L * array_size(`{field.name}`), 0)")
-    return F.expr(" + ".join(terms))
+    """About how much memory a row of strings, numbers, numeric arrays and structs of these takes."""
+    sizes = (_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *sizes]))
 
 
 def table_bytes(table: DataFrame) -> int:
@@ -54,3 +49,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str) -
     hot, cold = table.where(is_hot).drop(weight), table.where(~is_hot).drop(weight)
     tail = rows.join(F.broadcast(hot.select(*key)), key, "left_anti")
     return rows.join(F.broadcast(hot), key).unionByName(tail.join(cold.hint("merge"), key, "left"))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, StringType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"8 + coalesce(8L * array_size({value}), 0)"
+    return "8"

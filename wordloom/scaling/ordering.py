@@ -42,5 +42,17 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Number rows without gaps, from ``start``, in a unique order."""
-    return running_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
+    """Number rows without gaps, from ``start``, in a unique order. The result is materialized.
+
+    After a distributed sort, each partition numbers its own rows and adds the sizes of those before it.
+    """
+    ranged = materialize(
+        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    sizes = ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect()
+    shifts = [0] * (max(sizes, default=[0])[0] + 1)
+    for number, first, size in sorted(sizes):
+        shifts[number] = start - first
+        start += size
+    shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]"
+    return ranged.withColumn(name, F.expr(f"{name} + {shift}")).drop("_range")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.joins import broadcast_if_small
+from wordloom.scaling.joins import broadcast_if_small
 from wordloom.sources.versions import Versions
 
 # After this many loads the table is written whole, so that a read never merges more folders.

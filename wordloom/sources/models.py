@@ -1,13 +1,16 @@
-"""A finished model: a folder with the tables ``saved_vocab`` and ``saved_model``.
+"""A model as tables, and its way into and out of memory.
 
-What a training job writes is therefore what the scoring and generation jobs read.
+A model's folder holds ``saved_vocab`` (word, token, embedding) and ``saved_model`` (layer, unit, bias,
+weights). What a training job writes is therefore what the scoring and generation jobs read.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordloom.network.model import Network
-from wordloom.operators.parameters import load_network, units_table, with_embeddings
+from wordloom.network.arrays import flat_values, list_column
+from wordloom.network.model import MAX_PARAMETERS, Network, Shape
 from wordloom.sources.tables import read_table, store, table_path
 
 
@@ -22,3 +25,94 @@ def write_model(vocab: DataFrame, network: Network, folder: str) -> None:
     network = network.astype(np.float32)
     store(with_embeddings(vocab.select("word", "token"), network), table_path(folder, "saved_vocab"))
     store(units_table(vocab.sparkSession, network), table_path(folder, "saved_model"))
+
+
+def layer_sizes(units: DataFrame) -> list[tuple[int, int]]:
+    """(units, inputs) of each layer. Raises unless the layers are complete and fit each other."""
+    layers = units.groupBy("layer").agg(
+        F.count("*").alias("units"),
+        F.expr("max(size(weights)) AS inputs"),
+        F.expr("min(unit) = 0 AND max(unit) = count(*) - 1 AND min(size(weights)) = max(size(weights)) AS complete"),
+    )
+    sizes = []
+    for number, layer in enumerate(sorted(layers.collect())):
+        if layer["layer"] != number or not layer["complete"]:
+            raise ValueError(f"layer {number} is missing, or lacks units or weights")
+        if sizes and layer["inputs"] != sizes[-1][0]:
+            raise ValueError(f"layer {number} takes {layer['inputs']} inputs but is given {sizes[-1][0]}")
+        sizes.append((layer["units"], layer["inputs"]))
+    if not sizes:
+        raise ValueError("the model has no layers")
+    return sizes
+
+
+def load_embeddings(vocab: DataFrame) -> np.ndarray:
+    """A vocabulary's embeddings as a matrix with one row per token."""
+    matrix = np.zeros(_embedding_sizes(vocab), np.float32)
+    _fill_embeddings(matrix, vocab)
+    return matrix
+
+
+def load_network(vocab: DataFrame, units: DataFrame) -> Network:
+    """Load a model, after checking that its layers fit its vocabulary and that it fits in memory."""
+    tokens, embedding_size = _embedding_sizes(vocab)
+    sizes = layer_sizes(units)
+    window, leftover = divmod(sizes[0][1], embedding_size)
+    if leftover:
+        raise ValueError(f"{sizes[0][1]} inputs are no whole number of embeddings of {embedding_size} values")
+    outputs = sizes[-1][0]
+    if outputs < tokens:
+        raise ValueError(f"the model has {outputs} outputs for a vocabulary of {tokens} tokens")
+    return assemble_network(Shape(outputs, embedding_size, window, tuple(count for count, _ in sizes)), vocab, units)
+
+
+def assemble_network(shape: Shape, vocab: DataFrame, units: DataFrame) -> Network:
+    """Gather tables that are known to have the given shape, which bounds their size."""
+    network = Network(shape)
+    _fill_embeddings(network.embeddings, vocab)
+    rows = units.select("layer", "unit", "bias", "weights").toArrow()
+    rows = rows.sort_by([("layer", "ascending"), ("unit", "ascending")])
+    for layer in network.layers:
+        own, rows = rows.slice(0, len(layer.bias)), rows.slice(len(layer.bias))
+        layer.bias[:] = own["bias"].to_numpy()
+        layer.weights[:] = flat_values(own["weights"]).reshape(layer.weights.shape)
+    return network
+
+
+def units_table(spark: SparkSession, network: Network) -> DataFrame:
+    """A network's layers as (layer, unit, bias, weights), in the network's own precision."""
+    layers = (
+        pa.table(
+            {
+                "layer": np.full(len(layer.bias), number, np.int32),
+                "unit": np.arange(len(layer.bias), dtype=np.int32),
+                "bias": layer.bias,
+                "weights": list_column(layer.weights),
+            }
+        )
+        for number, layer in enumerate(network.layers)
+    )
+    return spark.createDataFrame(pa.concat_tables(layers))
+
+
+def with_embeddings(vocab: DataFrame, network: Network) -> DataFrame:
+    """A vocabulary with the embeddings that the network has learned."""
+    embeddings = pa.table({"token": np.arange(network.shape.tokens), "embedding": list_column(network.embeddings)})
+    words = vocab.drop("embedding")
+    return words.join(vocab.sparkSession.createDataFrame(embeddings), "token").select(*words.columns, "embedding")
+
+
+def _embedding_sizes(vocab: DataFrame) -> tuple[int, int]:
+    lowest, highest, narrowest, widest = vocab.selectExpr(
+        "min(token)", "max(token)", "min(size(embedding))", "max(size(embedding))"
+    ).first()
+    if lowest is None or lowest < 0 or narrowest != widest:
+        raise ValueError("the vocabulary needs tokens from 0 upwards and embeddings of one size")
+    if (highest + 1) * widest > MAX_PARAMETERS:
+        raise ValueError(f"the embeddings exceed the limit of {MAX_PARAMETERS} values")
+    return highest + 1, widest
+
+
+def _fill_embeddings(matrix: np.ndarray, vocab: DataFrame) -> None:
+    rows = vocab.select("token", "embedding").toArrow()
+    matrix[rows["token"].to_numpy()] = flat_values(rows["embedding"]).reshape(-1, matrix.shape[1])

@@ -45,11 +45,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the Parquet table at ``path`` and return them as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _overwrite(rows, path, partition_by, "static")
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace those partitions of a Parquet table that ``rows`` fall in, and return the whole table."""
+    return _overwrite(rows, path, partition_by, "dynamic")
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A table of a few records, such as one per epoch. Keys that the schema lacks are left out."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
+    rows.write.option("partitionOverwriteMode", scope).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

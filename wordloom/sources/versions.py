@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.sources import folders
+from wordloom import folders
 from wordloom.sources.tables import from_records
 
 MANIFEST = "_manifest.json"

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom import folders
 from wordloom.functions.times import DAY_SECONDS, utc_day
-from wordloom.sources import folders
 from wordloom.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3

@@ -22,8 +22,9 @@ from wordloom.network.arrays import flat_values, list_column, token_matrix
 from wordloom.network.model import Network, Shape, log_softmax
 from wordloom.network.prediction import Predictor
 from wordloom.operators import vocabulary
-from wordloom.operators.parameters import units_table, with_embeddings, with_start_embeddings
+from wordloom.operators.initialization import with_start_embeddings
 from wordloom.operators.samples import count_samples, token_pairs
+from wordloom.sources.models import units_table, with_embeddings
 from wordloom.sources.tables import store
 from wordloom.training import word_vectors
 from wordloom.training.local_models import LocalModel, train
@@ -117,7 +118,7 @@ def fit(
     lines: DataFrame, max_words: int = MAX_WORDS, common_words: int = COMMON_WORDS, group_words: int = GROUP_WORDS
 ) -> TwoLevelModel:
     """Train on all of the given stored, tokenized lines."""
-    vocab = materialize(vocabulary.fit_by_frequency(lines, max_words))
+    vocab = vocabulary.fit_by_frequency(lines, max_words)
     words, repeated_words = vocab.selectExpr("count(*)", "count_if(n > 1)").first()
     grouping = Grouping(words, common_words, group_words)
     counts = materialize(count_samples(token_pairs(lines, vocab, unknown=words)))

@@ -9,8 +9,9 @@ from wordloom.defaults import EMBEDDING_SIZE, VOCAB_SIZE
 from wordloom.network.arrays import NO_TOKEN
 from wordloom.network.model import Shape
 from wordloom.operators import vocabulary
-from wordloom.operators.parameters import units_table, with_embeddings, with_start_embeddings
+from wordloom.operators.initialization import with_start_embeddings
 from wordloom.operators.samples import count_samples, token_pairs
+from wordloom.sources.models import units_table, with_embeddings
 from wordloom.training.local_models import train
 from wordloom.training.recipe import POOLED, Recipe
 from wordloom.training.run import untrained_network
@@ -24,7 +25,7 @@ def learn_vectors(
 ) -> DataFrame:
     """(word, n, embedding, output_vector, bias) for the commonest words, from the pairs among them in training lines."""
     lines = materialize(lines.select("words", "held_out"))
-    words = materialize(vocabulary.fit_by_frequency(lines, vocab_size))
+    words = vocabulary.fit_by_frequency(lines, vocab_size)
     classes = max(words.count(), 1)
     pairs = token_pairs(lines.where("NOT held_out"), words, unknown=NO_TOKEN).where("ctx[0] >= 0 AND label >= 0")
     shards = shard_counts(materialize(count_samples(pairs)), recipe)
