@@ -71,6 +71,11 @@ def test_decoding_an_encoded_line_gives_its_normal_form(spark, odd_dir):
     assert corpus.normalize(normal).where("changed").isEmpty()
 
 
+def test_partition_loads(spark):
+    rows = spark.range(4, numPartitions=2).selectExpr("array('a b', ' ', NULL, NULL)[id] AS line")
+    assert_same_rows(corpus.partition_loads(rows), [(0, 2, 1, 4, 3), (1, 2, 0, 0, 0)])
+
+
 def test_the_comparison_notices_differences(spark):
     rows = spark.sql("SELECT 1 AS id, array(0.5D) AS vector, double(NULL) AS score")
     assert_same_rows(rows, [(1, [0.5], None)])

@@ -111,3 +111,13 @@ def corpus_sizes(corpus: DataFrame) -> DataFrame:
         )
         .select("is_total", "source", "raw_rows", "lines", "docs", "words", "distinct_words", "samples")
     )
+
+
+def partition_loads(corpus: DataFrame) -> DataFrame:
+    """The stored rows, non-blank rows and bytes of text that each input partition holds."""
+    return corpus.groupBy(F.spark_partition_id().alias("partition")).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(trim("line") != "").alias("text_rows"),
+        F.zeroifnull(F.sum(F.octet_length("line"))).alias("text_bytes"),
+        F.zeroifnull(F.max(F.octet_length("line"))).alias("longest_line_bytes"),
+    )

@@ -35,6 +35,11 @@ def token_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.token_scores(read_table(spark, data_dir, "prediction_log"))
 
 
+def token_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tokens each epoch predicted in place of which."""
+    return predictions.confusion(read_table(spark, data_dir, "prediction_log"))
+
+
 def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature between 0.25 and 4 at which each run's outputs match the true tokens best."""
     return predictions.fit_temperature(read_table(spark, data_dir, "prediction_log"))

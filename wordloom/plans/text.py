@@ -70,6 +70,11 @@ def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.corpus_sizes(read_table(spark, data_dir, "corpus_lines"))
 
 
+def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the corpus divides into input partitions, which shows files that make tasks uneven."""
+    return corpus.partition_loads(read_table(spark, data_dir, "corpus_lines"))
+
+
 def train_validation_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the lines 80 to 20 by a hash of their key, into ``lines/side=train`` and ``lines/side=validation``."""
     lines = corpus.clean_lines(read_table(spark, data_dir, "corpus_lines"))
