@@ -25,9 +25,10 @@ def md5_number(first, second):
 def lines(data_dir):
     """The distinct non-blank rows of ``corpus_lines`` in reading order, with ``words`` and ``held_out``."""
     distinct = {(row["doc_id"], row["line_no"]): row for row in rows(data_dir, "corpus_lines")}
-    trimmed = ((key, row, (row["line"] or "").strip(bytes(range(33)).decode())) for key, row in sorted(distinct.items()))
     return [
-        {**row, "words": SPACES.split(line), "held_out": md5_number(*key) % 100 >= 80} for key, row, line in trimmed if line
+        {**row, "words": SPACES.split(line), "held_out": md5_number(*key) % 100 >= 80}
+        for key, row in sorted(distinct.items())
+        if (line := (row["line"] or "").strip(bytes(range(33)).decode()))
     ]
 
 

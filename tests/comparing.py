@@ -19,7 +19,8 @@ def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-12):
     """``actual`` is a DataFrame; ``expected`` an Arrow table, or tuples in the order of the columns."""
     actual = actual.toArrow()
     if not isinstance(expected, pa.Table):
-        expected = pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema)
+        records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(records, actual.schema)
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     order = [(field.name, "ascending") for field in actual.schema if _is_exact_scalar(field.type)]

@@ -18,7 +18,8 @@ def spark():
         # No result may depend on the session's time zone, not even on one that is off by half an hour.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -127,8 +127,9 @@ def corpus_lines():
         (9, 2, "a x", "news", at(), at(hours=24, microseconds=1)),
     ]
     for line_no in range(150):
-        words = rng.choices([*WORDS, f"rare{line_no}", "unheard-of"], range(len(WORDS) + 2, 0, -1), k=rng.randint(1, 12))
-        rows.append((4, line_no, " ".join(words), "dump", at(hours=line_no), at(hours=line_no + rng.choice([0, 0, 60]))))
+        choices = [*WORDS, f"rare{line_no}", "unheard-of"]
+        line = " ".join(rng.choices(choices, range(len(choices), 0, -1), k=rng.randint(1, 12)))
+        rows.append((4, line_no, line, "dump", at(hours=line_no), at(hours=line_no + rng.choice([0, 0, 60]))))
     rows += rows[::7] + [rows[4]] * 80
     rng.shuffle(rows)
     return rows
@@ -136,7 +137,8 @@ def corpus_lines():
 
 def text_files():
     contents = [*TEXTS, BOM, f"{BOM}a\n{BOM}b", f"{BOM}{BOM}twice", "x\r\r\ny\x00\n\x0c", "line\r\n" * 500]
-    return [(number - 1, f"in put/\N{LATIN SMALL LETTER E WITH ACUTE}{number}", text, at()) for number, text in enumerate(contents)] + [
+    folder = "caf\N{LATIN SMALL LETTER E WITH ACUTE} menus"
+    return [(number - 1, f"{folder}/{number}", text, at()) for number, text in enumerate(contents)] + [
         (100, "late but older", "newer\nupload", at(hours=2)),
         (101, "emptied", "gone\nsoon", at()),
         (102, "failed", "stays", at()),

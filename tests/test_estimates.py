@@ -18,7 +18,7 @@ def near(count):
 
 
 def assert_percentiles(rows, values_by_key, percents):
-    assert sorted(map(repr, (row[:-2] for row in rows))) == sorted(repr((*key, pct)) for key in values_by_key for pct in percents)
+    assert Counter(row[:-2] for row in rows) == {(*key, pct): 1 for key in values_by_key for pct in percents}
     for *key, pct, count, estimate in rows:
         values = np.array(values_by_key[tuple(key)])
         assert count == len(values) and estimate in values
@@ -28,7 +28,9 @@ def assert_percentiles(rows, values_by_key, percents):
 
 def test_approx_vocab_size(spark, data_dir):
     groups = {**grouped(lines(data_dir), lambda line: (False, line["source"])), (True, None): lines(data_dir)}
-    expected = {key: (len(words(own)), near(len(set(words(own)))), near(len(set(pairs(own))))) for key, own in groups.items()}
+    expected = {
+        key: (len(words(own)), near(len(set(words(own)))), near(len(set(pairs(own))))) for key, own in groups.items()
+    }
     assert {row[:2]: row[2:] for row in vocabulary.approx_vocab_size(spark, data_dir).collect()} == expected
 
 
@@ -70,7 +72,8 @@ def test_approx_frequent_words(spark, data_dir, set_option):
 
 def test_frequent_words_are_found_among_more_words_than_the_sketch_holds(spark, tmp_path):
     drawn = np.random.default_rng(0).zipf(1.1, size=(30_000, 20)).astype(str).tolist()
-    data_dir = made_up_tables.write(tmp_path, {"corpus_lines": [(0, number, " ".join(line)) for number, line in enumerate(drawn)]})
+    rows = [(0, number, " ".join(line)) for number, line in enumerate(drawn)]
+    data_dir = made_up_tables.write(tmp_path, {"corpus_lines": rows})
     counts = Counter(word for line in drawn for word in line)
     assert len(counts) > 200_000
     assert_frequent_words(vocabulary.approx_frequent_words(spark, data_dir).collect(), counts)
@@ -120,7 +123,9 @@ def test_start_weights_have_xavier_variance_and_repeat(spark, odd_dir):
     layers = grouped(units, lambda row: (row.window_size, row.layer))
     shapes = {key: np.array([row.weights for row in own]).shape for key, own in layers.items()}
     assert shapes == {
-        (window, layer): shape for window in (1, 2) for layer, shape in enumerate([(128, 32 * window), (128, 128), (3000, 128)])
+        (window, layer): shape
+        for window in (1, 2)
+        for layer, shape in enumerate([(128, 32 * window), (128, 128), (3000, 128)])
     }
     for own in layers.values():
         weights = np.array([row.weights for row in own])

@@ -28,7 +28,8 @@ def standard_texts(data_dir):
 
 def test_generate_text(spark, data_dir, tmp_path):
     expected = [
-        (prompt["prompt_id"], text, f"Generated text:{prompt['text'] or ''} {text}") for prompt, text in standard_texts(data_dir)
+        (prompt["prompt_id"], text, f"Generated text:{prompt['text'] or ''} {text}")
+        for prompt, text in standard_texts(data_dir)
     ]
     assert_same_rows(generation.generate_text(spark, data_dir, str(tmp_path)), expected)
     written = b"".join(file.read_bytes() for file in tmp_path.glob("OUT-*/generated-data.txt"))
@@ -63,7 +64,8 @@ def test_next_word_suggestions(spark, data_dir):
     for prompt in by_hand.prompts(data_dir):
         probs = model.probs(*model.encode(prompt["words"][-1:] or [None]))
         best = np.argsort(-probs, kind="stable")[:5].tolist()
-        expected += [(prompt["prompt_id"], place, token, model.word[token], probs[token]) for place, token in enumerate(best, 1)]
+        for place, token in enumerate(best, start=1):
+            expected.append((prompt["prompt_id"], place, token, model.word[token], probs[token]))
     assert_same_rows(generation.next_word_suggestions(spark, data_dir), expected)
 
 

@@ -3,7 +3,18 @@
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from wordloom.plans import count_models, evaluation, generation, metrics, models, samples, sql, streams, text, vocabulary
+from wordloom.plans import (
+    count_models,
+    evaluation,
+    generation,
+    metrics,
+    models,
+    samples,
+    sql,
+    streams,
+    text,
+    vocabulary,
+)
 
 MODULES = [count_models, evaluation, generation, metrics, models, samples, streams, text, vocabulary]
 JOINING_JOBS = [

@@ -21,7 +21,9 @@ def random_network(shape):
     return Network(shape, np.random.default_rng(0).normal(scale=0.5, size=shape.parameters))
 
 
-@pytest.mark.parametrize("shape", [Shape(5, 4, 1, (6, 3, 5)), Shape(5, 4, 3, (6, 5)), Shape(5, 4, 1, (5,), attends=False)])
+@pytest.mark.parametrize(
+    "shape", [Shape(5, 4, 1, (6, 3, 5)), Shape(5, 4, 3, (6, 5)), Shape(5, 4, 1, (5,), attends=False)]
+)
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 def test_gradient_matches_finite_differences(monkeypatch, shape, dropout):
     monkeypatch.setattr(gradient, "PIECE", 10)
@@ -54,7 +56,7 @@ def test_adam_matches_its_definition():
 
 
 def test_a_shard_learns_the_same_however_its_rows_are_cut():
-    rows = pa.record_batch({"ctx": [[i % 5] for i in range(37)], "labels": [[i % 3] for i in range(37)], "counts": [[1]] * 37})
+    rows = pa.RecordBatch.from_pylist([{"ctx": [i % 5], "labels": [i % 3], "counts": [1]} for i in range(37)])
     start = random_network(Shape(5, 4, 1, (6, 5))).astype(np.float32)
 
     def result(pieces):

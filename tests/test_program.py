@@ -33,7 +33,8 @@ def test_a_run_writes_its_report_and_its_text(workplace):
     assert re.fullmatch(r"OUT-\d{10}", folder.name)
     header, *epochs = (folder / "training_metrics.csv").read_text().splitlines()
     assert header == HEADER
-    assert [line.split(", ")[:2] + line.split(", ")[-1:] for line in epochs] == [["0", "0.005000", "60"], ["1", "0.004500", "60"]]
+    fields = [line.split(", ") for line in epochs]
+    assert [(own[0], own[1], own[8]) for own in fields] == [("0", "0.005000", "60"), ("1", "0.004500", "60")]
     generated = (folder / "generated-data.txt").read_text().removeprefix("Generated text:Nobody asked the ").split()
     assert len(generated) == 30 and set(generated) <= set(STORY.split())
 

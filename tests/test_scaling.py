@@ -30,7 +30,8 @@ def test_running_totals_split_a_hot_group_over_tasks(spark, set_option):
     rows = spark.range(900).selectExpr("id", "if(id % 3 > 0, NULL, id % 4) AS team", "id % 7 AS amount")
     totals = running_totals(rows, [F.desc("id")], {"total": F.col("amount")}, per="team")
     teams = grouped(sorted(rows.collect(), reverse=True), lambda row: row.team).values()
-    assert_same_rows(totals, [(*row, total) for own in teams for row, total in zip(own, accumulate(row.amount for row in own))])
+    expected = [(*row, total) for own in teams for row, total in zip(own, accumulate(row.amount for row in own))]
+    assert_same_rows(totals, expected)
     hot_tasks = {row.task for row in totals.withColumn("task", F.spark_partition_id()).collect() if row.team is None}
     assert len(hot_tasks) > 2
 
@@ -38,7 +39,8 @@ def test_running_totals_split_a_hot_group_over_tasks(spark, set_option):
 def test_lookup_keeps_hot_rows_out_of_the_shuffle(spark, tight_broadcasts, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(0, 3000, numPartitions=6).selectExpr("nullif(if(id % 2 = 0, 0, id), 1) AS key", "id")
-    table = materialize(rows.where("key < 2000").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("value")))
+    per_key = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("value"))
+    table = materialize(per_key.where("key < 2000"))
     joined = lookup(rows, table, ["key"], weight="n")
     assert_same_rows(joined, rows.join(table.drop("n"), "key", "left").toArrow())
     tasks = grouped(joined.withColumn("task", F.spark_partition_id()).collect(), lambda row: row.task)
@@ -46,7 +48,8 @@ def test_lookup_keeps_hot_rows_out_of_the_shuffle(spark, tight_broadcasts, set_o
 
 
 def test_vectors_of_any_length_are_summed(spark):
-    rows = spark.range(1, 71).selectExpr("id = 70 AS key", "if(id = 70, NULL, array_repeat(1F, int(id))) AS ones", "1 AS n")
+    ones = "if(id = 70, NULL, array_repeat(1F, int(id))) AS ones"
+    rows = spark.range(1, 71).selectExpr("id = 70 AS key", ones, "1 AS n")
     assert_same_rows(sum_vectors(rows, ["key"], "ones", ["n"]), [(False, list(range(69, 0, -1)), 69), (True, [], 1)])
 
 

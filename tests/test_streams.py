@@ -48,7 +48,7 @@ def deliver(spark, inbox, rows):
         (streams.stream_epoch_metrics, "stream_epoch_metrics", 3),
     ],
 )
-def test_a_batch_replayed_after_a_crash_counts_once(spark, odd_dir, tmp_path, crash_after_write, job, statement, writes):
+def test_a_replayed_batch_counts_once(spark, odd_dir, tmp_path, crash_after_write, job, statement, writes):
     crash_after_write(writes)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         job(spark, odd_dir, str(tmp_path))

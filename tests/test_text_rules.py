@@ -43,7 +43,14 @@ def test_raw_prompts(spark, text, pieces, one_line):
 
 @pytest.mark.parametrize(
     ("value", "text"),
-    [(0.125, "0.13"), (0.125 - 1e-13, "0.13"), (0.125 - 1e-11, "0.12"), (3.0, "3.00"), (-0.001, "0.00"), (float("nan"), None)],
+    [
+        (0.125, "0.13"),
+        (0.125 - 1e-13, "0.13"),
+        (0.125 - 1e-11, "0.12"),
+        (3.0, "3.00"),
+        (-0.001, "0.00"),
+        (float("nan"), None),
+    ],
 )
 def test_halves_go_up(spark, value, text):
     assert evaluate(spark, fixed_decimals(F.lit(value), 2)) == text

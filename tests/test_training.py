@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import by_hand
@@ -71,6 +72,23 @@ def test_an_epoch_is_the_plain_mean_of_its_shards(small_problem):
     np.testing.assert_allclose(averaged.params, np.mean(local_params, axis=0), atol=1e-6)
 
 
+def test_a_retried_shard_counts_once(small_problem, set_option):
+    network, counts = small_problem
+    recipe = replace(POOLED, batch_size=4)
+    shards = shard_counts(counts, recipe)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    flaky = replace(shards, rows=shards.rows.mapInArrow(fail_the_first_attempt, shards.rows.schema))
+    (retried, retried_tally), (undisturbed, tally) = (train_epoch(each, network, recipe, 0) for each in (flaky, shards))
+    assert retried_tally == tally and tally.predictions == counts.agg(F.sum("n")).first()[0]
+    np.testing.assert_array_equal(retried.params, undisturbed.params)
+
+
 def test_pools_hold_every_sample_once(small_problem):
     _, counts = small_problem
     pooled = Counter()
@@ -83,7 +101,7 @@ def test_shards_grow_with_the_data():
     assert [shard_count(rows, Recipe()) for rows in (0, 5_000, 10**6, 10**7, 10**14)] == [2, 3, 8, 40, MAX_SHARDS]
 
 
-@pytest.mark.parametrize("recipe", [Recipe(epochs=2), replace(POOLED, epochs=2, learn_embeddings=True)], ids=["plain", "pooled"])
+@pytest.mark.parametrize("recipe", [Recipe(epochs=2), replace(POOLED, epochs=2, learn_embeddings=True)])
 def test_a_stopped_run_reaches_the_same_model(spark, odd_dir, tmp_path, set_option, recipe):
     lines = corpus_words(spark, odd_dir)
     straight = TrainingRun(spark, str(tmp_path / "straight"), recipe, SMALL).launch(lines)
@@ -212,7 +230,9 @@ def test_stream_online_training(spark, tiny_dir):
     days = sorted(streams.stream_online_training(spark, tiny_dir).collect())
     saved = Model.read(tiny_dir)
     by_day = sorted(by_hand.grouped(by_hand.lines(tiny_dir), lambda line: line["arrived_at"].date()).items())
-    expected = [(day, len(pairs(own)), pytest.approx(saved.loss(pairs(own)), rel=1e-9)) for day, own in by_day if pairs(own)]
+    expected = [
+        (day, len(pairs(own)), pytest.approx(saved.loss(pairs(own)), rel=1e-9)) for day, own in by_day if pairs(own)
+    ]
     assert [row[:3] for row in days] == expected
     assert days[0].online_loss == days[0].frozen_loss
     assert sum(row.pairs * (row.frozen_loss - row.online_loss) for row in days) > 0.1 * sum(row.pairs for row in days)

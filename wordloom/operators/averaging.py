@@ -79,7 +79,11 @@ def weighted_averages(rows: DataFrame) -> DataFrame:
     """Each chunk's mean weighted by the shards' ``samples``; the plain mean if no usable row has any."""
     # Rows with and without samples are summed apart. The latter only count where there are no others.
     summands = rows.selectExpr(
-        *CHUNK_KEY, "length", "if(finite, weights, NULL) AS sums", "if(finite, greatest(samples, 0), 0) AS samples", "finite"
+        *CHUNK_KEY,
+        "length",
+        "finite",
+        "if(finite, weights, NULL) AS sums",
+        "if(finite, greatest(samples, 0), 0) AS samples",
     ).selectExpr("*", "samples > 0 AS has_samples", "double(greatest(samples, int(finite))) AS share")
     key = [*CHUNK_KEY, "length", "has_samples"]
     return (
@@ -132,6 +136,8 @@ def resume_points(rows: DataFrame, runs: DataFrame) -> DataFrame:
         stored.join(runs.select("run_id", "epochs"), "run_id", "full")
         .fillna(0, counters)
         .selectExpr(
-            "run_id", *counters, "if(epochs IS NULL, NULL, greatest(epochs, resume_epoch) - resume_epoch) AS epochs_left"
+            "run_id",
+            *counters,
+            "if(epochs IS NULL, NULL, greatest(epochs, resume_epoch) - resume_epoch) AS epochs_left",
         )
     )

@@ -28,7 +28,9 @@ def ngram_counts(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
         .selectExpr("*", "least(window_size, size(words) - 1) AS length")
         .selectExpr("*", "explode(sequence(length, size(words) - 1)) AS pos")
         .selectExpr(
-            "window_size", "concat_ws(' ', slice(words, pos - length + 1, length)) AS context", "words[pos] AS next_word"
+            "window_size",
+            "concat_ws(' ', slice(words, pos - length + 1, length)) AS context",
+            "words[pos] AS next_word",
         )
         .groupBy("window_size", *PAIR)
         .agg(F.count("*").alias("n"))

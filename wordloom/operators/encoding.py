@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.cluster import materialize
 from wordloom.defaults import UNKNOWN_TOKEN
 from wordloom.functions.text import join_lines, last_items, raw_pieces
 from wordloom.functions.vectors import in_order
@@ -56,15 +57,15 @@ def decode(sequences: DataFrame, vocab: DataFrame, key: Sequence[str]) -> DataFr
     word_list = _word_list(vocab)
     if word_list is not None:
         words = F.from_json(F.lit(json.dumps(word_list)), "array<string>")
-        is_listed = f"BETWEEN 0 AND {len(word_list) - 1}"
-        return (
-            sequences.withColumn("words", words)
-            .withColumn("words", F.expr(f"transform(tokens, token -> if(token {is_listed}, words[token], NULL))"))
+        last = len(word_list) - 1
+        return sequences.withColumn(
+            "words", F.transform("tokens", lambda token: F.when(token.between(0, last), words[token]))
         )
     places = sequences.select(*key, F.posexplode("tokens").alias("pos", "token"))
-    decoded = places.join(vocab.select("token", "word"), "token", "left").groupBy(*key).agg(
-        in_order("pos", "word").alias("words")
-    )
+    uses = places.groupBy("token").agg(F.count("*").alias("uses"))
+    used_words = materialize(uses.join(vocab.select("token", "word"), "token", "left"))
+    found = lookup(places, used_words, ["token"], weight="uses")
+    decoded = found.groupBy(*key).agg(in_order("pos", "word").alias("words"))
     return sequences.join(decoded, list(key), "left").withColumn(
         "words", F.expr("if(tokens IS NULL, NULL, coalesce(words, array()))")
     )

@@ -62,7 +62,8 @@ def token_scores(log: DataFrame) -> DataFrame:
     return (
         outcomes(log)
         .where("predicted IS NOT NULL")
-        .selectExpr(*EPOCH_KEY, "label = predicted AS hit", "stack(2, true, label, false, predicted) AS (is_label, token)")
+        .withColumn("hit", F.col("label") == F.col("predicted"))
+        .selectExpr(*EPOCH_KEY, "hit", "stack(2, true, label, false, predicted) AS (is_label, token)")
         .groupBy(*EPOCH_KEY, "token")
         .agg(
             F.expr("count_if(is_label) AS labelled"),

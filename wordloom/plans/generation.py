@@ -66,7 +66,8 @@ def sample_next_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive each run's sampled text is, and how much of it decodes to nothing."""
-    return generation.diversity(read_table(spark, data_dir, "sampled_tokens"), read_table(spark, data_dir, "saved_vocab"))
+    sequences, vocab = (read_table(spark, data_dir, name) for name in ("sampled_tokens", "saved_vocab"))
+    return generation.diversity(sequences, vocab)
 
 
 def generated_text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

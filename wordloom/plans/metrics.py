@@ -77,7 +77,6 @@ def metrics_csv_import(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Load archived reports into the table ``metrics``, and their broken lines into ``quarantine``."""
     folder = output_folder(spark, output_dir)
     lines = materialize(reports.parse_reports(read_table(spark, data_dir, "metrics_files")))
-    loaded = store(lines.where("ok").drop("ok", "raw"), f"{folder}/metrics")
-    broken = store(lines.where("NOT ok").select("path", "line_no", "started_at", "raw"), f"{folder}/quarantine")
-    both = loaded.withColumn("ok", F.lit(True)).unionByName(broken.withColumn("ok", F.lit(False)), allowMissingColumns=True)
-    return both.select(*lines.drop("raw").columns)
+    loaded = store(lines.where("ok").drop("raw"), f"{folder}/metrics")
+    broken = store(lines.where("NOT ok").select("path", "line_no", "started_at", "ok", "raw"), f"{folder}/quarantine")
+    return loaded.unionByName(broken.drop("raw"), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Getting text in, cleaning it and sizing it up."""
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,8 @@ def ingest_text_files(spark: SparkSession, data_dir: str, output_dir: str | None
     # Every run unpacks into a folder of its own, so that no file of an earlier run is read again.
     input_folder = new_run_folder(spark, f"{folder}/input")
     write_files(files, input_folder)
-    lines = read_lines(spark, input_folder).select(
-        F.regexp_extract("file", r"([^/]+)\.txt$", 1).cast("bigint").alias("file_id"), "line_no", trim("line").alias("line")
-    )
+    file_id = F.regexp_extract("file", r"([^/]+)\.txt$", 1).cast("bigint")
+    lines = read_lines(spark, input_folder).withColumns({"file_id": file_id, "line": trim("line")})
     stored = store(lines.where("line != ''").to(StructType.fromDDL(FILE_LINES_SCHEMA)), f"{folder}/lines")
     logger.info("stored %d lines in %s/lines", stored.count(), folder)
     return stored
@@ -47,10 +47,9 @@ def corpus_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     first, last, count = uploads.selectExpr("min(file_id)", "max(file_id)", "count(*)").first()
     if count:
         # Loads are ranges of ids, which the scan can skip to. Their names change when uploads are added.
-        step = (last - first) // UPLOAD_LOADS + 1
-        for low in range(first, last + 1, step):
-            high = min(low + step - 1, last)
-            table.merge(f"{low}-to-{high}-of-{count}", uploads.where(F.col("file_id").between(low, high)))
+        bounds = [first + (last - first + 1) * load // UPLOAD_LOADS for load in range(UPLOAD_LOADS + 1)]
+        for low, end in pairwise(bounds):
+            table.merge(f"{low}-before-{end}-of-{count}", uploads.where(F.col("file_id").between(low, end - 1)))
     return table.read()
 
 

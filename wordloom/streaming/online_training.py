@@ -26,6 +26,7 @@ from wordloom.training.recipe import FINE_TUNING, Recipe
 from wordloom.training.shards import Shards, shard_counts
 
 DAILY = replace(FINE_TUNING, epochs=1, rate_decay=1.0, min_shard_rows=1_000, pools=4_096)
+COUNTS_SCHEMA = "day string, ctx array<bigint>, label bigint, n bigint"
 
 
 class OnlineTraining:
@@ -39,7 +40,7 @@ class OnlineTraining:
     def __init__(self, vocab: DataFrame, frozen: Network, folder: str, recipe: Recipe = DAILY):
         self._spark = vocab.sparkSession
         self.store = ModelStore(self._spark, f"{folder}/versions")
-        self._counts = Versions(self._spark, f"{folder}/counts", "day string, ctx array<bigint>, label bigint, n bigint")
+        self._counts = Versions(self._spark, f"{folder}/counts", COUNTS_SCHEMA)
         self._vocab, self._frozen, self._folder, self._recipe = vocab, frozen, folder, recipe
 
     def consume(self, corpus: DataFrame) -> None:
@@ -98,7 +99,8 @@ class OnlineTraining:
             local = LocalModel(shared.value[1], recipe, version - 1, TaskContext.get().partitionId())
             predictors, losses = [Predictor(each) for each in shared.value], np.zeros(2)
             for batch in local.batches(rows):
-                losses -= [each.log_prob(batch.contexts[batch.owners], batch.labels) @ batch.counts for each in predictors]
+                contexts = batch.contexts[batch.owners]
+                losses -= [predictor.log_prob(contexts, batch.labels) @ batch.counts for predictor in predictors]
                 local.learn(batch)
             yield from reduction.as_blocks(np.concatenate([local.result(), losses]))
 

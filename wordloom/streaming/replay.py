@@ -11,17 +11,17 @@ from wordloom.functions.times import DAY_SECONDS, utc_day
 from wordloom.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
+ALL_FILES = 2**31 - 1
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = ALL_FILES) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).options(
-        **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    ).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """A whole table as a stream of about ``batches`` batches.
+    """A whole table as a stream of ``batches`` batches, or more if these would be very large.
 
     A stream's unit is the file. A table with enough files is streamed where it lies; any other is
     first divided into more files below ``folder``.
@@ -32,7 +32,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
         if not folders.is_written(spark, path):
             table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="overwrite")
         table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_stream(spark, path, name, max(len(table.inputFiles()) // batches, 1))
+    return read_stream(spark, path, name, min(max(len(table.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH))
 
 
 def replay_by_day(spark: SparkSession, data_dir: str, folder: str, batches: int = BATCHES) -> Iterator[DataFrame]:

@@ -2,16 +2,24 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wordloom.cluster import materialize
 
+# State grows with the rows seen, so it is kept on disk unless the session asks for something else.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to_table(stream: DataFrame, folder: str, table: str) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the table."""
     path = f"{folder}/{table}"
-    _run(stream.writeStream.format("parquet").option("path", path), folder)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), folder)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
@@ -22,8 +30,17 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
         # Reading the batch whole and only once is what commits the stream's state, even if ``handle`` skips it.
         handle(materialize(batch), batch_id)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(run_batch), folder)
+    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run_batch), folder)
 
 
-def _run(writer: DataStreamWriter, folder: str) -> None:
-    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    # A stream copies the session's settings when it starts, so they are lent only for that moment.
+    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+    query.awaitTermination()

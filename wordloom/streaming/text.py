@@ -1,7 +1,7 @@
 """Jobs on streams of corpus lines and prompts. Each returns its stored table.
 
 A repeated row may come any time later and must add nothing, so the keys of all rows seen stay in the
-state store and no watermark evicts them. Use the RocksDB state store, as ``build_session`` does.
+state store and no watermark evicts them.
 """
 
 from pyspark.sql import DataFrame
@@ -38,9 +38,8 @@ def growing_vocabulary(corpus: DataFrame, vocab: DataFrame, folder: str) -> Data
     """Keep the table ``vocabulary``: the given words plus those that arrive, with running counts."""
     schema = "word string, token bigint, is_new boolean, n bigint, first_seen timestamp"
     table = KeyedTable(corpus.sparkSession, f"{folder}/vocabulary", schema, key=["word"])
-    table.upsert(
-        "start", lambda: vocab.selectExpr("word", "token", "false AS is_new", "0L AS n", "timestamp(NULL) AS first_seen")
-    )
+    unseen = vocab.selectExpr("word", "token", "false AS is_new", "0L AS n", "timestamp(NULL) AS first_seen")
+    table.upsert("start", lambda: unseen)
 
     def numbered(counts: DataFrame) -> DataFrame:
         words = materialize(counts.join(table.read_keys(counts).select("word", "token", "is_new"), "word", "left"))
@@ -124,5 +123,9 @@ def hourly_model_loss(corpus: DataFrame, vocab: DataFrame, network: Network, fol
 
     for_each_batch(clean_lines(corpus), folder, absorb)
     return table.read().selectExpr(
-        "hour_start", "lines", "words", "unknown_words / words AS unknown_share", "try_divide(loss_sum, words - lines) AS loss"
+        "hour_start",
+        "lines",
+        "words",
+        "unknown_words / words AS unknown_share",
+        "try_divide(loss_sum, words - lines) AS loss",
     )

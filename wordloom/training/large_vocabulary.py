@@ -60,7 +60,7 @@ class Grouping:
     def group_of(self, token: str) -> Column:
         """A token's group."""
         rare = f"{self.common + 1} + ({token} - {self.common}) div {self.size}"
-        return F.expr(f"CASE WHEN {token} = {self.words} THEN 0 WHEN {token} < {self.common} THEN {token} + 1 ELSE {rare} END")
+        return F.expr(f"if({token} = {self.words}, 0, if({token} < {self.common}, {token} + 1, {rare}))")
 
     def members(self, group: int) -> slice:
         """The tokens of a group of rare words."""
@@ -162,8 +162,9 @@ def _fit_groups(counts: DataFrame, grouping: Grouping, head: Network) -> DataFra
     contexts = (
         counts.select(grouping.group_of("label").alias("group"), F.expr("ctx[0] AS context"), "label", "n")
         .where(F.col("group") > grouping.common)
+        .withColumn("label", (F.col("label") - grouping.common) % grouping.size)
         .groupBy("group", "context")
-        .agg(F.expr(f"sort_array(collect_list(struct((label - {grouping.common}) % {grouping.size} AS label, n))) AS seen"))
+        .agg(F.sort_array(F.collect_list(F.struct("label", "n"))).alias("seen"))
         .selectExpr("group", "context", "seen.label AS labels", "seen.n AS counts", "xxhash64(context) AS order")
     )
     # A group whose words only ever start lines has no pairs, but needs its weights all the same.

@@ -23,7 +23,7 @@ RECIPE = replace(POOLED, base_rate=0.1, dropout=0.0, epsilon=1e-3, pools=32_768,
 def learn_vectors(
     lines: DataFrame, vocab_size: int = VOCAB_SIZE, size: int = EMBEDDING_SIZE, recipe: Recipe = RECIPE
 ) -> DataFrame:
-    """(word, n, embedding, output_vector, bias) for the commonest words, from the pairs among them in training lines."""
+    """(word, n, embedding, output_vector, bias) for the commonest words, from their pairs in training lines."""
     lines = materialize(lines.select("words", "held_out"))
     words = vocabulary.fit_by_frequency(lines, vocab_size)
     classes = max(words.count(), 1)
