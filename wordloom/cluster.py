@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wordloom-"))
     return context.getCheckpointDir()
@@ -47,8 +47,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a compute-heavy stage should have: one per core, or more on a cluster that may still grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -60,9 +61,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_groups(rows: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFrame:
     """``spread`` for rows that are about to be grouped by ``keys``, which then needs no further shuffle."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    tasks = task_count(rows.sparkSession)
+    return rows.repartition(min(tasks, max_tasks or tasks), *keys)
 
 
 def spread_few_files(rows: DataFrame, *keys: str) -> DataFrame:
@@ -101,6 +103,10 @@ def map_batches(
     return rows.mapInArrow(task, schema)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _zip_sources(package: Path) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:

@@ -1,11 +1,12 @@
 """Starting streams. Each run works off all input that has arrived and then stops, as a scheduled job does."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wordloom.cluster import materialize
+from wordloom.cluster import materialize, task_count
 
 # State grows with the rows seen, so it is kept on disk unless the session asks for something else.
 STATE_SETTINGS = {
@@ -34,13 +35,25 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    # A stream copies the session's settings when it starts, so they are lent only for that moment.
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    # Streams never merge small partitions, and each partition has a state store of its own.
+    settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
+    with _temporarily(spark, settings):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
     query.awaitTermination()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings just while a stream starts, which is when it takes its own copy of them."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
