@@ -32,8 +32,8 @@ def test_generate_text(spark, data_dir, tmp_path):
         for prompt, text in standard_texts(data_dir)
     ]
     assert_same_rows(generation.generate_text(spark, data_dir, str(tmp_path)), expected)
-    written = b"".join(file.read_bytes() for file in tmp_path.glob("OUT-*/generated-data.txt"))
-    assert written.decode() == "".join(f"{output}\n" for _, _, output in expected)
+    written = b"".join(file.read_bytes() for file in tmp_path.glob("OUT-*/generated-data/part-*"))
+    assert Counter(written.decode().split("\n")) == Counter("".join(f"{row[-1]}\n" for row in expected).split("\n"))
 
 
 def test_stream_generate_text(spark, data_dir):

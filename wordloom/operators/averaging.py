@@ -14,6 +14,7 @@ from wordloom.scaling.vector_sums import sum_vectors
 
 CHUNK_KEY = ["run_id", "epoch", "chunk_no"]
 ROW_KEY = [*CHUNK_KEY, "shard"]
+MEAN_WEIGHTS = "transform(sums, value -> value / shards) AS weights"
 
 
 def checked_rows(shard_weights: DataFrame) -> DataFrame:
@@ -56,9 +57,7 @@ def add_chunk_sums(sums: DataFrame, stored: DataFrame) -> DataFrame:
 
 def averages(sums: DataFrame) -> DataFrame:
     """The unweighted mean ``weights`` of each chunk that has usable ``shards``."""
-    return sums.where("shards > 0").selectExpr(
-        *CHUNK_KEY, "int(shards) AS shards", "transform(sums, value -> value / shards) AS weights"
-    )
+    return sums.where("shards > 0").selectExpr(*CHUNK_KEY, "int(shards) AS shards", MEAN_WEIGHTS)
 
 
 def unusable_rows(rows: DataFrame, sums: DataFrame) -> DataFrame:

@@ -11,17 +11,26 @@ from wordloom.defaults import UNKNOWN_TOKEN
 from wordloom.functions.text import join_lines, last_items, raw_pieces
 from wordloom.functions.vectors import in_order
 from wordloom.operators.corpus import LINE_KEY, word_occurrences
-from wordloom.scaling.joins import broadcast_if_small, lookup, row_bytes
+from wordloom.scaling.joins import is_small, lookup, row_bytes
 
 # A vocabulary of up to this size travels inside the query, as an array that tokens index.
 WORD_LIST_BYTES = 1 << 20
 
 
 def find_tokens(rows: DataFrame, vocab: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """For each word column, add the token column it maps to; null where the word is unknown."""
-    tokens = broadcast_if_small(vocab.select("word", "token"))
+    """For each word column, add the token column it maps to; null where the word is unknown.
+
+    A vocabulary too large to broadcast should bring its counts ``n``, which keep common words out of the shuffle.
+    """
+    tokens = vocab.select("word", "token")
+    small = is_small(tokens)
     for word, token in columns.items():
-        rows = rows.join(tokens.toDF(word, token), word, "left")
+        if small:
+            rows = rows.join(F.broadcast(tokens.toDF(word, token)), word, "left")
+        elif "n" in vocab.columns:
+            rows = lookup(rows, vocab.select("word", "token", "n").toDF(word, token, "n"), [word], weight="n")
+        else:
+            rows = rows.join(tokens.toDF(word, token), word, "left")
     return rows
 
 

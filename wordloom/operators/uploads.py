@@ -1,14 +1,36 @@
-"""A line table that follows files as they are uploaded again under the same path."""
+"""Tables of lines from uploaded text files."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.cluster import materialize
 from wordloom.functions.text import drop_byte_order_mark, split_lines, trim
 from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.tables import store
+from wordloom.sources.text_files import read_lines, write_files
+
+logger = logging.getLogger(__name__)
+
+FILE_LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
+PATH_LINES_SCHEMA = "path string, file_id bigint, uploaded_at timestamp, line_no bigint, line string"
+
+
+def unpack(uploads: DataFrame, folder: str) -> None:
+    """Write each upload that has ``content`` as ``<file_id>.txt``."""
+    files = uploads.selectExpr("concat(file_id, '.txt') AS file", "0 AS position", "content AS text")
+    write_files(files.where("text IS NOT NULL"), folder)
+
 
-SCHEMA = "path string, file_id bigint, uploaded_at timestamp, line_no bigint, line string"
+def load_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Make the clean lines of a folder of ``<file_id>.txt`` files the content of ``table``, and log their number."""
+    file_id = F.substring_index(F.substring_index("file", "/", -1), ".", 1).cast("bigint")
+    lines = read_lines(spark, folder).withColumns({"file_id": file_id, "line": trim("line")}).where("line != ''")
+    stored = store(lines.to(StructType.fromDDL(FILE_LINES_SCHEMA)), table)
+    logger.info("stored %d lines in %s", stored.count(), table)
+    return stored
 
 
 class UploadedLines:
@@ -16,7 +38,7 @@ class UploadedLines:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = KeyedTable(spark, f"{folder}/lines", SCHEMA, key=["path"])
+        self._table = KeyedTable(spark, f"{folder}/lines", PATH_LINES_SCHEMA, key=["path"])
 
     def merge(self, load: str, uploads: DataFrame) -> None:
         """Apply (file_id, path, content, uploaded_at) rows. Failed uploads, without content, are set aside."""

@@ -18,10 +18,10 @@ SUGGESTIONS = 5
 
 
 def generate_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Continue every prompt by 200 words with the saved network, and write the texts to a new run folder."""
+    """Continue every prompt by 200 words with the saved network, and write ``OUT-<Unix seconds>/generated-data``."""
     texts = generation.continue_prompts(read_table(spark, data_dir, "prompts"), *read_model(spark, data_dir))
     outputs = materialize(texts.select("prompt_id", "generated", output_text("text", "generated").alias("output")))
-    reports.write_outputs(outputs, "prompt_id", new_run_folder(spark, output_folder(spark, output_dir)))
+    outputs.select("output").write.text(f"{new_run_folder(spark, output_folder(spark, output_dir))}/generated-data")
     return outputs
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.cluster import materialize, output_folder
 from wordloom.operators import reports, sketches, training_logs
@@ -77,6 +78,6 @@ def metrics_csv_import(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Load archived reports into the table ``metrics``, and their broken lines into ``quarantine``."""
     folder = output_folder(spark, output_dir)
     lines = materialize(reports.parse_reports(read_table(spark, data_dir, "metrics_files")))
-    loaded = store(lines.where("ok").drop("raw"), f"{folder}/metrics")
+    loaded = store(lines.where("ok").to(StructType.fromDDL(reports.IMPORT_SCHEMA)), f"{folder}/metrics")
     broken = store(lines.where("NOT ok").select("path", "line_no", "started_at", "ok", "raw"), f"{folder}/quarantine")
     return loaded.unionByName(broken.drop("raw"), allowMissingColumns=True)

@@ -1,26 +1,19 @@
 """Getting text in, cleaning it and sizing it up."""
 
-import logging
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wordloom.cluster import output_folder
 from wordloom.folders import new_run_folder
 from wordloom.functions.randomness import is_held_out
-from wordloom.functions.text import trim
 from wordloom.operators import corpus, sketches
 from wordloom.operators.corpus import LINE_KEY
-from wordloom.operators.uploads import UploadedLines
+from wordloom.operators.uploads import UploadedLines, load_folder, unpack
 from wordloom.plans.inputs import corpus_words
 from wordloom.sources.tables import read_table, store
-from wordloom.sources.text_files import read_lines, write_files
 
-logger = logging.getLogger(__name__)
-
-FILE_LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 UPLOAD_LOADS = 3
 LENGTH_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -28,16 +21,10 @@ LENGTH_PERCENTILES = (10, 25, 50, 75, 90, 99)
 def ingest_text_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the uploads as text files ``<file_id>.txt`` and load their folder into the table ``lines``."""
     folder = output_folder(spark, output_dir)
-    uploads = read_table(spark, data_dir, "text_files").where("content IS NOT NULL")
-    files = uploads.selectExpr("concat(file_id, '.txt') AS file", "0 AS position", "content AS text")
     # Every run unpacks into a folder of its own, so that no file of an earlier run is read again.
     input_folder = new_run_folder(spark, f"{folder}/input")
-    write_files(files, input_folder)
-    file_id = F.regexp_extract("file", r"([^/]+)\.txt$", 1).cast("bigint")
-    lines = read_lines(spark, input_folder).withColumns({"file_id": file_id, "line": trim("line")})
-    stored = store(lines.where("line != ''").to(StructType.fromDDL(FILE_LINES_SCHEMA)), f"{folder}/lines")
-    logger.info("stored %d lines in %s/lines", stored.count(), folder)
-    return stored
+    unpack(read_table(spark, data_dir, "text_files"), input_folder)
+    return load_folder(spark, input_folder, f"{folder}/lines")
 
 
 def corpus_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

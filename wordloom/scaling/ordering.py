@@ -34,7 +34,8 @@ def running_totals(
     )
     own_range = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumns({name: F.sum(amount).over(own_range) for name, amount in amounts.items()})
+        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .withColumns({name: F.sum(amount).over(own_range) for name, amount in amounts.items()})
         .join(F.broadcast(carried), place, "left")
         .withColumns({name: F.expr(f"{name} + coalesce({carry}, 0)") for name, carry in carries.items()})
         .drop(*place, *carries.values())

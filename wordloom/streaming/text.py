@@ -97,8 +97,10 @@ def hourly_model_loss(corpus: DataFrame, vocab: DataFrame, network: Network, fol
     Lines without a time of writing, or stored over a day after it, go to the table ``set_aside``.
     That is judged by each line's own two timestamps, so it does not depend on the order of arrival.
     """
-    counters = {"lines": "bigint", "words": "bigint", "unknown_words": "bigint", "loss_sum": "double"}
-    schema = ", ".join(["hour_start timestamp", *(f"{name} {kind}" for name, kind in counters.items())])
+    schema = (
+        "hour_start timestamp, lines bigint, words bigint, unknown_words bigint, loss_sum double, "
+        "unknown_share double, loss double"
+    )
     table = KeyedTable(corpus.sparkSession, f"{folder}/hours", schema, key=["hour_start"])
     in_time = F.expr(f"coalesce(unix_micros(arrived_at) - unix_micros(written_at) <= {MAX_DELAY_MICROS}, false)")
 
@@ -114,18 +116,16 @@ def hourly_model_loss(corpus: DataFrame, vocab: DataFrame, network: Network, fol
                 F.sum("loss").alias("loss_sum"),
             )
         )
-        both = hours.unionByName(table.read_keys(hours))
-        return both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counters))
+        return (
+            hours.unionByName(table.read_keys(hours).select(*hours.columns))
+            .groupBy("hour_start")
+            .agg(*(F.sum(name).alias(name) for name in ("lines", "words", "unknown_words", "loss_sum")))
+            .selectExpr("*", "unknown_words / words AS unknown_share", "try_divide(loss_sum, words - lines) AS loss")
+        )
 
     def absorb(lines: DataFrame, load: int) -> None:
         store(lines.where(~in_time), f"{folder}/set_aside/load={load}")
         table.upsert(load, lambda: updated_hours(lines))
 
     for_each_batch(clean_lines(corpus), folder, absorb)
-    return table.read().selectExpr(
-        "hour_start",
-        "lines",
-        "words",
-        "unknown_words / words AS unknown_share",
-        "try_divide(loss_sum, words - lines) AS loss",
-    )
+    return table.read().drop("unknown_words", "loss_sum")

@@ -29,14 +29,17 @@ def epoch_metrics(batch_log: DataFrame, folder: str) -> DataFrame:
 
 
 def parameter_averages(shard_weights: DataFrame, folder: str) -> DataFrame:
-    """Keep the table ``model`` current: each chunk's sum and number of shards so far."""
-    schema = "run_id bigint, epoch int, chunk_no int, rows bigint, length int, shards bigint, sums array<double>"
+    """Keep the table ``model`` current: each chunk's mean ``weights`` so far, and the sums that they come from."""
+    schema = (
+        "run_id bigint, epoch int, chunk_no int, rows bigint, length int, shards bigint, "
+        "sums array<double>, weights array<double>"
+    )
     table = KeyedTable(shard_weights.sparkSession, f"{folder}/model", schema, averaging.CHUNK_KEY)
 
     def updated_chunks(rows: DataFrame) -> DataFrame:
         sums = materialize(averaging.chunk_sums(rows))
-        return averaging.add_chunk_sums(sums, table.read_keys(sums))
+        return averaging.add_chunk_sums(sums, table.read_keys(sums)).selectExpr("*", averaging.MEAN_WEIGHTS)
 
     distinct_rows = averaging.checked_rows(shard_weights)
     for_each_batch(distinct_rows, folder, lambda rows, load: table.upsert(load, lambda: updated_chunks(rows)))
-    return averaging.averages(table.read())
+    return table.read().where("shards > 0").selectExpr(*averaging.CHUNK_KEY, "int(shards) AS shards", "weights")
