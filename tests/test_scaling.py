@@ -36,12 +36,13 @@ def test_running_totals_split_a_hot_group_over_tasks(spark, set_option):
     assert len(hot_tasks) > 2
 
 
-def test_lookup_keeps_hot_rows_out_of_the_shuffle(spark, tight_broadcasts, set_option):
+@pytest.mark.parametrize(("hot_key", "weight"), [("0", "n"), ("0", None), ("5000", None), ("NULL", None)])
+def test_lookup_keeps_hot_rows_out_of_the_shuffle(spark, tight_broadcasts, set_option, hot_key, weight):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(0, 3000, numPartitions=6).selectExpr("nullif(if(id % 2 = 0, 0, id), 1) AS key", "id")
+    rows = spark.range(0, 3000, numPartitions=6).selectExpr(f"nullif(if(id % 2 = 0, {hot_key}, id), 1) AS key", "id")
     per_key = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("value"))
     table = materialize(per_key.where("key < 2000"))
-    joined = lookup(rows, table, ["key"], weight="n")
+    joined = lookup(rows, table, ["key"], weight).drop("n")
     assert_same_rows(joined, rows.join(table.drop("n"), "key", "left").toArrow())
     tasks = grouped(joined.withColumn("task", F.spark_partition_id()).collect(), lambda row: row.task)
     assert max(map(len, tasks.values())) <= 300

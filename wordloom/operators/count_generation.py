@@ -116,7 +116,7 @@ def _walk_by_joins(starts: DataFrame, ladder: DataFrame, fallback: str, length:
         fields = ["context", "total", "slots"]
         fell_back = F.col("total").isNull()
         place = F.struct(*(F.when(fell_back, spare[name]).otherwise(F.col(name)).alias(name) for name in fields))
-        found = lookup(rows, contexts, ["context"], weight="successors")
+        found = lookup(rows, contexts.drop("successors"), ["context"])
         return found.withColumns({"place": place, "fell_back": fell_back.cast("int")}).drop(*fields)
 
     rungs = lookup(ladder, contexts, ["context"], weight="successors").selectExpr(

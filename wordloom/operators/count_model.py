@@ -120,23 +120,19 @@ def holdout_scores(lines: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
 def item_losses(lines: DataFrame, test_lines: DataFrame, key: str, smoothing: float = SMOOTHING) -> DataFrame:
     """Fit the pair model on ``lines`` and give each ``key`` of ``test_lines`` its ``pairs`` and mean ``loss``."""
     tested = materialize(word_pairs(test_lines).groupBy(key, *PAIR).agg(F.count("*").alias("occurrences")))
-    wanted = tested.groupBy(*PAIR).agg(F.count("*").alias("uses"))
     words = lines.selectExpr("words", "posexplode_outer(words) AS (pos, context)").selectExpr(
         "context", "get(words, pos + 1) AS next_word", "int(pos + 1 < size(words)) AS starts_pair"
     )
     if is_small(tested):
         # Pairs that the test set never asks for only add to their context's total.
-        words = words.join(F.broadcast(wanted), PAIR, "left").withColumn(
-            "next_word", F.expr("if(uses IS NULL, NULL, next_word)")
-        )
+        wanted = F.broadcast(tested.selectExpr(*PAIR, "true AS wanted").distinct())
+        words = words.join(wanted, PAIR, "left").withColumn("next_word", F.expr("if(wanted, next_word, NULL)"))
     counts = materialize(words.groupBy(*PAIR).agg(F.sum("starts_pair").alias("n")))
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("context_n"))
+    contexts = materialize(counts.groupBy("context").agg(F.sum("n").alias("context_n")))
     unseen_mass = smoothing * (contexts.count() + 1)
-    wanted_contexts = wanted.groupBy("context").agg(F.sum("uses").alias("uses")).join(contexts, "context", "left")
-    with_pairs = lookup(tested, materialize(wanted.join(counts, PAIR, "left")), PAIR, weight="uses")
     loss = f"ln(coalesce(context_n, 0) + {unseen_mass}D) - ln(coalesce(n, 0) + {smoothing}D)"
     return (
-        lookup(with_pairs, materialize(wanted_contexts), ["context"], weight="uses")
+        lookup(lookup(tested, counts.where("next_word IS NOT NULL"), PAIR), contexts, ["context"])
         .groupBy(key)
         .agg(F.sum("occurrences").alias("pairs"), F.expr(f"sum(occurrences * ({loss})) / sum(occurrences) AS loss"))
     )
@@ -164,24 +160,22 @@ def backoff_accuracy(lines: DataFrame, max_window: int) -> DataFrame:
         .agg(F.sum("held").alias("targets"), F.expr(f"{BEST_TRAINED} AS best"))
         .where("targets > 0 AND (best IS NOT NULL OR context = '')")
     )
-    guesses = contexts.where("best.held > 0").selectExpr(
-        "context AS ending", "best.next_word", "best.held AS hits", "true AS guessed"
+    length = F.expr("if(context = '', 0, size(split(context, ' ')))")
+    guesses = contexts.where(length < max_window).selectExpr("context AS ending", "best.next_word AS guess", "targets")
+    targets = (
+        grams(lines.where("held_out"))
+        .where("length > 0")
+        .selectExpr(*PAIR, "substring_index(context, ' ', 1 - length) AS ending")
     )
-    targets = grams(lines.where("held_out")).where("length > 0")
     ending_hits = (
-        lookup(
-            targets.select(*PAIR, F.expr("substring_index(context, ' ', 1 - length) AS ending")),
-            guesses,
-            ["ending", "next_word"],
-            weight="hits",
-        )
-        .where("guessed")
+        lookup(targets, guesses, ["ending"], weight="targets")
+        .where("guess = next_word")
         .groupBy("context")
         .agg(F.count("*").alias("ending_hits"))
     )
     changes = (
         contexts.join(ending_hits, "context", "left")
-        .groupBy(F.expr("if(context = '', 0, size(split(context, ' ')))").alias("length"))
+        .groupBy(length.alias("length"))
         .agg(
             F.sum("targets").alias("targets"),
             F.expr("sum(if(best IS NULL, 0, targets)) AS seen"),

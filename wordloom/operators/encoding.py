@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.cluster import materialize
 from wordloom.defaults import UNKNOWN_TOKEN
 from wordloom.functions.text import join_lines, last_items, raw_pieces
 from wordloom.functions.vectors import in_order
@@ -18,19 +17,16 @@ WORD_LIST_BYTES = 1 << 20
 
 
 def find_tokens(rows: DataFrame, vocab: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """For each word column, add the token column it maps to; null where the word is unknown.
-
-    A vocabulary too large to broadcast should bring its counts ``n``, which keep common words out of the shuffle.
-    """
+    """For each word column, add the token column it maps to; null where the word is unknown."""
     tokens = vocab.select("word", "token")
     small = is_small(tokens)
     for word, token in columns.items():
         if small:
             rows = rows.join(F.broadcast(tokens.toDF(word, token)), word, "left")
-        elif "n" in vocab.columns:
-            rows = lookup(rows, vocab.select("word", "token", "n").toDF(word, token, "n"), [word], weight="n")
-        else:
+        elif rows.isStreaming:
             rows = rows.join(tokens.toDF(word, token), word, "left")
+        else:
+            rows = lookup(rows, tokens.toDF(word, token), [word])
     return rows
 
 
@@ -52,7 +48,7 @@ def encode_short(rows: DataFrame, vocab: DataFrame, words: str, max_length: int)
 
 
 def encode_lines(lines: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Each line's ``tokens`` under a stored (word, token, n) vocabulary of any size."""
+    """Each line's ``tokens`` under the stored (word, token, n) vocabulary, of any size, that was fitted on them."""
     words = word_occurrences(lines.select(*LINE_KEY, "words"))
     return (
         lookup(words, vocab.select("word", "token", "n"), ["word"], weight="n")
@@ -71,9 +67,7 @@ def decode(sequences: DataFrame, vocab: DataFrame, key: Sequence[str]) -> DataFr
             "words", F.transform("tokens", lambda token: F.when(token.between(0, last), words[token]))
         )
     places = sequences.select(*key, F.posexplode("tokens").alias("pos", "token"))
-    uses = places.groupBy("token").agg(F.count("*").alias("uses"))
-    used_words = materialize(uses.join(vocab.select("token", "word"), "token", "left"))
-    found = lookup(places, used_words, ["token"], weight="uses")
+    found = lookup(places, vocab.select("token", "word"), ["token"])
     decoded = found.groupBy(*key).agg(in_order("pos", "word").alias("words"))
     return sequences.join(decoded, list(key), "left").withColumn(
         "words", F.expr("if(tokens IS NULL, NULL, coalesce(words, array()))")
@@ -94,24 +88,20 @@ def prompt_contexts(prompts: DataFrame, vocab: DataFrame, window: int) -> DataFr
 def unknown_word_rates(lines: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per document, how many words and lines do not survive encoding, and its commonest unknown word."""
     words = find_tokens(word_occurrences(lines), vocab, {"word": "token"})
-    per_line = words.groupBy(*LINE_KEY).agg(
-        F.count("*").alias("words"), F.expr("count_if(token IS NULL) AS unknown_words")
-    )
-    rates = per_line.groupBy("doc_id").agg(
-        F.count("*").alias("lines"),
-        F.sum("words").alias("words"),
-        F.sum("unknown_words").alias("unknown_words"),
-        (F.sum("unknown_words") / F.sum("words")).alias("unknown_share"),
-        F.expr("count_if(unknown_words = 0) AS intact_lines"),
+    # Every word counts towards its line, and an unknown word towards itself too, so that one pass serves both.
+    per_item = (
+        words.selectExpr("*", "explode(if(token IS NULL, array(true, false), array(true))) AS is_line")
+        .groupBy("doc_id", "is_line", F.expr("if(is_line, line_no, 0)"), F.expr("if(is_line, '', word)").alias("word"))
+        .agg(F.count("*").alias("n"), F.expr("count_if(token IS NULL) AS unknown_n"))
     )
-    commonest = (
-        words.where("token IS NULL")
-        .groupBy("doc_id", "word")
-        .agg(F.count("*").alias("n"))
-        .groupBy("doc_id")
-        .agg(F.expr("min(struct(-n, word)).word AS top_unknown"))
+    return per_item.groupBy("doc_id").agg(
+        F.expr("count_if(is_line) AS lines"),
+        F.expr("sum(n) FILTER (WHERE is_line) AS words"),
+        F.expr("sum(unknown_n) FILTER (WHERE is_line) AS unknown_words"),
+        F.expr("sum(unknown_n) FILTER (WHERE is_line) / sum(n) FILTER (WHERE is_line) AS unknown_share"),
+        F.expr("count_if(unknown_n = 0) AS intact_lines"),
+        F.expr("min(if(is_line, NULL, struct(-n, word))).word AS top_unknown"),
     )
-    return rates.join(commonest, "doc_id", "left")
 
 
 def _word_list(vocab: DataFrame) -> list[str | None] | None:

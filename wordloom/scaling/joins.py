@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from wordloom.cluster import materialize
+
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
 
@@ -31,24 +33,32 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str | None = None) -> DataFrame:
     """Left-join a stored table of any size that has one row per key.
 
-    The table's ``weight`` column tells how often ``rows`` use each key; it is not passed on. A small
-    table is broadcast. Of a larger one, only those keys are broadcast whose share of the weight is
-    at least their share of the byte budget, which together cannot exceed it. Their rows stay where
-    they are, and the shuffle carries only the long tail.
+    A small table is broadcast. Of a larger one, only those keys are broadcast whose share of the rows
+    is at least their share of the byte budget, which together cannot exceed it. Their rows stay where
+    they are, as do rows with a null key, and the shuffle carries only the long tail.
+
+    ``weight`` names a column of the table that tells how often ``rows`` use each key, and is not passed
+    on. Give it only if the table has all common keys; without it, the rows are counted first.
     """
     key = list(key)
-    size = row_bytes(table)
-    total_size, total_weight = table.agg(F.sum(size), F.sum(weight)).first()
-    if (total_size or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table.drop(weight)), key, "left")
-
-    is_hot = F.col(weight) * float(BROADCAST_BYTES) > size * float(total_weight)
+    values = table.drop(weight) if weight else table
+    if is_small(values):
+        return rows.join(F.broadcast(values), key, "left")
+
+    if weight is None:
+        weight = "_uses"
+        table = materialize(rows.groupBy(*key).agg(F.count("*").alias(weight)).join(table.hint("merge"), key, "left"))
+    total_weight = table.agg(F.sum(weight)).first()[0] or 0
+    is_hot = F.col(weight) * float(BROADCAST_BYTES) > row_bytes(values) * float(total_weight)
     hot, cold = table.where(is_hot).drop(weight), table.where(~is_hot).drop(weight)
-    tail = rows.join(F.broadcast(hot.select(*key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(tail.join(cold.hint("merge"), key, "left"))
+
+    marked = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
+    is_settled = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"`{name}` IS NULL" for name in key)]))
+    tail = marked.where(~is_settled).select(*rows.columns)
+    return marked.where(is_settled).drop("_hot").unionByName(tail.join(cold.hint("merge"), key, "left"))
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
