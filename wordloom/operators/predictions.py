@@ -81,8 +81,8 @@ def token_scores(log: DataFrame) -> DataFrame:
 
 def confusion(log: DataFrame) -> DataFrame:
     """Each epoch's confusion matrix as (label, predicted, n), without its empty cells."""
-    judged = outcomes(log).where("predicted IS NOT NULL")
-    return judged.groupBy(*EPOCH_KEY, "label", "predicted").agg(F.count("*").alias("n"))
+    scored = outcomes(log).where("predicted IS NOT NULL")
+    return scored.groupBy(*EPOCH_KEY, "label", "predicted").agg(F.count("*").alias("n"))
 
 
 def tempered_distributions(log: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:

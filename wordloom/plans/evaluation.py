@@ -1,4 +1,4 @@
-"""Scoring the saved network on text, and judging logged network outputs."""
+"""Scoring the saved network on text, and analysing logged network outputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -95,7 +95,7 @@ def hourly_model_loss(corpus: DataFrame, vocab: DataFrame, network: Network, fol
     """Keep the table ``hours``: unknown words and the network's loss per hour of writing.
 
     Lines without a time of writing, or stored over a day after it, go to the table ``set_aside``.
-    That is judged by each line's own two timestamps, so it does not depend on the order of arrival.
+    That follows from each line's own two timestamps, so it does not depend on the order of arrival.
     """
     schema = (
         "hour_start timestamp, lines bigint, words bigint, unknown_words bigint, loss_sum double, "
