@@ -102,6 +102,8 @@ def test_online_training_learns_each_day_once_however_it_arrives(spark, odd_dir,
         OnlineTraining(*model, folder).consume(stream)
     in_parts = OnlineTraining(*model, folder)
     in_parts.consume(stream)
+    # A line for a day that is over must not make that day be learned again.
+    in_parts.consume(deliver(spark, tmp_path / "inbox", [(99, 0, "the cat", None, None, made_up_tables.at())]))
     in_parts.finish()
     in_parts.finish()
 

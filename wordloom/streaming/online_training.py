@@ -1,6 +1,7 @@
 """Training a network further on arriving text, one day at a time, scoring each day before learning from it."""
 
 import datetime
+import logging
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -25,6 +26,8 @@ from wordloom.training.local_models import LocalModel, Tally, average
 from wordloom.training.recipe import FINE_TUNING, Recipe
 from wordloom.training.shards import Shards, shard_counts
 
+logger = logging.getLogger(__name__)
+
 DAILY = replace(FINE_TUNING, epochs=1, rate_decay=1.0, min_shard_rows=1_000, pools=4_096)
 COUNTS_SCHEMA = "day string, ctx array<bigint>, label bigint, n bigint"
 
@@ -61,19 +64,25 @@ class OnlineTraining:
     def _absorb(self, lines: DataFrame, batch: int) -> None:
         if batch not in self._counts.complete():
             counts = materialize(count_samples(token_pairs(lines, self._vocab), "day"))
-            days = [row["day"] for row in counts.select("day").distinct().collect()]
-            self._counts.write(batch, counts, {"days": days})
+            days, learned_through = {day for (day,) in counts.select("day").distinct().collect()}, self._last_day()
+            if late := {day for day in days if day <= learned_through}:
+                logger.warning("batch %d is stored, but not learned from for the past days %s", batch, sorted(late))
+            self._counts.write(batch, counts, {"days": sorted(days - late)})
         self._learn(include_last=False)
 
-    def _learn(self, include_last: bool) -> None:
+    def _last_day(self) -> str:
+        """The last day that was learned; before the first, a text that sorts before every day."""
         versions = self.store.versions()
-        learned_through = self.store.notes(versions[-1])["day"] if versions else ""
-        batches, days = self._batches_after(learned_through)
+        return self.store.notes(versions[-1])["day"] if versions else ""
+
+    def _learn(self, include_last: bool) -> None:
+        batches, days = self._batches_after(self._last_day())
         days = days if include_last else days[:-1]
         if not days:
             return
         counts = self._counts.read(batches).where(F.col("day").isin(days)).groupBy("day", "ctx", "label")
         shards = shard_counts(materialize(counts.agg(F.sum("n").alias("n"))), self._recipe, per="day")
+        versions = self.store.versions()
         network = self.store.restore_network(versions[-1]) if versions else self._frozen
         for version, day in enumerate(days, start=len(versions) + 1):
             own_shards = replace(shards, rows=shards.rows.where(F.col("day") == day))
