@@ -182,6 +182,7 @@ def backoff_accuracy(lines: DataFrame, max_window: int) -> DataFrame:
             F.expr("sum(coalesce(best.held, 0) - coalesce(ending_hits, 0)) AS gain"),
         )
     )
+    # A row of zeros makes every window size appear, even without targets.
     nothing = lines.sparkSession.range(1, numPartitions=1).selectExpr("0", "0L", "0L", "0L")
     return (
         changes.union(nothing)
