@@ -30,10 +30,16 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # What the ranks of that file were learned on: contractions, then letters, digits or signs after an optional blank.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 LONG_WORD_BYTES = 1024
-NO_MERGE = 2**31 - 1
 BUCKET_STRIDE = 257
+# A token, a place in its word and a rank share one 64-bit number.
+TOKEN_BITS = 19
+RANK_SHIFT = 63 - TOKEN_BITS
+NO_MERGE = (1 << TOKEN_BITS) - 1
+MAX_WORD_BYTES = 1 << (RANK_SHIFT - TOKEN_BITS)
+
+RankOf = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,8 @@ class Vocabulary:
     def __post_init__(self):
         if len({piece for piece in self.pieces if len(piece) == 1}) != 256:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if len(self.pieces) > NO_MERGE:
+            raise ValueError(f"the ranks are part of the query plan, which takes at most {NO_MERGE} of them")
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -63,8 +71,8 @@ def read_vocabulary(spark: SparkSession, path: str | None = None, pattern: str =
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace ``text`` by ``token_ids``. Within a word, the pair of lowest rank merges first, and of equals the left.
 
-    There are no special tokens. Null and empty texts have no tokens. Texts and words of any length are
-    encoded whole, and bytes that are not UTF-8 are kept. Every row is encoded on its own, repeated ones
+    There are no special tokens. Null and empty texts have no tokens. Texts of any length, with words of
+    up to 32 MiB, are encoded whole, and bytes that are not UTF-8 are kept. Every row is encoded on its own, repeated ones
     too, and an empty table stays empty. Other columns pass through, nulls included, unless they are named
     ``token_ids``.
     """
@@ -95,7 +103,7 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """Turn an array of words, each an array of bytes, into an array of arrays of token ids."""
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    byte_ranks = literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    byte_ranks = literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
     # Spark searches a map from end to end, so the rank map is cut into buckets of a few pairs. There are
     # as many buckets as tokens; the bucket and the left token together then determine the right one.
     buckets = [[] for _ in vocabulary.pieces]
@@ -104,7 +112,7 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
                 buckets[(left * BUCKET_STRIDE + right) % len(buckets)].append({"k": left, "v": rank})
-    rank_map = F.transform(literal(buckets, "array<array<struct<k: int, v: int>>>"), lambda pairs: F.map_from_entries(pairs))
+    rank_map = F.transform(literal(buckets, "array<array<struct<k: bigint, v: bigint>>>"), lambda pairs: F.map_from_entries(pairs))
 
     def encode_all(table: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
@@ -119,53 +127,60 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     return let(rank_map, encode_all)
 
 
-def _with_ranks(tokens: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
-    """The state of a fold: the tokens, and for each the rank of its merge with the token after it."""
-    ranks = F.transform(tokens, lambda token, place: rank_of(token, F.get(tokens, place + 1)))
-    return F.struct(tokens.alias("tokens"), ranks.alias("ranks"))
+def _cell(token: Column, place: Column, rank: Column) -> Column:
+    """A token, its place, and the rank of its merge with the next token, as one number that sorts by rank and place."""
+    return F.shiftleft(rank, RANK_SHIFT).bitwiseOR(F.shiftleft(place.cast("bigint"), TOKEN_BITS)).bitwiseOR(token)
+
+
+def _cells(tokens: Column, rank_of: RankOf) -> Column:
+    return F.transform(tokens, lambda token, place: _cell(token, place, rank_of(token, F.get(tokens, place + 1))))
+
+
+def _token(cell: Column) -> Column:
+    return cell.bitwiseAND(F.lit(NO_MERGE).cast("bigint"))
 
 
-def _fold(tokens: Column, rank_of: Callable[[Column, Column], Column], merge_at: Callable[..., Column]) -> Column:
-    """Apply ``merge_at(tokens, ranks, rank, place)`` to the first pair of lowest rank until none can merge."""
+def _fold(word: Column, rank_of: RankOf, merge_at: Callable[[Column, Column, Column], Column]) -> Column:
+    """Apply ``merge_at(cells, rank, place)`` to the first pair of lowest rank until no pair can merge."""
 
-    def step(state: Column, _: Column) -> Column:
-        def merge(rank: Column) -> Column:
-            # Inside a lambda, this is several times as fast as array_position.
-            place = F.array_min(F.transform(state["ranks"], lambda other, place: F.when(other == rank, place)))
-            merged = let(place, partial(merge_at, state["tokens"], state["ranks"], rank))
-            return F.when(rank < NO_MERGE, merged).otherwise(state)
+    def step(cells: Column, _: Column) -> Column:
+        def merge(best: Column) -> Column:
+            place = F.shiftright(best, TOKEN_BITS).bitwiseAND(MAX_WORD_BYTES - 1).cast("int")
+            merged = let(place, partial(merge_at, cells, F.shiftright(best, RANK_SHIFT)))
+            return F.when(best < NO_MERGE << RANK_SHIFT, merged).otherwise(cells)
 
-        return let(F.array_min(state["ranks"]), merge)
+        return let(F.array_min(cells), merge)
 
-    return F.aggregate(tokens, _with_ranks(tokens, rank_of), step, lambda state: state["tokens"])
+    return F.transform(F.aggregate(word, _cells(word, rank_of), step), lambda cell: _token(cell).cast("int"))
 
 
-def _merge_pair_by_pair(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+def _merge_pair_by_pair(word: Column, rank_of: RankOf) -> Column:
     """One merge per step, after which only the ranks on either side of it are looked up again."""
 
-    def merge_at(tokens: Column, ranks: Column, token: Column, place: Column) -> Column:
-        def after(values: Column) -> Column:
-            return F.slice(values, place + 3, LONG_WORD_BYTES)
+    def merge_at(cells: Column, token: Column, place: Column) -> Column:
+        def moved_up(following: Column, here: Column) -> Column:
+            before, after = _token(cells[here]), _token(F.get(cells, here + 2))
+            return (
+                F.when(here > place, following - (1 << TOKEN_BITS))
+                .when(here == place, _cell(token, here, rank_of(token, after)))
+                .when(here + 1 == place, _cell(before, here, rank_of(before, token)))
+                .otherwise(cells[here])
+            )
 
-        with_next = rank_of(token, F.get(tokens, place + 2))
-        inside = F.concat(F.slice(ranks, 1, place - 1), F.array(rank_of(tokens[place - 1], token), with_next), after(ranks))
-        return F.struct(
-            F.concat(F.slice(tokens, 1, place), F.array(token), after(tokens)).alias("tokens"),
-            F.when(place > 0, inside).otherwise(F.concat(F.array(with_next), after(ranks))).alias("ranks"),
-        )
+        return F.transform(F.slice(cells, 2, LONG_WORD_BYTES), moved_up)
 
     return _fold(word, rank_of, merge_at)
 
 
-def _merge_rank_by_rank(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+def _merge_rank_by_rank(word: Column, rank_of: RankOf) -> Column:
     """All merges of one rank per step. It gives the same tokens, in steps that the vocabulary bounds, not the word."""
 
-    def merge_at(tokens: Column, _: Column, token: Column, place: Column) -> Column:
+    def merge_at(cells: Column, token: Column, place: Column) -> Column:
         # As text, the pairs are replaced from left to right without overlap in one pass.
-        spelled = F.concat(F.lit("[ "), F.array_join(tokens.cast("array<string>"), " , "), F.lit(" ]"))
-        pair = F.format_string(" %d , %d ", tokens[place], tokens[place + 1])
-        merged = F.from_json(F.replace(spelled, pair, F.format_string(" %d ", token)), "array<int>")
-        return let(merged, lambda tokens: _with_ranks(tokens, rank_of))
+        spelled = F.format_string("[ %s ]", F.array_join(F.transform(cells, lambda cell: _token(cell).cast("string")), " , "))
+        pair = F.format_string(" %d , %d ", _token(cells[place]), _token(cells[place + 1]))
+        merged = F.from_json(F.replace(spelled, pair, F.format_string(" %d ", token)), "array<bigint>")
+        return let(merged, lambda tokens: _cells(tokens, rank_of))
 
     return _fold(word, rank_of, merge_at)
 
@@ -173,13 +188,17 @@ def _merge_rank_by_rank(word: Column, rank_of: Callable[[Column, Column], Column
 def _pack_blocks(batches: Iterator[pa.RecordBatch], pattern: str, limit: int) -> Iterator[pa.RecordBatch]:
     find_words = regex.compile(pattern).findall
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"], limit):
+        # Small blocks have the largest share of distinct words, so a batch is cut evenly.
+        blocks = max(round(batch["text"].nbytes / limit), 1)
+        for rows, texts in text_chunks(batch["text"], batch["text"].nbytes // blocks + 1):
             numbers = defaultdict(itertools.count().__next__)
             listed = [
                 np.fromiter(map(numbers.__getitem__, find_words(text.decode(errors="surrogateescape"))), np.int32)
                 for text in texts
             ]
             distinct = [word.encode(errors="surrogateescape") for word in numbers]
+            if max(map(len, distinct), default=0) > MAX_WORD_BYTES:
+                raise ValueError(f"a single word of over {MAX_WORD_BYTES} bytes cannot be encoded")
             data = np.frombuffer(b"".join(distinct), np.uint8).astype(np.int16)
             words = to_lists(data, offsets_of([len(word) for word in distinct]))
             uses = to_lists(np.concatenate(listed), offsets_of([len(used) for used in listed]))

@@ -28,8 +28,8 @@ class QualityRecipe:
 
     buckets: int = 1 << 18
     dimensions: int = 8
-    gram_sizes: tuple[int, ...] = (2, 3, 4)
-    steps: int = 25_000
+    gram_sizes: tuple[int, ...] = (2, 3)
+    steps: int = 15_000
     rate: float = 0.5
     sample: SampleBound = SampleBound()
     seed: int = 0

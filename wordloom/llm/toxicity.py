@@ -35,7 +35,7 @@ class ToxicityRecipe:
     weight at all, and ``sparsity`` the L1 penalty on the weights.
     """
 
-    gram_sizes: tuple[int, ...] = (5, 6)
+    gram_sizes: tuple[int, ...] = (5,)
     least_evidence: float = 4.0
     sparsity: float = 0.3
     steps: int = 400
