@@ -61,4 +61,6 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]], s
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
     rows.write.option("partitionOverwriteMode", scope).parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Partition columns come back last.
+    return stored.select(*rows.columns) if partition_by else stored
