@@ -7,6 +7,7 @@ and expands the documents again. So nothing is shuffled, and no table of words g
 
 import base64
 import itertools
+import math
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -37,6 +38,7 @@ BUCKET_STRIDE = 257
 TOKEN_BITS = 19
 RANK_SHIFT = 63 - TOKEN_BITS
 NO_MERGE = (1 << TOKEN_BITS) - 1
+FINISHED = NO_MERGE << RANK_SHIFT
 MAX_WORD_BYTES = 1 << (RANK_SHIFT - TOKEN_BITS)
 
 RankOf = Callable[[Column, Column], Column]
@@ -72,11 +74,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     """Replace ``text`` by ``token_ids``. Within a word, the pair of lowest rank merges first, and of equals the left.
 
     There are no special tokens. Null and empty texts have no tokens. Texts of any length, with words of
-    up to 32 MiB, are encoded whole, and bytes that are not UTF-8 are kept. Every row is encoded on its own, repeated ones
-    too, and an empty table stays empty. Other columns pass through, nulls included, unless they are named
-    ``token_ids``.
+    up to 32 MiB, are encoded whole, and bytes that are not UTF-8 are kept. Every row is encoded on its own,
+    repeated ones too, and an empty table stays empty. Other columns pass through, nulls included, unless
+    they are named ``token_ids``.
     """
-    rows = docs.drop("token_ids").select(F.col("text").cast("binary"), F.struct("*").withField("text", F.lit(0)).alias("row"))
+    others = F.struct("*").withField("text", F.lit(0))
+    rows = docs.drop("token_ids").select(F.col("text").cast("binary"), others.alias("row"))
     packed = StructType().add("row", rows.schema["row"].dataType).add("words", ArrayType(IntegerType()))
     schema = StructType().add("words", ArrayType(ArrayType(ShortType()))).add("docs", ArrayType(packed))
     blocks = map_batches(rows, partial(_pack_blocks, pattern=vocabulary.pattern, limit=block_bytes), schema)
@@ -112,7 +115,8 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
                 buckets[(left * BUCKET_STRIDE + right) % len(buckets)].append({"k": left, "v": rank})
-    rank_map = F.transform(literal(buckets, "array<array<struct<k: bigint, v: bigint>>>"), lambda pairs: F.map_from_entries(pairs))
+    entries = literal(buckets, "array<array<struct<k: bigint, v: bigint>>>")
+    rank_map = F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
     def encode_all(table: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
@@ -120,7 +124,8 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
 
         def merge(tokens: Column) -> Column:
             is_long = F.size(tokens) > LONG_WORD_BYTES
-            return F.when(is_long, _merge_rank_by_rank(tokens, rank_of)).otherwise(_merge_pair_by_pair(tokens, rank_of))
+            long, short = _merge_rank_by_rank(tokens, rank_of), _merge_pair_by_pair(tokens, rank_of)
+            return F.transform(F.when(is_long, long).otherwise(short), lambda cell: _token(cell).cast("int"))
 
         return F.transform(words, lambda word: let(F.transform(word, lambda byte: byte_ranks[byte]), merge))
 
@@ -140,18 +145,15 @@ def _token(cell: Column) -> Column:
     return cell.bitwiseAND(F.lit(NO_MERGE).cast("bigint"))
 
 
-def _fold(word: Column, rank_of: RankOf, merge_at: Callable[[Column, Column, Column], Column]) -> Column:
-    """Apply ``merge_at(cells, rank, place)`` to the first pair of lowest rank until no pair can merge."""
+def _merge_best(cells: Column, merge_at: Callable[[Column, Column, Column], Column]) -> Column:
+    """One step of a fold: ``merge_at(cells, rank, place)`` for the first pair of lowest rank, if any can merge."""
 
-    def step(cells: Column, _: Column) -> Column:
-        def merge(best: Column) -> Column:
-            place = F.shiftright(best, TOKEN_BITS).bitwiseAND(MAX_WORD_BYTES - 1).cast("int")
-            merged = let(place, partial(merge_at, cells, F.shiftright(best, RANK_SHIFT)))
-            return F.when(best < NO_MERGE << RANK_SHIFT, merged).otherwise(cells)
+    def merge(best: Column) -> Column:
+        place = F.shiftright(best, TOKEN_BITS).bitwiseAND(MAX_WORD_BYTES - 1).cast("int")
+        merged = let(place, partial(merge_at, cells, F.shiftright(best, RANK_SHIFT)))
+        return F.when(best < FINISHED, merged).otherwise(cells)
 
-        return let(F.array_min(cells), merge)
-
-    return F.transform(F.aggregate(word, _cells(word, rank_of), step), lambda cell: _token(cell).cast("int"))
+    return let(F.array_min(cells), merge)
 
 
 def _merge_pair_by_pair(word: Column, rank_of: RankOf) -> Column:
@@ -169,7 +171,7 @@ def _merge_pair_by_pair(word: Column, rank_of: RankOf) -> Column:
 
         return F.transform(F.slice(cells, 2, LONG_WORD_BYTES), moved_up)
 
-    return _fold(word, rank_of, merge_at)
+    return F.aggregate(word, _cells(word, rank_of), lambda cells, _: _merge_best(cells, merge_at))
 
 
 def _merge_rank_by_rank(word: Column, rank_of: RankOf) -> Column:
@@ -177,12 +179,21 @@ def _merge_rank_by_rank(word: Column, rank_of: RankOf) -> Column:
 
     def merge_at(cells: Column, token: Column, place: Column) -> Column:
         # As text, the pairs are replaced from left to right without overlap in one pass.
-        spelled = F.format_string("[ %s ]", F.array_join(F.transform(cells, lambda cell: _token(cell).cast("string")), " , "))
+        numerals = F.transform(cells, lambda cell: _token(cell).cast("string"))
+        spelled = F.format_string("[ %s ]", F.array_join(numerals, " , "))
         pair = F.format_string(" %d , %d ", _token(cells[place]), _token(cells[place + 1]))
         merged = F.from_json(F.replace(spelled, pair, F.format_string(" %d ", token)), "array<bigint>")
         return let(merged, lambda tokens: _cells(tokens, rank_of))
 
-    return _fold(word, rank_of, merge_at)
+    # A fold cannot stop early, but nested folds can skip whole runs of steps once the word is finished.
+    def fold(cells: Column, levels: int) -> Column:
+        def step(cells: Column, _: Column) -> Column:
+            onward = fold(cells, levels - 1) if levels > 1 else _merge_best(cells, merge_at)
+            return F.when(F.array_min(cells) < FINISHED, onward).otherwise(cells)
+
+        return F.aggregate(F.array_repeat(F.lit(0), math.ceil(math.cbrt(NO_MERGE))), cells, step)
+
+    return fold(_cells(word, rank_of), levels=3)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], pattern: str, limit: int) -> Iterator[pa.RecordBatch]:
