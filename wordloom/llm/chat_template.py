@@ -42,14 +42,15 @@ class ChatTemplate:
         for marker, other in product(self.controls, repeat=2):
             if not marker.strip("0123456789") or ESCAPE in marker or ";" in marker:
                 raise ValueError(f"{marker!r} could be mistaken for an escape")
-            if marker != other and marker in other or any(other.startswith(marker[cut:]) for cut in range(1, len(marker))):
+            runs_into = any(other.startswith(marker[cut:]) for cut in range(1, len(marker)))
+            if runs_into or (marker != other and marker in other):
                 raise ValueError(f"{marker!r} and {other!r} overlap, so formatted text could not be read back")
 
     @property
     def controls(self) -> list[str]:
         """All markers. None of them is left in an escaped text."""
-        formats = [*self.formats.values(), self.other]
-        return sorted({self.begin, self.naming, *(marker for form in formats for marker in (form.opening, form.closing))})
+        around = (marker for form in [*self.formats.values(), self.other] for marker in (form.opening, form.closing))
+        return sorted({self.begin, self.naming, *around})
 
     def escape(self, text: Column) -> Column:
         """Write ``&`` as ``&0;`` and the markers as ``&1;``, ``&2;`` and so on."""

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,10 +31,15 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def group_count(spark: SparkSession, amount: int, per_group: int) -> int:
     """Into how many groups to hash ``amount`` so that none is too large: a multiple of the shuffle partitions."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(spark)
     return partitions * max(1, -(-amount // (per_group * partitions)))
 
 
+def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a number from 0 up. Groups are dealt to partitions in turn, where hashing would pile some up."""
+    return rows.repartitionById(_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
@@ -53,7 +58,8 @@ def attach(rows: DataFrame, table: DataFrame, **key: Column) -> DataFrame:
     The table's other columns take the place of any columns of the same name.
     """
     names = {name: unused_name() for name in table.columns}
-    joined = rows.join(table.toDF(*names.values()), [F.col(names[name]) == value for name, value in key.items()], "left")
+    matches = [F.col(names[name]) == value for name, value in key.items()]
+    joined = rows.join(table.toDF(*names.values()), matches, "left")
     return joined.withColumns({name: F.col(names[name]) for name in names if name not in key}).drop(*names.values())
 
 
@@ -99,3 +105,7 @@ def literal(value: object, kind: str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

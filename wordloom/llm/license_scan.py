@@ -35,7 +35,10 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     through, nulls included, unless a result column takes their name.
     """
     signatures = standard_signatures() if signatures is None else signatures
-    listed = [{**asdict(rule), "regex": _over_numbered_words(rule.pattern), "rule": number} for number, rule in enumerate(signatures)]
+    listed = [
+        {**asdict(rule), "regex": _over_numbered_words(rule.pattern), "rule": number}
+        for number, rule in enumerate(signatures)
+    ]
     rules = literal(listed, RULES)
     keywords = literal(sorted({rule.keyword for rule in signatures}), "array<string>")
 
@@ -80,7 +83,8 @@ def _unsuppressed(found: Column) -> Column:
         overlaps = (other["start"] < own["end"]) & (own["start"] < other["end"])
         contains = (other["start"] <= own["start"]) & (own["end"] <= other["end"])
         wins_tie = (other["end"] - other["start"] > own["end"] - own["start"]) | (other["rule"] < own["rule"])
-        return overlaps & (other["priority"] > own["priority"]) | contains & wins_tie & (other["priority"] == own["priority"])
+        lead = other["priority"] - own["priority"]
+        return (overlaps & (lead > 0)) | (contains & (lead == 0) & wins_tie)
 
     def sift(reach: Column) -> Column:
         def survives(own: Column, place: Column) -> Column:

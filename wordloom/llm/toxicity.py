@@ -24,6 +24,8 @@ BUCKETS = 1 << 22
 START_BIAS = -8.0
 RESULT = "score double, offending array<struct<start: int, end: int, score: double>>"
 
+Chunks = list[tuple[slice, list[bytes]]]
+
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 
 
@@ -52,7 +54,9 @@ class ToxicityModel:
     bias: float
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = ToxicityRecipe()) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, recipe: ToxicityRecipe = ToxicityRecipe()
+) -> ToxicityModel:
     """Learn from a bounded sample of the ``docs`` that ``labels (doc_id, label)`` mark as toxic (1) or not (0).
 
     Without any toxic example the model blames no word.
@@ -71,7 +75,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     included, unless a result column takes their name.
     """
     shared = share(docs.sparkSession, model)
-    return with_fields(docs, over_texts(docs.sparkSession, lambda texts: judge(texts, shared.value, sentence_threshold), RESULT))
+    judged = over_texts(docs.sparkSession, lambda texts: judge(texts, shared.value, sentence_threshold), RESULT)
+    return with_fields(docs, judged)
 
 
 def judge(texts: Sequence[bytes], model: ToxicityModel, sentence_threshold: float) -> tuple[np.ndarray, pa.ListArray]:
@@ -86,8 +91,8 @@ def judge(texts: Sequence[bytes], model: ToxicityModel, sentence_threshold: floa
     continuations = np.flatnonzero(np.frombuffer(words.source, np.uint8) >> 6 == 2)
     places = words.text_starts[owners[blamed]], words.starts[sentences[blamed]], words.ends[sentences[blamed + 1] - 1]
     origins, starts, ends = ((place - np.searchsorted(continuations, place)).astype(np.int32) for place in places)
-    found = pa.StructArray.from_arrays([starts - origins, ends - origins, probabilities[blamed]], ["start", "end", "score"])
-    offending = to_lists(found, np.searchsorted(owners[blamed], np.arange(len(texts) + 1)))
+    found = pa.record_batch({"start": starts - origins, "end": ends - origins, "score": probabilities[blamed]})
+    offending = to_lists(found.to_struct_array(), np.searchsorted(owners[blamed], np.arange(len(texts) + 1)))
     return 1 - np.exp(-np.bincount(owners, hazards, len(texts))), offending
 
 
@@ -130,7 +135,7 @@ def _pairs(features: Subwords, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owners_of(offsets_of(sizes[features.uses])), listed
 
 
-def _suspect_buckets(chunks: list[tuple[slice, list[bytes]]], labels: np.ndarray, recipe: ToxicityRecipe) -> np.ndarray:
+def _suspect_buckets(chunks: Chunks, labels: np.ndarray, recipe: ToxicityRecipe) -> np.ndarray:
     """The buckets that toxic documents use more often than their share of all features would explain."""
     counts = np.zeros((2, BUCKETS), np.int32)
     for rows, chunk in chunks:
@@ -139,15 +144,15 @@ def _suspect_buckets(chunks: list[tuple[slice, list[bytes]]], labels: np.ndarray
         keys = np.sort(owners_of(words.offsets)[places] * BUCKETS + buckets)
         documents, buckets = np.divmod(keys[run_offsets(keys)[:-1]], BUCKETS)
         np.add.at(counts.reshape(-1), labels[rows][documents] * BUCKETS + buckets, np.int32(1))
-    share = (counts[1].sum() + 1) / (counts.sum() + 2)
+    toxic_share = (counts[1].sum() + 1) / (counts.sum() + 2)
     used = np.flatnonzero(counts[1])
     observed = counts[:, used]
-    expected = np.outer([1 - share, share], observed.sum(axis=0))
+    expected = np.outer([1 - toxic_share, toxic_share], observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     return used[(observed[1] > expected[1]) & (evidence >= recipe.least_evidence)]
 
 
-def _occurrences(chunks: list[tuple[slice, list[bytes]]], suspects: np.ndarray, recipe: ToxicityRecipe) -> tuple[np.ndarray, ...]:
+def _occurrences(chunks: Chunks, suspects: np.ndarray, recipe: ToxicityRecipe) -> tuple[np.ndarray, ...]:
     """The sentence and the suspect of each occurrence of a suspect, and the document of each sentence."""
     parts, seen = [(np.zeros(0, np.int64),) * 3], 0
     for rows, chunk in chunks:
