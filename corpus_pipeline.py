@@ -32,7 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     It learns from the stored documents and labels. Null and empty texts are scored like any other, by the
     classifier's bias. Repeated rows share their fate. Without any label, every document stays.
     """
-    model = quality.train_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
+    labels = training_labels(spark, sf_dir, "quality")
+    model = quality.train_quality_model(read_table(spark, sf_dir, "documents"), labels)
     return quality.score_quality(_packed(docs), model).where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
