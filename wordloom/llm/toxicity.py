@@ -34,7 +34,7 @@ class ToxicityRecipe:
     """How the model is trained.
 
     ``least_evidence`` is the log-likelihood ratio by which a feature must favour toxic documents to get a
-    weight at all, and ``sparsity`` the L1 penalty on the weights.
+    weight at all, and ``sparsity`` the L1 penalty on a weight whose evidence may be a fluke.
     """
 
     gram_sizes: tuple[int, ...] = (5,)
@@ -100,18 +100,21 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, recipe: ToxicityRecipe) -> T
     """Maximize the likelihood of the documents' labels with Adam, keeping the weights at or above zero.
 
     A sentence's hazard is minus the logarithm of its being harmless; noisy-or adds a document's hazards up.
+    One insult explains a label, so the likelihood alone would neglect those that come with others. Features
+    with clear evidence therefore start at their log odds, and only harmless documents bring them down.
     """
     chunks = list(text_chunks(pa.array(texts, pa.large_binary())))
-    suspects = _suspect_buckets(chunks, labels, recipe)
+    suspects, log_odds, fluke = _suspects(chunks, labels, recipe)
     sentences, features, documents = _occurrences(chunks, suspects, recipe)
-    parameters = np.append(np.zeros(len(suspects)), START_BIAS)
+    parameters = np.append(log_odds * (1 - fluke), START_BIAS)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, recipe.steps + 1):
         logits = parameters[-1] + np.bincount(sentences, parameters[features], len(documents))
         hazards = np.logaddexp(0, logits)
         totals = np.clip(np.bincount(documents, hazards, len(texts)), 1e-12, 50)
         slopes = np.where(labels == 1, -1 / np.expm1(totals), 1)[documents] * np.exp(logits - hazards)
-        gradient = np.append(np.bincount(features, slopes[sentences], len(suspects)) + recipe.sparsity, slopes.sum())
+        by_weight = np.bincount(features, slopes[sentences], len(suspects)) + recipe.sparsity * fluke
+        gradient = np.append(by_weight, slopes.sum())
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
         parameters -= recipe.rate * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1)
@@ -135,8 +138,8 @@ def _pairs(features: Subwords, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owners_of(offsets_of(sizes[features.uses])), listed
 
 
-def _suspect_buckets(chunks: Chunks, labels: np.ndarray, recipe: ToxicityRecipe) -> np.ndarray:
-    """The buckets that toxic documents use more often than their share of all features would explain."""
+def _suspects(chunks: Chunks, labels: np.ndarray, recipe: ToxicityRecipe) -> tuple[np.ndarray, ...]:
+    """The buckets that toxic documents use beyond their share, by what log odds, and the chance that it is a fluke."""
     counts = np.zeros((2, BUCKETS), np.int32)
     for rows, chunk in chunks:
         words = Words(chunk, LOWER_ALPHANUMERIC)
@@ -149,7 +152,11 @@ def _suspect_buckets(chunks: Chunks, labels: np.ndarray, recipe: ToxicityRecipe)
     observed = counts[:, used]
     expected = np.outer([1 - toxic_share, toxic_share], observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    return used[(observed[1] > expected[1]) & (evidence >= recipe.least_evidence)]
+    chosen = (observed[1] > expected[1]) & (evidence >= recipe.least_evidence)
+    log_odds = np.log((observed[1] / toxic_share + 1) / (observed[0] / (1 - toxic_share) + 1))
+    # Among n features, chance alone gives the luckiest a likelihood ratio of about n.
+    fluke = np.exp(-np.logaddexp(0, evidence - np.log1p(len(used))))
+    return used[chosen], log_odds[chosen], fluke[chosen]
 
 
 def _occurrences(chunks: Chunks, suspects: np.ndarray, recipe: ToxicityRecipe) -> tuple[np.ndarray, ...]:
