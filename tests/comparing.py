@@ -15,6 +15,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
+def joined_parts(folder) -> str:
+    """The text that Spark wrote to a folder in parts."""
+    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+
+
 def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-12):
     """``actual`` is a DataFrame; ``expected`` an Arrow table, or tuples in the order of the columns."""
     actual = actual.toArrow()

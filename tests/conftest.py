@@ -27,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wordloom import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.wordloom.output.dir"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -36,8 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """The folder a job writes to: the requested one, else a new one on shared storage."""
-    return requested or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The folder a job writes to: the requested one, else a new one below ``spark.wordloom.output.dir``.
+
+    With neither, the output counts as scratch data and goes to the checkpoint folder.
+    """
+    return requested or f"{spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def map_batches(
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _zip_sources(package: Path) -> bytes:

@@ -26,6 +26,28 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A file's path with its length and time of change, which tell it from an earlier file of that name."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{path} {status.getLen()} {status.getModificationTime()}"
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders, without the hidden ones."""
+    file_system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken, and create the folders that lead to it."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     file_system, location = _locate(spark, path)
@@ -66,6 +88,24 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+class OwnFolders:
+    """Folders that their holder has created in this run. They are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, set()
+
+    def add(self, path: str) -> None:
+        """Note a folder that was just created."""
+        self._paths.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove a folder if it is one of these, and leave any other alone."""
+        if path in self._paths:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -48,6 +48,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str |
     if is_small(values):
         return rows.join(F.broadcast(values), key, "left")
 
+    rows = materialize(rows)
     if weight is None:
         weight = "_uses"
         table = materialize(rows.groupBy(*key).agg(F.count("*").alias(weight)).join(table.hint("merge"), key, "left"))

@@ -54,7 +54,11 @@ class Versions:
             content = io.BytesIO()
             pq.write_table(rows, content, use_dictionary=False)
             folders.write_bytes(self.spark, f"{folder}/part-00000.parquet", content.getvalue())
-        folders.write_bytes(self.spark, f"{folder}/{MANIFEST}", json.dumps(manifest).encode())
+        self.finish(version, manifest)
+
+    def finish(self, version: int, manifest: dict) -> None:
+        """Make a version count whose rows are in its folder."""
+        folders.write_bytes(self.spark, f"{self.folder(version)}/{MANIFEST}", json.dumps(manifest).encode())
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a ``version`` column."""
