@@ -114,7 +114,8 @@ class Model:
         return weights, weights @ x
 
     def activations(self, tokens):
-        values = [self.attention(tokens)[1].ravel()]
+        features = self.attention(tokens)[1].ravel()
+        values = [np.pad(features, (0, self.layers[0].shape[1] - 1 - len(features)))]
         for layer in self.layers:
             output = layer @ np.append(values[-1], 1)
             values.append(output if layer is self.layers[-1] else np.maximum(output, 0))

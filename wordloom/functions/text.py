@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The space and every control character below it.
 TRIMMED_CHARACTERS = "".join(map(chr, range(0x21)))
+UNTRIMMED_CHARACTER = r"[^\x00-\x20]"
 # A run of spaces, tabs, line feeds, vertical tabs, form feeds and carriage returns.
 SPACE_RUN = r"\s+"
 LINE_END = r"\r\n?|\n"

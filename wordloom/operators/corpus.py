@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from wordloom.cluster import spread_few_files
 from wordloom.functions.randomness import is_held_out
-from wordloom.functions.text import collapse_spaces, split_lines, split_words, trim
+from wordloom.functions.text import UNTRIMMED_CHARACTER, collapse_spaces, split_lines, split_words, trim
 from wordloom.scaling.repeats import drop_repeats
 
 LINE_KEY = ["doc_id", "line_no"]
 
 
+def non_blank(corpus: DataFrame) -> DataFrame:
+    """The rows of which trimming leaves something."""
+    return corpus.where(F.col("line").rlike(UNTRIMMED_CHARACTER))
+
+
 def clean_lines(corpus: DataFrame) -> DataFrame:
     """Each line once, trimmed, unless it is blank. Works on streams too."""
-    return drop_repeats(corpus.withColumn("line", trim("line")), LINE_KEY).where("line != ''")
+    lines = non_blank(corpus).withColumn("line", trim("line"))
+    # With the text in the key, Spark hashes the rows of a table instead of sorting them. A stream stores its keys.
+    return drop_repeats(lines, LINE_KEY if corpus.isStreaming else [*LINE_KEY, "line"])
 
 
 def with_words(lines: DataFrame) -> DataFrame:
@@ -32,7 +39,7 @@ def tokenize(corpus: DataFrame) -> DataFrame:
 
 def normalize(corpus: DataFrame) -> DataFrame:
     """Clean lines with single spaces between words, and whether that ``changed`` the raw line."""
-    lines = corpus.dropDuplicates(LINE_KEY).where(trim("line") != "")
+    lines = non_blank(corpus).select(*LINE_KEY, "line").distinct()
     tidy = lines.select(*LINE_KEY, F.col("line").alias("raw"), collapse_spaces(trim("line")).alias("line"))
     return tidy.selectExpr(*LINE_KEY, "line", "line != raw AS changed")
 
@@ -53,6 +60,11 @@ def word_occurrences(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.posexplode_outer("words").alias("pos", "word")).drop("words")
 
 
+def word_places(lines: DataFrame) -> DataFrame:
+    """One row per word, with its ``pos`` beside all of the line's columns."""
+    return lines.select("*", F.posexplode_outer("words").alias("pos", "_word")).drop("_word")
+
+
 def word_pairs(lines: DataFrame) -> DataFrame:
     """One row (win, context, next_word) per two adjacent words, with the line's other columns."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordloom.cluster import materialize
 from wordloom.defaults import BATCH_SIZE, UNKNOWN_TOKEN, WINDOW
 from wordloom.network.arrays import NO_TOKEN
-from wordloom.operators.corpus import LINE_KEY, word_pairs
+from wordloom.operators.corpus import LINE_KEY, word_pairs, word_places
 from wordloom.operators.encoding import find_tokens
 from wordloom.scaling.ordering import running_totals
 
@@ -50,6 +50,28 @@ def token_pairs(lines: DataFrame, vocab: DataFrame, unknown: int = UNKNOWN_TOKEN
     )
 
 
+def next_words(lines: DataFrame, vocab: DataFrame, window: int) -> DataFrame:
+    """A sample (ctx, label) for every word but a line's first, from up to ``window`` words before it."""
+    return samples_at(word_places(lines).where("pos > 0"), vocab, window).drop("known", "after_known")
+
+
+def samples_at(places: DataFrame, vocab: DataFrame, window: int) -> DataFrame:
+    """Turn ``words`` and a ``pos`` in them into the sample (ctx, label) that predicts that word.
+
+    Also tells whether the word is ``known``, and whether it comes ``after_known``.
+    """
+    before = {f"_word_{back}": f"_token_{back}" for back in range(window, 0, -1)}
+    spelled = places.selectExpr("*", *(f"get(words, pos - {back}) AS _word_{back}" for back in range(window + 1)))
+    tokens = ", ".join(f"coalesce({token}, {UNKNOWN_TOKEN})" for token in before.values())
+    return find_tokens(spelled, vocab, {**before, "_word_0": "_token_0"}).selectExpr(
+        *(name for name in places.columns if name != "words"),
+        f"slice(array({tokens}), greatest({window} - pos, 0) + 1, {window}) AS ctx",
+        f"coalesce(_token_0, {UNKNOWN_TOKEN}) AS label",
+        "_token_0 IS NOT NULL AS known",
+        "_token_1 IS NOT NULL AS after_known",
+    )
+
+
 def count_samples(samples: DataFrame, *by: str) -> DataFrame:
     """Equal samples as one row (ctx, label, n). With a window of one, the vocabulary bounds the result."""
     return samples.groupBy(*by, "ctx", "label").agg(F.count("*").alias("n"))

@@ -22,7 +22,8 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's loss per source, estimated from a repeatable sample of 10,000 word pairs."""
-    return scoring.sampled_loss(corpus_words(spark, data_dir), *read_model(spark, data_dir), LOSS_SAMPLE_SIZE)
+    corpus = read_table(spark, data_dir, "corpus_lines")
+    return scoring.sampled_loss(corpus, *read_model(spark, data_dir), LOSS_SAMPLE_SIZE)
 
 
 def argmax_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

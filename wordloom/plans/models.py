@@ -38,7 +38,7 @@ def average_parameters(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     A rerun replaces the versions that it computes and leaves all others alone.
     """
-    folder, rows = output_folder(spark, output_dir), _shard_rows(spark, data_dir)
+    folder, rows = output_folder(spark, output_dir), materialize(_shard_rows(spark, data_dir))
     sums = materialize(averaging.chunk_sums(rows))
     store(averaging.unusable_rows(rows, sums), f"{folder}/unusable")
     # Ranges keep a small version in one file and divide a large one among tasks.

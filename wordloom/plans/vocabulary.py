@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.cluster import output_folder
+from wordloom.cluster import materialize, output_folder
 from wordloom.defaults import ATTENTION_WINDOW, VOCAB_SIZE
 from wordloom.functions.times import DAY_SECONDS
 from wordloom.operators import encoding, sketches, vocabulary
-from wordloom.operators.corpus import tokenize
+from wordloom.operators.corpus import LINE_KEY, tokenize
 from wordloom.plans.inputs import corpus_words
 from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.tables import read_table, store
@@ -40,7 +40,7 @@ def vocab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as tokens of an uncapped vocabulary fitted on the whole corpus."""
-    lines = corpus_words(spark, data_dir)
+    lines = materialize(corpus_words(spark, data_dir).select(*LINE_KEY, "words"))
     return encoding.encode_lines(lines, vocabulary.fit(lines)).withColumn("n_tokens", F.size("tokens"))
 
 
