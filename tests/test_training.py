@@ -5,11 +5,12 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests import by_hand
+from tests import by_hand, made_up_tables
 from tests.by_hand import Model, frequency_loss, mean, pairs, side
 from wordloom.cluster import materialize
 from wordloom.operators.samples import count_samples, token_pairs
@@ -19,7 +20,7 @@ from wordloom.sources.model_store import ModelStore
 from wordloom.sources.models import read_model
 from wordloom.sources.tables import from_records
 from wordloom.training import large_vocabulary, monitors
-from wordloom.training.local_models import LocalModel, train, train_epoch
+from wordloom.training.local_models import LocalModel, average, train, train_epoch
 from wordloom.training.recipe import POOLED, Recipe
 from wordloom.training.run import TrainingRun, standard_shape
 from wordloom.training.shards import MAX_SHARDS, shard_count, shard_counts
@@ -89,7 +90,9 @@ def test_a_retried_shard_counts_once(small_problem, set_option):
     np.testing.assert_array_equal(retried.params, undisturbed.params)
 
 
-def test_pools_hold_every_sample_once(small_problem):
+@pytest.mark.parametrize("pools_per_run", [2, 4096])
+def test_pools_hold_every_sample_once(small_problem, monkeypatch, pools_per_run):
+    monkeypatch.setattr("wordloom.training.shards.POOLS_PER_RUN", pools_per_run)
     _, counts = small_problem
     pooled = Counter()
     for row in shard_counts(counts, POOLED).rows.collect():
@@ -97,6 +100,46 @@ def test_pools_hold_every_sample_once(small_problem):
     assert pooled == {(*row.ctx, row.label): row.n for row in counts.collect()}
 
 
+def test_ten_times_the_samples_give_ten_times_the_steps_and_more_shards(small_problem, monkeypatch):
+    monkeypatch.setattr("wordloom.training.shards.FULL_SHARD_SAMPLES", 10_000)
+    (network, counts), recipe = small_problem, replace(POOLED, batch_size=8, min_shard_rows=10)
+    less, more = (shard_counts(counts.withColumn("n", F.col("n") * factor), recipe) for factor in (10, 100))
+    few, many = (train_epoch(shards, network, recipe, epoch=0)[1] for shards in (less, more))
+    assert many.predictions == 10 * few.predictions
+    assert many.batches == pytest.approx(10 * few.batches, rel=0.1)
+    assert many.predictions / many.batches == pytest.approx(8 * recipe.pool_samples, rel=0.02)
+    assert more.count > less.count
+
+
+def test_accuracy_can_be_taken_after_the_update(small_problem):
+    network, counts = small_problem
+    recipe = replace(POOLED, batch_size=10_000, base_rate=0.1, accuracy_after_update=True)
+    after, before = (LocalModel(network, replace(recipe, accuracy_after_update=flag), 0, 0) for flag in (True, False))
+    (batch,) = after.batches(shard_counts(counts, recipe).rows.toArrow().to_batches())
+    assert after.learn(batch) == before.learn(batch)
+    right = batch.counts[after.network.logits(batch.contexts).argmax(axis=1)[batch.owners] == batch.labels].sum()
+    assert average(network, after.result(), 1)[1].correct == right != average(network, before.result(), 1)[1].correct
+
+
+@pytest.mark.parametrize(
+    ("job", "weights"),
+    [
+        (training.fine_tune_saved_model, "versions"),
+        (training.train_word_embeddings, "vectors"),
+        (training.train_large_vocabulary, "model"),
+    ],
+)
+def test_held_out_lines_never_change_the_weights(spark, odd_dir, tmp_path, job, weights):
+    held = {(line["doc_id"], line["line_no"]): " ".join(reversed(line["words"])) for line in side(odd_dir, True)}
+    other_lines = [(*row[:2], held.get(row[:2], row[2]), *row[3:]) for row in made_up_tables.corpus_lines()]
+    stored = []
+    for number, data_dir in enumerate([odd_dir, made_up_tables.write(tmp_path, {"corpus_lines": other_lines})]):
+        job(spark, data_dir, str(tmp_path / f"run-{number}"))
+        parts = (tmp_path / f"run-{number}" / weights).rglob("part-*.parquet")
+        stored.append(sorted(repr(row) for part in parts for row in pq.ParquetFile(part).read().to_pylist()))
+    assert stored[0] and stored[0] == stored[1]
+
+
 def test_shards_grow_with_the_data():
     assert [shard_count(rows, Recipe()) for rows in (0, 5_000, 10**6, 10**7, 10**14)] == [2, 3, 8, 40, MAX_SHARDS]
 
@@ -205,7 +248,7 @@ def test_monitors_describe_the_local_models_and_do_not_disturb_them(small_proble
     network, counts = small_problem
     recipe = replace(POOLED, epochs=1, batch_size=4)
     shards = shard_counts(counts, recipe)
-    monitored, records = monitors.train(shards, counts, network, recipe)
+    monitored, _, records = monitors.Monitor(counts, window=1).train_epoch(shards, network, recipe, epoch=0)
     np.testing.assert_array_equal(monitored.params, train(shards, network, recipe).params)
 
     contexts, truths, weights = (np.array(column) for column in zip(*counts.collect()))
@@ -226,6 +269,20 @@ def test_monitors_describe_the_local_models_and_do_not_disturb_them(small_proble
         assert record[-4:] == ((None,) * 4 if record.iteration % 10 else pytest.approx(summary, rel=1e-3))
 
 
+def test_train_with_monitors(spark, odd_dir, tmp_path):
+    records = by_hand.grouped(
+        training.train_with_monitors(spark, odd_dir, str(tmp_path)).collect(), lambda row: row.epoch
+    )
+    samples = sum(max(len(line["words"]) - 1, 1) for line in side(odd_dir, False))
+    epochs = TrainingRun(spark, str(tmp_path), POOLED).history()
+    assert [epoch["epoch"] for epoch in epochs] == sorted(records) == list(range(5))
+    for epoch in epochs:
+        own = records[epoch["epoch"]]
+        assert len(own) == len({(row.shard, row.iteration) for row in own}) == epoch["batches"]
+        assert sum(row.samples for row in own) == samples
+        assert all(0 <= row.validation_accuracy <= 1 and (row.score is None) == bool(row.iteration % 10) for row in own)
+
+
 def test_stream_online_training(spark, tiny_dir):
     days = sorted(streams.stream_online_training(spark, tiny_dir).collect())
     saved = Model.read(tiny_dir)

@@ -17,7 +17,7 @@ from wordloom.training.recipe import POOLED, Recipe
 from wordloom.training.run import untrained_network
 from wordloom.training.shards import shard_counts
 
-RECIPE = replace(POOLED, base_rate=0.1, dropout=0.0, epsilon=1e-3, pools=32_768, learn_embeddings=True)
+RECIPE = replace(POOLED, base_rate=0.1, dropout=0.0, epsilon=1e-3, learn_embeddings=True)
 
 
 def learn_vectors(
