@@ -1,6 +1,8 @@
 """Streams that are stopped between and within batches lose no row and double none."""
 
+import shutil
 from collections import Counter
+from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,22 +24,27 @@ def crash_after_write(monkeypatch):
     """Fail once, after a batch's n-th table write but before the stream has recorded that batch."""
 
     def arm(count):
-        write, writes = Versions.write, iter(range(1, 1000))
+        finish, writes = Versions.finish, iter(range(1, 1000))
 
-        def write_then_fail(*arguments):
-            write(*arguments)
-            if next(writes) == count:
+        def finish_then_fail(versions, *arguments):
+            finish(versions, *arguments)
+            if not versions.path.endswith("/inbox") and next(writes) == count:
                 raise OSError("made-up crash")
 
-        monkeypatch.setattr(Versions, "write", write_then_fail)
+        monkeypatch.setattr(Versions, "finish", finish_then_fail)
 
     return arm
 
 
-def deliver(spark, inbox, rows):
+def deliver(spark, inbox, rows, table="corpus_lines"):
     inbox.mkdir(exist_ok=True)
-    pq.write_table(made_up_tables.arrow_table("corpus_lines", rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    return read_stream(spark, str(inbox), "corpus_lines")
+    pq.write_table(made_up_tables.arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    return read_stream(spark, str(inbox), table)
+
+
+@cache
+def in_one_go(spark, job, data_dir):
+    return job(spark, data_dir).toArrow()
 
 
 @pytest.mark.parametrize(
@@ -87,25 +94,89 @@ def test_tokens_survive_a_restart(spark, odd_dir, tmp_path):
     assert_extended_vocabulary(table.toArrow().to_pylist(), odd_dir)
 
 
-def test_online_training_learns_each_day_once_however_it_arrives(spark, odd_dir, tmp_path, crash_after_write):
+@pytest.mark.parametrize(
+    ("job", "table", "file_counts"),
+    [
+        (streams.stream_training_samples, "corpus_lines", (1, 2, 3, 4)),
+        (streams.stream_training_samples, "corpus_lines", (3, 4)),
+        (streams.stream_vocab_extend, "corpus_lines", (1, 2)),
+        (streams.stream_next_word_table, "corpus_lines", (2, 3)),
+        (streams.stream_hourly_model_loss, "corpus_lines", (1, 2)),
+        (streams.stream_generate_text, "prompts", (2, 3)),
+        (streams.stream_epoch_metrics, "batch_log", (3, 4)),
+        (streams.stream_parameter_average, "shard_weights", (1, 2)),
+    ],
+)
+def test_a_resumed_stream_catches_up_with_a_grown_table(spark, odd_dir, tmp_path, job, table, file_counts):
+    rows, data_dir = made_up_tables.odd_rows()[table], tmp_path / "growing tables"
+    shutil.copytree(odd_dir, data_dir, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    for file in range(file_counts[-1]):
+        deliver(spark, data_dir / f"{table}.parquet", rows[file :: file_counts[-1]], table)
+        if file + 1 in file_counts:
+            resumed = job(spark, str(data_dir), str(tmp_path / "job"))
+    if job is streams.stream_vocab_extend:
+        assert_extended_vocabulary(resumed.toArrow().to_pylist(), odd_dir)
+    else:
+        assert_same_rows(resumed, in_one_go(spark, job, odd_dir))
+
+
+def test_a_table_that_is_one_file_may_be_replaced_by_a_longer_one(spark, odd_dir, tmp_path):
+    for rows in (made_up_tables.corpus_lines()[:100], made_up_tables.corpus_lines()):
+        data_dir = made_up_tables.write(tmp_path, {"corpus_lines": rows})
+        samples = streams.stream_training_samples(spark, data_dir, str(tmp_path / "job"))
+    assert_same_rows(samples, run_sql(sql.statement("stream_training_samples"), odd_dir))
+
+
+def test_hourly_losses_survive_a_crash(spark, odd_dir, tmp_path, crash_after_write):
+    expected = in_one_go(spark, streams.stream_hourly_model_loss, odd_dir)
+    crash_after_write(2)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        streams.stream_hourly_model_loss(spark, odd_dir, str(tmp_path))
+    assert_same_rows(streams.stream_hourly_model_loss(spark, odd_dir, str(tmp_path)), expected)
+
+
+def test_answers_of_a_batch_that_was_not_committed_are_not_doubled(spark, odd_dir, tmp_path):
+    expected = streams.stream_generate_text(spark, odd_dir, str(tmp_path)).toArrow()
+    # A made-up crash: the answers are stored, but the stream has no record of any batch.
+    for record in [*tmp_path.glob("checkpoint/commits/*"), *tmp_path.glob("checkpoint/offsets/*[12]*")]:
+        record.unlink()
+    assert_same_rows(streams.stream_generate_text(spark, odd_dir, str(tmp_path)), expected)
+
+
+def test_online_training_learns_each_line_once_however_it_arrives(spark, odd_dir, tmp_path, crash_after_write):
     in_order = sorted(made_up_tables.corpus_lines(), key=lambda row: row[-1])
     rows, model = [row for row in in_order if row[-1] < made_up_tables.at(days=3)], read_model(spark, odd_dir)
     at_once = OnlineTraining(*model, str(tmp_path / "at once"))
     at_once.consume(deliver(spark, tmp_path / "everything", rows))
-    at_once.finish()
 
+    # The second delivery has more lines for the last day of the first, and new days.
+    assert rows[99][-1].date() == rows[100][-1].date() < rows[-1][-1].date()
     folder = str(tmp_path / "in parts")
     OnlineTraining(*model, folder).consume(deliver(spark, tmp_path / "inbox", rows[:100]))
     crash_after_write(2)
     stream = deliver(spark, tmp_path / "inbox", rows[100:])
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
+    with pytest.raises(OSError, match="made-up crash"):
         OnlineTraining(*model, folder).consume(stream)
     in_parts = OnlineTraining(*model, folder)
-    in_parts.consume(stream)
-    # A line for a day that is over must not make that day be learned again.
-    in_parts.consume(deliver(spark, tmp_path / "inbox", [(99, 0, "the cat", None, None, made_up_tables.at())]))
-    in_parts.finish()
-    in_parts.finish()
-
+    for _ in range(2):
+        in_parts.consume(stream)
     assert in_parts.store.versions() == [1, 2, 3, 4]
     assert_same_rows(in_parts.losses(), at_once.losses().toArrow())
+
+    # A late line counts for its own day, is scored by the version before that day, and is learned.
+    in_parts.consume(deliver(spark, tmp_path / "inbox", [(99, 0, "the cat", None, None, made_up_tables.at())]))
+    (first, *between, last), (first_before, *between_before, last_before) = (
+        sorted(each.losses().collect()) for each in (in_parts, at_once)
+    )
+    assert first.pairs == first_before.pairs + 1 and first.online_loss == first.frozen_loss != first_before.frozen_loss
+    assert [row.online_loss for row in between] == pytest.approx([row.online_loss for row in between_before])
+    assert last.pairs == last_before.pairs and last.online_loss != pytest.approx(last_before.online_loss)
+
+
+def test_the_online_job_takes_up_a_new_day(spark, tmp_path):
+    for days in (2, 3):
+        lines = [(day, 0, "the cat sat", None, None, made_up_tables.at(days=day)) for day in range(days)]
+        losses = streams.stream_online_training(
+            spark, made_up_tables.write(tmp_path, {"corpus_lines": lines}), str(tmp_path / "job")
+        )
+        assert_same_rows(losses.select("arrival_day", "pairs"), [(line[-1].date(), 2) for line in lines])

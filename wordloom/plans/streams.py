@@ -8,7 +8,7 @@ from wordloom.sources.models import read_model
 from wordloom.sources.tables import read_table
 from wordloom.streaming import text, training
 from wordloom.streaming.online_training import OnlineTraining
-from wordloom.streaming.replay import replay, replay_by_day
+from wordloom.streaming.replay import replay
 
 
 def stream_training_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,5 @@ def stream_online_training(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep training the saved network day by day, and compare its loss with the unchanged network's."""
     folder = output_folder(spark, output_dir)
     online = OnlineTraining(*read_model(spark, data_dir), folder)
-    for stream in replay_by_day(spark, data_dir, folder):
-        online.consume(stream)
-    online.finish()
+    online.consume(replay(spark, data_dir, "corpus_lines", folder))
     return online.losses()

@@ -1,9 +1,9 @@
 """Training a network further on arriving text, one day at a time, scoring each day before learning from it."""
 
-import datetime
-import logging
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from wordloom.functions.times import utc_day
 from wordloom.network.model import Network
 from wordloom.network.prediction import Predictor
 from wordloom.operators.corpus import LINE_KEY, tokenize
-from wordloom.operators.samples import count_samples, token_pairs
+from wordloom.operators.samples import count_samples, next_words
 from wordloom.sources.model_store import ModelStore
 from wordloom.sources.tables import from_records
 from wordloom.sources.versions import Versions
@@ -26,18 +26,18 @@ from wordloom.training.local_models import LocalModel, Tally, average
 from wordloom.training.recipe import FINE_TUNING, Recipe
 from wordloom.training.shards import Shards, shard_counts
 
-logger = logging.getLogger(__name__)
-
-DAILY = replace(FINE_TUNING, epochs=1, rate_decay=1.0, min_shard_rows=1_000, pools=4_096)
+DAILY = replace(FINE_TUNING, epochs=1, rate_decay=1.0, min_shard_rows=1_000)
 COUNTS_SCHEMA = "day string, ctx array<bigint>, label bigint, n bigint"
+LESSONS_SCHEMA = "day string, pairs bigint, frozen_loss_sum double, online_loss_sum double"
 
 
 class OnlineTraining:
-    """A folder with the stream's counted samples and one model version per day.
+    """A folder with the stream's counted samples, batch by batch, and one model version per *lesson*.
 
-    Lines must arrive in order of day, but batches may cut anywhere: a day is learned only once a later
-    one has begun, or on ``finish``. A day and its losses are recorded with its version, so no day is
-    learned twice after a stop.
+    A lesson is the lines of one day that no earlier lesson had. It is noted with its version, so no line
+    is learned twice after a stop. Lines may arrive in any order. The latest day is provisional: when more
+    lines come for it or for an earlier day, its version is built anew from the one before. Late lines of
+    an earlier day become a lesson of their own, scored by the version that preceded their day.
     """
 
     def __init__(self, vocab: DataFrame, frozen: Network, folder: str, recipe: Recipe = DAILY):
@@ -47,66 +47,72 @@ class OnlineTraining:
         self._vocab, self._frozen, self._folder, self._recipe = vocab, frozen, folder, recipe
 
     def consume(self, corpus: DataFrame) -> None:
-        """Work off a stream of corpus lines, and learn every day that has ended."""
+        """Work off a stream of corpus lines, then learn what has arrived, day by day."""
         lines = tokenize(corpus.select(*LINE_KEY, "line", utc_day("arrived_at").cast("string").alias("day")))
-        for_each_batch(lines.select("day", "words"), self._folder, self._absorb)
-
-    def finish(self) -> None:
-        """Learn the last day too, which is known to be over."""
-        self._learn(include_last=True)
+        for_each_batch(lines.select("day", "words"), self._folder, self._count)
+        self._learn()
 
     def losses(self) -> DataFrame:
-        """Each learned day's loss under the frozen network, and under the one trained on all earlier days."""
-        notes = (self.store.notes(version) for version in self.store.versions())
-        days = ({**note, "arrival_day": datetime.date.fromisoformat(note["day"])} for note in notes)
-        return from_records(self._spark, days, "arrival_day date, pairs bigint, frozen_loss double, online_loss double")
-
-    def _absorb(self, lines: DataFrame, batch: int) -> None:
+        """Each day's loss under the frozen network, and under the one trained on the earlier days."""
+        return (
+            from_records(self._spark, self._lessons(), LESSONS_SCHEMA)
+            .groupBy(F.col("day").cast("date").alias("arrival_day"))
+            .agg(
+                F.sum("pairs").alias("pairs"),
+                *(F.expr(f"sum({loss}_sum) / sum(pairs) AS {loss}") for loss in ("frozen_loss", "online_loss")),
+            )
+        )
+
+    def _count(self, lines: DataFrame, batch: int) -> None:
         if batch not in self._counts.complete():
-            counts = materialize(count_samples(token_pairs(lines, self._vocab), "day"))
-            days, learned_through = {day for (day,) in counts.select("day").distinct().collect()}, self._last_day()
-            if late := {day for day in days if day <= learned_through}:
-                logger.warning("batch %d is stored, but not learned from for the past days %s", batch, sorted(late))
-            self._counts.write(batch, counts, {"days": sorted(days - late)})
-        self._learn(include_last=False)
-
-    def _last_day(self) -> str:
-        """The last day that was learned; before the first, a text that sorts before every day."""
-        versions = self.store.versions()
-        return self.store.notes(versions[-1])["day"] if versions else ""
-
-    def _learn(self, include_last: bool) -> None:
-        batches, days = self._batches_after(self._last_day())
-        days = days if include_last else days[:-1]
-        if not days:
+            counts = materialize(count_samples(next_words(lines, self._vocab, self._frozen.shape.window), "day"))
+            self._counts.write(batch, counts, {"days": sorted(counts.agg(F.collect_set("day")).first()[0])})
+
+    def _lessons(self) -> list[dict]:
+        """Lesson n, counted from 0, led from version n to version n + 1."""
+        return [self.store.notes(version) for version in self.store.versions()]
+
+    def _network(self, version: int) -> Network:
+        return self.store.restore_network(version) if version else self._frozen
+
+    def _unlearned(self, lessons: list[dict]) -> dict[str, list[int]]:
+        """For each day, in order, its batches that none of these lessons had."""
+        learned = {(lesson["day"], batch) for lesson in lessons for batch in lesson["batches"]}
+        arrived = {(day, batch) for batch in self._counts.complete() for day in self._counts.manifest(batch)["days"]}
+        return {day: [batch for _, batch in own] for day, own in groupby(sorted(arrived - learned), itemgetter(0))}
+
+    def _learn(self) -> None:
+        lessons = self._lessons()
+        if not (unlearned := self._unlearned(lessons)):
             return
-        counts = self._counts.read(batches).where(F.col("day").isin(days)).groupBy("day", "ctx", "label")
-        shards = shard_counts(materialize(counts.agg(F.sum("n").alias("n"))), self._recipe, per="day")
-        versions = self.store.versions()
-        network = self.store.restore_network(versions[-1]) if versions else self._frozen
-        for version, day in enumerate(days, start=len(versions) + 1):
+        days = [lesson["day"] for lesson in lessons]
+        if days and min(unlearned) <= days[-1] == max(days):
+            days, unlearned = days[:-1], self._unlearned(lessons[:-1])
+
+        first_batch = F.create_map(*(F.lit(part) for day, batches in unlearned.items() for part in (day, batches[0])))
+        counts = (
+            self._counts.read(sorted({batch for batches in unlearned.values() for batch in batches}))
+            .where(F.col("version") >= first_batch[F.col("day")])
+            .groupBy("day", "ctx", "label")
+            .agg(F.sum("n").alias("n"))
+        )
+        shards, network = shard_counts(materialize(counts), self._recipe, per="day"), self._network(len(days))
+        for day, batches in unlearned.items():
+            before_day = next((number for number, learned in enumerate(days) if learned >= day), len(days))
+            scored = network if before_day == len(days) else self._network(before_day)
+            days.append(day)
             own_shards = replace(shards, rows=shards.rows.where(F.col("day") == day))
-            network, scores = self._score_and_train(own_shards, network, version)
-            self.store.save_network(version, network, {"day": day, **scores})
-
-    def _batches_after(self, day: str) -> tuple[list[int], list[str]]:
-        """The stored batches that hold later days, and those days in order."""
-        batches, days = [], set()
-        for batch in reversed(self._counts.complete()):
-            own_days = self._counts.manifest(batch)["days"]
-            if own_days and max(own_days) <= day:
-                break
-            batches.append(batch)
-            days.update(own for own in own_days if own > day)
-        return batches, sorted(days)
-
-    def _score_and_train(self, shards: Shards, network: Network, version: int) -> tuple[Network, dict]:
-        """One pass over a day's shards both scores the two unchanged networks and trains the local models."""
-        shared, recipe = share(self._spark, (self._frozen, network)), self._recipe
+            network, scores = self._score_and_train(own_shards, scored, network, len(days))
+            self.store.save_network(len(days), network, {"day": day, "batches": batches, **scores})
+
+    def _score_and_train(self, shards: Shards, scored: Network, network: Network, version: int) -> tuple[Network, dict]:
+        """One pass over a lesson's shards scores the frozen and the ``scored`` network, and trains ``network``."""
+        shared, recipe = share(self._spark, (self._frozen, scored, network)), self._recipe
 
         def run_shard(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            local = LocalModel(shared.value[1], recipe, version - 1, TaskContext.get().partitionId())
-            predictors, losses = [Predictor(each) for each in shared.value], np.zeros(2)
+            *unchanged, start = shared.value
+            local = LocalModel(start, recipe, version - 1, TaskContext.get().partitionId())
+            predictors, losses = [Predictor(each) for each in unchanged], np.zeros(2)
             for batch in local.batches(rows):
                 contexts = batch.contexts[batch.owners]
                 losses -= [predictor.log_prob(contexts, batch.labels) @ batch.counts for predictor in predictors]
@@ -117,5 +123,5 @@ class OnlineTraining:
         summed = reduction.sum_blocks(blocks, network.shape.parameters + Tally.SIZE + 2)
         shared.destroy()
         trained, tally = average(network, summed[:-2], shards.count)
-        frozen_loss, online_loss = (summed[-2:] / tally.predictions).tolist()
-        return trained, {"pairs": int(tally.predictions), "frozen_loss": frozen_loss, "online_loss": online_loss}
+        frozen, online = summed[-2:].tolist()
+        return trained, {"pairs": int(tally.predictions), "frozen_loss_sum": frozen, "online_loss_sum": online}

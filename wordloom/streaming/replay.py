@@ -1,14 +1,13 @@
-"""Reading stored tables as streams, to backfill a streaming job."""
+"""Reading stored tables as streams, to backfill a streaming job and to catch up with a table that has grown."""
 
 import math
-from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordloom import folders
-from wordloom.functions.times import DAY_SECONDS, utc_day
 from wordloom.sources.tables import SCHEMAS, read_table, table_path
+from wordloom.sources.versions import Versions
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -23,33 +22,26 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """A whole table as a stream of ``batches`` batches, or more if these would be very large.
 
-    A stream's unit is the file. A table with enough files is streamed where it lies; any other is
-    first divided into more files below ``folder``.
+    A stream's unit is the file. A table that starts with enough files is streamed where it lies, and
+    grows by new files. Any other is divided into more files in the job's ``inbox``, where each call
+    delivers the files that are new or changed. The job in ``folder`` keeps its first source for good.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
-        path = f"{folder}/inbox"
-        if not folders.is_written(spark, path):
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="overwrite")
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_stream(spark, path, name, min(max(len(table.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH))
-
-
-def replay_by_day(spark: SparkSession, data_dir: str, folder: str, batches: int = BATCHES) -> Iterator[DataFrame]:
-    """Deliver ``corpus_lines`` in order of arrival day, yielding the stream after each delivery."""
-    corpus = read_table(spark, data_dir, "corpus_lines")
-    day_number = F.unix_date(utc_day("arrived_at"))
-    first, last = corpus.agg(F.min(day_number), F.max(day_number)).first()
-    if first is None:
-        return
-    days = math.ceil((last - first + 1) / batches)
-    starts = range(first, last + 1, days)
-    for start in starts:
-        delivery = f"{folder}/inbox/from-day-{start}"
-        is_new = not folders.is_written(spark, delivery)
-        if is_new:
-            low, high = (F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in (start, start + days))
-            arrived = (F.col("arrived_at") >= low) & (F.col("arrived_at") < high)
-            corpus.where(arrived).write.parquet(delivery, mode="overwrite")
-        if is_new or start == starts[-1]:
-            yield read_stream(spark, f"{folder}/inbox/*", "corpus_lines")
+    path, files = table_path(data_dir, name), read_table(spark, data_dir, name).inputFiles()
+    inbox = Versions(spark, f"{folder}/inbox", SCHEMAS[name])
+    has_begun = folders.exists(spark, f"{folder}/checkpoint")
+    if inbox.complete() or (len(files) < batches and not has_begun):
+        _deliver(inbox, [unquote(uri) for uri in files], batches)
+        path, files = f"{inbox.path}/version=*", inbox.read(inbox.complete()[-1:]).inputFiles()
+    return read_stream(spark, path, name, min(max(len(files) // batches, 1), MAX_FILES_PER_BATCH))
+
+
+def _deliver(inbox: Versions, files: list[str], pieces: int) -> None:
+    """Copy the files that no delivery lists yet, in at least so many pieces."""
+    deliveries = inbox.complete()
+    delivered = {stamp for delivery in deliveries for stamp in inbox.manifest(delivery)["files"]}
+    new = {stamp: file for file in files if (stamp := folders.stamp(inbox.spark, file)) not in delivered}
+    if new or not deliveries:
+        rows = inbox.spark.read.schema(inbox.schema).parquet(*new.values())
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+        writer.parquet(inbox.folder(len(deliveries)), mode="overwrite")
+        inbox.finish(len(deliveries), {"files": sorted(new)})
