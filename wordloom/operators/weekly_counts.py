@@ -10,38 +10,61 @@ from wordloom.functions.times import utc_week
 from wordloom.operators.corpus import tokenize
 from wordloom.operators.count_model import PAIR, pair_counts
 from wordloom.sources.keyed_table import KeyedTable
+from wordloom.sources.tables import store
 
-SCHEMA = "context string, next_word string, n bigint, first_week date, last_week date, weeks int"
+COUNTS_SCHEMA = "context string, next_word string, n bigint"
+SCHEMA = f"{COUNTS_SCHEMA}, first_week date, last_week date, weeks int"
 
 
 class WeeklyPairCounts:
-    """Each pair's count and the weeks it occurred in. A week is applied once, so it must be complete."""
+    """Each pair's count and the weeks it occurred in, for a corpus that only grows.
+
+    A load is named by its week and that week's number of rows, and its own counts are kept. So a week
+    may be merged before it is over: once it has more rows, it is counted again and the difference is added.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._table = KeyedTable(spark, path, SCHEMA, key=PAIR)
 
     def merge_weeks(self, corpus: DataFrame) -> None:
-        """Apply, in order, each week of arrival that is not applied yet. The text of the others is not read."""
-        for (monday,) in sorted(corpus.select(utc_week("arrived_at")).distinct().collect()):
-            self.merge_week(corpus, monday)
+        """Apply, in order, each week of arrival that is new or has grown. The text of the others is not read."""
+        for monday, rows in sorted(corpus.groupBy(utc_week("arrived_at")).count().collect()):
+            self._merge(corpus, monday, rows)
 
     def merge_week(self, corpus: DataFrame, monday: datetime.date) -> None:
-        """Apply the lines that arrived in one week, unless that week was applied before."""
-        self._table.upsert(monday.isoformat(), lambda: self._updated_pairs(corpus, monday))
+        """Apply the lines that arrived in one week, as far as they were not applied before."""
+        self._merge(corpus, monday, _arrived_in_week(corpus, monday).count())
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._table.read()
 
-    def _updated_pairs(self, corpus: DataFrame, monday: datetime.date) -> DataFrame:
-        start = datetime.datetime.combine(monday, datetime.time(), datetime.UTC)
-        arrived = (F.col("arrived_at") >= start) & (F.col("arrived_at") < start + datetime.timedelta(weeks=1))
-        counts = materialize(pair_counts(tokenize(corpus.where(arrived))))
-        stored = self._table.read_keys(counts).withColumnRenamed("n", "earlier_n")
+    def _merge(self, corpus: DataFrame, monday: datetime.date, rows: int) -> None:
+        prefix = f"{monday}-rows-"
+        earlier = (int(load.removeprefix(prefix)) for load in self._table.loads() if load.startswith(prefix))
+        if rows <= (applied := max(earlier, default=0)):
+            return
+        counts = store(pair_counts(tokenize(_arrived_in_week(corpus, monday))), f"{self._path}/weeks/{prefix}{rows}")
+        if applied:
+            before = self._spark.read.schema(COUNTS_SCHEMA).parquet(f"{self._path}/weeks/{prefix}{applied}")
+            grown = counts.join(before.withColumnRenamed("n", "applied_n"), PAIR, "left")
+            counts = materialize(grown.fillna({"applied_n": 0}).where("n > applied_n"))
+        else:
+            counts = counts.withColumn("applied_n", F.lit(0))
+        self._table.upsert(f"{prefix}{rows}", lambda: self._updated_pairs(counts, monday))
+
+    def _updated_pairs(self, counts: DataFrame, monday: datetime.date) -> DataFrame:
+        stored = self._table.read_keys(counts).withColumnRenamed("n", "stored_n")
         return counts.join(stored, PAIR, "left").selectExpr(
             *PAIR,
-            "n + coalesce(earlier_n, 0) AS n",
+            "coalesce(stored_n, 0) + n - applied_n AS n",
             f"least(first_week, DATE '{monday}') AS first_week",
             f"greatest(last_week, DATE '{monday}') AS last_week",
-            "1 + coalesce(weeks, 0) AS weeks",
+            "coalesce(weeks, 0) + int(applied_n = 0) AS weeks",
         )
+
+
+def _arrived_in_week(corpus: DataFrame, monday: datetime.date) -> DataFrame:
+    start = datetime.datetime.combine(monday, datetime.time(), datetime.UTC)
+    return corpus.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + datetime.timedelta(weeks=1)))

@@ -1,77 +1,149 @@
 """A Parquet table that takes upserts, each exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wordloom import folders
+from wordloom.cluster import materialize
 from wordloom.scaling.joins import broadcast_if_small
+from wordloom.sources.tables import from_records
 from wordloom.sources.versions import Versions
 
-# After this many loads the table is written whole, so that a read never merges more folders.
-MAX_OPEN_VERSIONS = 16
+BUCKETS_SETTING = "spark.wordloom.table.buckets"
+DEFAULT_BUCKETS = 16
+# A bucket that has this many layers is merged into one when it next changes.
+MAX_LAYERS = 16
 
 
 class KeyedTable:
-    """Each load stores only the rows it changes; readers take every key's rows from its latest load.
+    """Keys are hashed into buckets. A load adds a *layer* of its changed rows to the buckets that it touches.
 
-    A load's name is recorded together with its rows, so replaying it after a stop changes nothing.
+    Readers take every key's rows from its latest layer, and open only the buckets of the keys they ask for.
+    A load's manifest names all loads and live layers, so replaying a load after a stop changes nothing.
+    The number of buckets is taken from ``spark.wordloom.table.buckets`` when the table is created.
+    ``tracked`` names an integer column whose highest value is kept in the manifest.
+
+    Merged layers are removed if this object wrote them, so rows that were read should be used before the
+    next upsert. Those of earlier runs are left for the storage's own expiry; ``superseded`` lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], tracked: str | None = None):
         self.key = list(key)
-        self._versions = Versions(spark, path, schema)
-        self._open: list[int] = []
-        self._loads: set[str] = set()
-        for version in reversed(self._versions.complete()):
-            manifest = self._versions.manifest(version)
-            self._open.insert(0, version)
-            self._loads.update(manifest["loads"])
-            if manifest["whole"]:
-                break
+        self._spark, self._schema, self._tracked = spark, schema, tracked
+        self._versions, self._own = Versions(spark, path, schema), folders.OwnFolders(spark)
+        self._version = max(self._versions.complete(), default=-1)
+        if self._version >= 0:
+            self._state = self._versions.manifest(self._version)
+        else:
+            buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            self._state = {"loads": [], "layers": [[]] * buckets, "highest": None}
+
+    def loads(self) -> list[str]:
+        """The names of the applied loads, in order."""
+        return list(self._state["loads"])
 
     def has_load(self, load: str | int) -> bool:
         """Whether a load of this name was applied."""
-        return str(load) in self._loads
+        return str(load) in self._state["loads"]
 
     def next_load(self) -> str:
         """An unused name, for a load that does no harm when it is applied twice."""
-        return f"load-{len(self._loads)}"
+        return f"load-{len(self._state['loads'])}"
+
+    def highest(self) -> int | None:
+        """The highest value that the tracked column has had."""
+        return self._state["highest"]
 
     def history(self) -> DataFrame:
         """The current rows and some that they replaced, with their ``version``. This needs no shuffle."""
-        return self._versions.read(self._open)
+        return self._layers_of(range(len(self._state["layers"])))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._latest(self.history())
+        return self._current(self.history())
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows that match stored ``keys`` on the key columns these have.
 
-        A small load finds its rows without shuffling the table.
+        A small load finds its rows without shuffling the table, and whole keys only in their own buckets.
         """
-        stored, columns = self.history(), [name for name in self.key if name in keys.columns]
-        if self._open:
-            stored = stored.join(broadcast_if_small(keys.select(*columns)), columns, "left_semi")
-        return self._latest(stored)
+        columns = [name for name in self.key if name in keys.columns]
+        if not any(self._state["layers"]):
+            return self.read()
+        stored = self._layers_of(self._buckets_of(keys)) if columns == self.key else self.history()
+        return self._current(stored.join(broadcast_if_small(keys.select(*columns)), columns, "left_semi"))
 
     def upsert(self, load: str | int, changed_rows: Callable[[], DataFrame]) -> None:
         """Replace all rows of the keys in ``changed_rows()``, unless ``load`` was applied before."""
         if self.has_load(load):
             return
-        rows = changed_rows()
-        version = self._open[-1] + 1 if self._open else 0
-        whole = len(self._open) >= MAX_OPEN_VERSIONS
-        if whole:
-            rows = self._latest(self.history().unionByName(rows.withColumn("version", F.lit(version))))
-        loads = sorted({*self._loads, str(load)}) if whole else [str(load)]
-        self._versions.write(version, rows, {"loads": loads, "whole": whole})
-        self._open = [version] if whole else [*self._open, version]
-        self._loads.update(loads)
+        rows, version, former = changed_rows(), self._version + 1, self._state["layers"]
+        merged = {bucket for bucket, layers in enumerate(former) if len(layers) >= MAX_LAYERS}
+        if merged:
+            rows = materialize(rows)
+            merged &= self._buckets_of(rows)
+            rows = self._latest(self._layers_of(merged).unionByName(rows.withColumn("version", F.lit(version))))
+        written = self._write(rows, version)
+        layers = [
+            ([] if bucket in merged else older) + ([version] if bucket in written else [])
+            for bucket, older in enumerate(former)
+        ]
+        state = {"loads": [*self.loads(), str(load)], "layers": layers, "highest": self._highest_with(version)}
+        self._versions.finish(version, state)
+        self._version, self._state = version, state
+        for bucket in merged:
+            for old in former[bucket]:
+                self._own.discard(self._folder(old, bucket))
+
+    def superseded(self) -> list[str]:
+        """The folders of layers that were merged and are still there. No reader needs them."""
+        live = {
+            f"version={old}/bucket={bucket}" for bucket, layers in enumerate(self._state["layers"]) for old in layers
+        }
+        stored = folders.matching(self._spark, f"{self._versions.path}/version=*/bucket=*")
+        return [folder for folder in stored if "/".join(folder.split("/")[-2:]) not in live]
+
+    def _folder(self, version: int, bucket: int) -> str:
+        return f"{self._versions.folder(version)}/bucket={bucket}"
+
+    def _bucket(self) -> Column:
+        fields = StructType.fromDDL(self._schema)
+        key = (F.col(name).cast(fields[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*key), F.lit(len(self._state["layers"])))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(self._bucket())).first()[0])
+
+    def _write(self, rows: DataFrame, version: int) -> set[int]:
+        """Store a version's layers, and tell which buckets got one."""
+        folder = self._versions.folder(version)
+        writer = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        written = {int(name.removeprefix("bucket=")) for name in folders.names_in(self._spark, folder)}
+        for bucket in written:
+            self._own.add(self._folder(version, bucket))
+        return written
+
+    def _highest_with(self, version: int) -> int | None:
+        if not self._tracked:
+            return None
+        stored = self._spark.read.schema(self._schema).parquet(self._versions.folder(version))
+        return stored.agg(F.greatest(F.max(self._tracked), F.lit(self.highest()))).first()[0]
+
+    def _layers_of(self, buckets: Iterable[int]) -> DataFrame:
+        schema = f"{self._schema}, version int"
+        paths = [self._folder(version, bucket) for bucket in buckets for version in self._state["layers"][bucket]]
+        if not paths:
+            return from_records(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._versions.path).parquet(*paths).drop("bucket")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        is_layered = any(len(layers) > 1 for layers in self._state["layers"])
+        return self._latest(rows) if is_layered else rows.drop("version")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        if len(self._open) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            rows = rows.withColumn("age", age).where("age = 1").drop("age")
-        return rows.drop("version")
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return rows.withColumn("age", age).where("age = 1").drop("age", "version")

@@ -14,7 +14,7 @@ from wordloom.operators import generation
 from wordloom.operators.corpus import LINE_KEY, clean_lines, tokenize, with_words, word_occurrences, word_pairs
 from wordloom.operators.samples import sliding_windows
 from wordloom.operators.scoring import scored_words
-from wordloom.operators.vocabulary import number_new_words
+from wordloom.scaling.ordering import number_rows
 from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.tables import store
 from wordloom.streaming.runner import append_to_table, for_each_batch
@@ -37,16 +37,15 @@ def answers(prompts: DataFrame, vocab: DataFrame, network: Network, folder: str)
 def growing_vocabulary(corpus: DataFrame, vocab: DataFrame, folder: str) -> DataFrame:
     """Keep the table ``vocabulary``: the given words plus those that arrive, with running counts."""
     schema = "word string, token bigint, is_new boolean, n bigint, first_seen timestamp"
-    table = KeyedTable(corpus.sparkSession, f"{folder}/vocabulary", schema, key=["word"])
+    table = KeyedTable(corpus.sparkSession, f"{folder}/vocabulary", schema, key=["word"], tracked="token")
     unseen = vocab.selectExpr("word", "token", "false AS is_new", "0L AS n", "timestamp(NULL) AS first_seen")
     table.upsert("start", lambda: unseen)
 
     def numbered(counts: DataFrame) -> DataFrame:
         words = materialize(counts.join(table.read_keys(counts).select("word", "token", "is_new"), "word", "left"))
         fresh = words.where("token IS NULL").drop("token").withColumn("is_new", F.lit(True))
-        return words.where("token IS NOT NULL").unionByName(
-            number_new_words(fresh, table.history(), ["first_seen", "word"])
-        )
+        start = 0 if table.highest() is None else table.highest() + 1
+        return words.where("token IS NOT NULL").unionByName(number_rows(fresh, ["first_seen", "word"], "token", start))
 
     running_counts = (
         word_occurrences(tokenize(corpus.select(*LINE_KEY, "line", "arrived_at")))
