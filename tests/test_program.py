@@ -1,10 +1,12 @@
 """The command line program, from made-up text files to its run folder."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tests import by_hand
+from tests.comparing import joined_parts
 from wordloom import program
 from wordloom.__main__ import main
 from wordloom.operators.reports import HEADER
@@ -35,10 +37,21 @@ def test_a_run_writes_its_report_and_its_text(workplace):
     assert header == HEADER
     fields = [line.split(", ") for line in epochs]
     assert [(own[0], own[1], own[8]) for own in fields] == [("0", "0.005000", "60"), ("1", "0.004500", "60")]
-    generated = (folder / "generated-data.txt").read_text().removeprefix("Generated text:Nobody asked the ").split()
+    generated = joined_parts(folder / "generated-data.txt").removeprefix("Generated text:Nobody asked the ").split()
     assert len(generated) == 30 and set(generated) <= set(STORY.split())
 
 
+def test_a_run_can_be_monitored_and_join_its_prompt_lines(spark, workplace):
+    (workplace / "prompt.txt").write_text("Nobody\r\nasked\nthe\n", newline="")
+    settings = program.load_environments(workplace / "settings.toml")["test"]
+    settings = replace(settings, epochs=1, monitor=True, join_prompt_lines=True)
+    program.run(spark, "test", str(workplace / "prompt.txt"), {"test": settings})
+    (folder,) = (workplace / "output").iterdir()
+    assert joined_parts(folder / "generated-data.txt").startswith("Generated text:Nobody asked the ")
+    batches = (folder / "training_metrics.csv").read_text().splitlines()[1].split(", ")[4]
+    assert spark.read.parquet(str(folder / "monitors")).count() == int(batches) > 0
+
+
 @pytest.mark.parametrize(
     "arguments", [[], ["test"], ["staging", "prompt.txt"], ["cloud", "prompt.txt"], ["test", "missing.txt"]]
 )

@@ -71,8 +71,8 @@ def generation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generated_text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the sampled sequences and write ``run-<run_id>/generated-data.txt`` for each run."""
+    """Decode the sampled sequences and write ``texts/run-<run_id>/generated-data.txt``, a folder of ordered parts."""
     tables = (read_table(spark, data_dir, name) for name in ("sampled_tokens", "saved_vocab", "prompts"))
     outputs = materialize(reports.sampled_outputs(*tables))
-    reports.write_outputs(outputs, "sequence_id", output_folder(spark, output_dir), F.expr("concat('run-', run_id)"))
+    reports.write_outputs(outputs, f"{output_folder(spark, output_dir)}/texts")
     return outputs

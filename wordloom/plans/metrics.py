@@ -61,7 +61,7 @@ def metrics_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     root = f"{output_folder(spark, output_dir)}/reports"
     epochs = training_logs.epoch_totals(_attempts(spark, data_dir))
     lines = materialize(reports.report_lines(epochs, read_table(spark, data_dir, "training_runs")))
-    reports.write_reports(lines, root, "folder", F.expr("concat('run-', run_id)"))
+    reports.write_reports(lines, root, F.expr("concat(folder, '/run-', run_id)"))
     return (
         spark.read.text(root, recursiveFileLookup=True)
         .where(F.col("value") != reports.HEADER)
