@@ -1,6 +1,7 @@
 """Generated text, against drawing one word at a time."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -99,7 +100,16 @@ def test_generate_from_counts(spark, data_dir):
     assert_same_rows(generation.generate_from_counts(spark, data_dir), walks_over_counts(data_dir, 200))
 
 
-def test_counts_too_large_for_memory_give_the_same_text(spark, data_dir):
+@pytest.mark.parametrize(
+    ("folder", "budget", "length"), [("tiny_dir", 0, 12), ("odd_dir", 0, 12), ("odd_dir", 15_000, 200)]
+)
+def test_counts_beyond_the_broadcast_budget_give_the_same_text(spark, request, monkeypatch, folder, budget, length):
+    data_dir = request.getfixturevalue(folder)
+    gathered, joins = Mock(wraps=count_generation.share), Mock(wraps=count_generation._take_step)
+    monkeypatch.setattr(count_generation, "share", gathered)
+    monkeypatch.setattr(count_generation, "_take_step", joins)
     prompts, counts = read_table(spark, data_dir, "prompts"), pair_counts(corpus_words(spark, data_dir))
-    texts = count_generation.continue_prompts(prompts, counts, length=12, in_memory_bytes=0)
-    assert_same_rows(texts, walks_over_counts(data_dir, 12))
+    texts = count_generation.continue_prompts(prompts, counts, length, broadcast_bytes=budget)
+    assert_same_rows(texts, walks_over_counts(data_dir, length))
+    assert joins.call_count >= 10
+    assert sum(part.nbytes for part in vars(gathered.call_args.args[1]).values()) <= budget + 100

@@ -1,11 +1,12 @@
 """Continuing prompts by a random walk over word-pair counts.
 
-A table of pairs that fits in memory is sent to the tasks, which take all steps at once. A larger one
-stays partitioned and is joined once per step. Both ways give the same text.
+The table of moves stays partitioned. Only the contexts that are visited most for their size go to the
+tasks, within the broadcast budget. A walk strides on inside its task while it stands on these, and takes
+a step by a join whenever it reaches another one.
 """
 
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -16,20 +17,22 @@ from pyspark.sql import functions as F
 
 from wordloom.cluster import map_batches, materialize, share, spread, spread_groups
 from wordloom.defaults import GENERATED_WORDS, TEMPERATURE
-from wordloom.functions.randomness import step_draw, step_draws
+from wordloom.functions.randomness import step_draw
 from wordloom.functions.text import raw_words
 from wordloom.functions.vectors import in_order
-from wordloom.network.arrays import flat_values, spans
 from wordloom.network.prediction import first_reaching
-from wordloom.scaling.joins import lookup, table_bytes
+from wordloom.scaling.joins import BROADCAST_BYTES, lookup, row_bytes
 from wordloom.scaling.ordering import running_totals
 
-IN_MEMORY_BYTES = 512 << 20
 # When joining, a context's successors are cut into slots of about this many, and a draw meets only one slot.
 SLOT_SUCCESSORS = 16
 # A context also gets its share of this many slots, which spreads the walks that stand on a common word.
 SHARED_SLOTS = 1 << 14
-STEPS_PER_CHECKPOINT = 10
+# A walk stands on a place, having fallen back on it or not. Its leg is the words since the last checkpoint.
+WALKS = (
+    "prompt_id bigint, step int, place struct<context: string, total: double, slots: bigint>, fell_back int, "
+    "fallbacks int, leg string"
+)
 
 
 def continue_prompts(
@@ -37,132 +40,146 @@ def continue_prompts(
     counts: DataFrame,
     length: int = GENERATED_WORDS,
     temperature: float = TEMPERATURE,
-    in_memory_bytes: int = IN_MEMORY_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """(prompt_id, generated, fallbacks), drawing successors with weights n ** (1 / temperature).
 
     A walk that reaches a word without successors falls back on the word that starts the most pairs.
     """
-    counts = materialize(counts)
-    commonest = counts.groupBy("context").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "context").first()
     starts = prompts.select("prompt_id", F.try_element_at(raw_words("text"), F.lit(-1)).alias("context")).distinct()
-    if commonest is None:
+    counts = materialize(counts.withColumn("weight", F.pow("n", 1 / temperature)))
+    if counts.isEmpty():
         return starts.where("false").selectExpr("prompt_id", "'' AS generated", "0 AS fallbacks")
-    ladder = running_totals(counts, ["next_word"], {"upper": F.pow("n", 1 / temperature)}, per="context")
-    if table_bytes(counts) <= in_memory_bytes:
-        return _walk_in_tasks(starts, ladder, commonest["context"], length)
-    ladder = materialize(ladder.withColumn("lower", F.col("upper") - F.pow("n", 1 / temperature)))
-    return _walk_by_joins(starts, ladder, commonest["context"], length)
-
-
-@dataclass(frozen=True)
-class _Successors:
-    """Word ``w`` is followed by ``successors[bounds[w]:bounds[w + 1]]``, whose weights add up as ``sums``."""
-
-    words: pa.Array
-    bounds: np.ndarray
-    successors: np.ndarray
-    sums: np.ndarray
-    fallback: int
-
-    @classmethod
-    def index(cls, ladder: pa.Table, fallback: str) -> "_Successors":
-        words = pa.chunked_array(ladder["context"].chunks + ladder["next_word"].chunks).unique()
-        contexts, successors = (pc.index_in(ladder[name], words).to_numpy() for name in ("context", "next_word"))
-        sums = ladder["upper"].to_numpy()
-        order = np.lexsort((sums, contexts))
-        bounds = contexts[order].searchsorted(np.arange(len(words) + 2))
-        return cls(words, bounds, successors[order], sums[order], words.index(fallback).as_py())
-
-    def walk(self, first_words: pa.Array, draws: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        current = pc.index_in(first_words, self.words).fill_null(len(self.words)).to_numpy()
-        taken, fallbacks = np.empty(draws.shape, np.int32), np.zeros(len(draws), np.int32)
-        for step in range(draws.shape[1]):
-            stuck = self.bounds[current] == self.bounds[current + 1]
-            fallbacks += stuck
-            current = np.where(stuck, self.fallback, current)
-            starts, stops = self.bounds[current], self.bounds[current + 1]
-            chosen = first_reaching(self.sums, starts, stops, draws[:, step] * self.sums[stops - 1])
-            current = taken[:, step] = self.successors[chosen]
-        texts = pa.FixedSizeListArray.from_arrays(self.words.take(taken.ravel()), draws.shape[1])
-        return pc.binary_join(texts.cast(pa.list_(pa.string())), " "), fallbacks
-
-
-def _walk_in_tasks(starts: DataFrame, ladder: DataFrame, fallback: str, length: int) -> DataFrame:
-    pairs = ladder.select("context", "next_word", "upper").toArrow()
-    shared = share(starts.sparkSession, _Successors.index(pairs, fallback))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, fallbacks = shared.value.walk(batch["context"], flat_values(batch["draws"]).reshape(-1, length))
-            yield pa.record_batch({"prompt_id": batch["prompt_id"], "generated": texts, "fallbacks": fallbacks})
-
-    drawn = spread(starts, "prompt_id").withColumn("draws", step_draws("prompt_id", length))
-    return map_batches(drawn, walk, "prompt_id bigint, generated string, fallbacks int")
-
-
-def _walk_by_joins(starts: DataFrame, ladder: DataFrame, fallback: str, length: int) -> DataFrame:
-    occurrences = ladder.agg(F.sum("n")).first()[0]
-    slots = f"ceil(greatest(count(*) / {SLOT_SUCCESSORS}, sum(n) / {occurrences} * {SHARED_SLOTS}))"
-    contexts = materialize(
-        ladder.groupBy("context").agg(
-            F.max("upper").alias("total"), F.expr(slots).alias("slots"), F.count("*").alias("successors")
-        )
-    )
-    spare = contexts.where(F.col("context") == fallback).first()
+    model = _PairModel(counts)
+    hot = share(prompts.sparkSession, _HotMoves(model.hottest_moves(broadcast_bytes).toArrow()))
 
-    def with_place(rows: DataFrame) -> DataFrame:
-        """Replace ``context`` by the ``place`` from which a walk goes on, and whether it ``fell_back``."""
-        fields = ["context", "total", "slots"]
-        fell_back = F.col("total").isNull()
-        place = F.struct(*(F.when(fell_back, spare[name]).otherwise(F.col(name)).alias(name) for name in fields))
-        found = lookup(rows, contexts.drop("successors"), ["context"])
-        return found.withColumns({"place": place, "fell_back": fell_back.cast("int")}).drop(*fields)
+    def stride(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (hot.value.stride(walks, length) for walks in batches)
 
-    rungs = lookup(ladder, contexts, ["context"], weight="successors").selectExpr(
-        "context AS origin", "next_word AS context", "next_word", "lower", "upper", "slots / total AS scale"
-    )
-    # A successor is listed in every slot that its stretch of the running sum touches, with some
-    # margin for rounding. Within a slot, each stretch then starts exactly where the last one ends.
-    slotted = with_place(rungs).selectExpr(
-        "*", "explode(sequence(floor(lower * scale - 1e-3), floor(upper * scale + 1e-3))) AS slot"
+    slots, legs = model.slotted_moves().persist(), []
+    walks = model.with_place(starts).selectExpr(
+        "prompt_id", "0 AS step", "place", "fell_back", "0 AS fallbacks", "string(NULL) AS leg"
     )
-    before = "lag(upper, 1, -1D) OVER (PARTITION BY origin, slot ORDER BY upper) AS lower"
-    moves = spread_groups(slotted, "origin", "slot").selectExpr(
-        "origin", "slot", before, "upper", "next_word", "place AS next_place", "fell_back AS falls_back"
-    )
-    moves.persist()
     try:
-        walks, legs = with_place(starts), []
-        for span in spans(length, STEPS_PER_CHECKPOINT):
-            walks = walks.selectExpr("prompt_id", "place", "fell_back", "0 AS fallbacks", "string(NULL) AS leg")
-            for step in range(span.start, span.stop):
-                walks = _take_step(walks, moves, step)
-            walks = materialize(walks)
-            legs.append(walks.selectExpr("prompt_id", "fallbacks", "leg", f"{span.start} AS first_step"))
+        while True:
+            legs.append(materialize(map_batches(spread(walks, "prompt_id"), stride, WALKS)))
+            waiting = legs[-1].where(F.col("step") < length)
+            if waiting.isEmpty():
+                break
+            walks = _take_step(waiting, slots)
     finally:
-        moves.unpersist()
+        slots.unpersist()
     return (
         reduce(DataFrame.union, legs)
         .groupBy("prompt_id")
         .agg(
-            F.array_join(in_order("first_step", "leg"), " ").alias("generated"),
+            F.array_join(in_order("step", "leg"), " ").alias("generated"),
             F.sum("fallbacks").cast("int").alias("fallbacks"),
         )
     )
 
 
-def _take_step(walks: DataFrame, moves: DataFrame, step: int) -> DataFrame:
+class _PairModel:
+    """A move leads from an ``origin`` over a ``next_word`` to a ``place``, for draws up to its ``upper`` weight."""
+
+    def __init__(self, counts: DataFrame):
+        ladder = materialize(running_totals(counts, ["next_word"], {"upper": F.col("weight")}, per="context"))
+        occurrences = counts.agg(F.sum("n")).first()[0]
+        slots = f"ceil(greatest(count(*) / {SLOT_SUCCESSORS}, sum(n) / {occurrences} * {SHARED_SLOTS}))"
+        self._contexts = materialize(
+            ladder.groupBy("context").agg(
+                F.max("upper").alias("total"), F.expr(slots).alias("slots"), F.sum("n").alias("visits")
+            )
+        )
+        self._spare = self._contexts.orderBy(F.desc("visits"), "context").first()
+        rungs = lookup(ladder, self._contexts, ["context"], weight="visits").selectExpr(
+            "context AS origin", "next_word AS context", "next_word", "n", "weight", "upper", "slots / total AS scale"
+        )
+        self._moves = materialize(self.with_place(rungs))
+
+    def with_place(self, rows: DataFrame) -> DataFrame:
+        """Replace ``context`` by the ``place`` from which a walk goes on, and whether it ``fell_back``."""
+        fields, fell_back = ["context", "total", "slots"], F.col("total").isNull()
+        place = F.struct(*(F.when(fell_back, self._spare[name]).otherwise(F.col(name)).alias(name) for name in fields))
+        found = lookup(rows, self._contexts.drop("visits"), ["context"])
+        return found.withColumns({"place": place, "fell_back": fell_back.cast("int")}).drop(*fields)
+
+    def hottest_moves(self, budget: int) -> DataFrame:
+        """All moves of the origins with the most visits per byte, as far as they fit the budget together."""
+        moves = self._moves.select("origin", "upper", "next_word", "place", "fell_back")
+        origins = self._moves.groupBy("origin").agg(F.sum("n").alias("visits"), F.sum(row_bytes(moves)).alias("size"))
+        order = [F.desc(F.col("visits") / F.col("size")), "origin"]
+        fitting = running_totals(origins, order, {"so_far": F.col("size")}).where(F.col("so_far") <= budget)
+        return moves.join(F.broadcast(fitting.select("origin")), "origin", "left_semi")
+
+    def slotted_moves(self) -> DataFrame:
+        """The moves by origin and slot, partitioned for ``_take_step``."""
+        # A successor is listed in every slot that its stretch of the running sum touches, with some
+        # margin for rounding. Within a slot, each stretch then starts exactly where the last one ends.
+        slotted = self._moves.selectExpr(
+            "*", "explode(sequence(floor((upper - weight) * scale - 1e-3), floor(upper * scale + 1e-3))) AS slot"
+        )
+        before = "lag(upper, 1, -1D) OVER (PARTITION BY origin, slot ORDER BY upper) AS lower"
+        return spread_groups(slotted, "origin", "slot").selectExpr(
+            "origin", "slot", before, "upper", "next_word", "place AS next_place", "fell_back AS falls_back"
+        )
+
+
+class _HotMoves:
+    """The moves of origin ``o`` are those from ``bounds[o]`` up to ``bounds[o + 1]``."""
+
+    def __init__(self, moves: pa.Table):
+        moves = moves.sort_by([("origin", "ascending"), ("upper", "ascending")])
+        origins, self._words, self._places = (moves[name].combine_chunks() for name in ("origin", "next_word", "place"))
+        self._origins = origins.unique()
+        self._bounds = self._number(origins).searchsorted(np.arange(len(self._origins) + 1))
+        self._targets = self._number(self._places.field("context"))
+        self._sums, self._falls_back = moves["upper"].to_numpy(), moves["fell_back"].to_numpy()
+
+    def stride(self, walks: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        """Move each walk on until it is complete or stands on a context that is not here."""
+        names = ("prompt_id", "step", "fell_back", "fallbacks")
+        prompt_ids, steps, fell_back, fallbacks = (np.array(walks[name]) for name in names)
+        current, taken = self._number(walks["place"].field("context")), np.full((len(walks), length), -1)
+        going, last = np.arange(len(walks)), np.full(len(walks), -1)
+        while len(going := going[(current[going] >= 0) & (steps[going] < length)]):
+            starts, stops = self._bounds[current[going]], self._bounds[current[going] + 1]
+            targets = _draws(prompt_ids[going], steps[going]) * self._sums[stops - 1]
+            moves = last[going] = taken[going, steps[going]] = first_reaching(self._sums, starts, stops, targets)
+            fallbacks[going] += fell_back[going]
+            current[going], fell_back[going] = self._targets[moves], self._falls_back[moves]
+            steps[going] += 1
+        offsets = np.append(0, (taken >= 0).sum(axis=1).cumsum()).astype(np.int32)
+        words = pc.binary_join(pa.ListArray.from_arrays(offsets, self._words.take(taken[taken >= 0])), " ")
+        longer = pc.binary_join_element_wise(walks["leg"], words, " ", null_handling="skip")
+        reached = self._places.take(pa.array(last, mask=last < 0))
+        leg = pc.if_else(last < 0, walks["leg"], longer)
+        place = pc.if_else(last < 0, walks["place"].cast(reached.type), reached)
+        return pa.record_batch([prompt_ids, steps, place, fell_back, fallbacks, leg], names=walks.schema.names)
+
+    def _number(self, contexts: pa.Array) -> np.ndarray:
+        return np.array(pc.index_in(contexts, self._origins).fill_null(-1))
+
+
+def _draws(prompt_ids: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The numbers of ``step_draw``, for walks that are at different steps."""
+    keys = (b"%d:%d" % key for key in zip(prompt_ids.tolist(), steps.tolist()))
+    return np.frombuffer(b"".join(hashlib.md5(key).digest()[:4] for key in keys), ">u4") / 2**32
+
+
+def _take_step(walks: DataFrame, slots: DataFrame) -> DataFrame:
+    """One step of each walk, which starts its next leg."""
     return (
-        walks.withColumn("draw", step_draw("prompt_id", F.lit(step)))
+        walks.withColumn("draw", step_draw("prompt_id", F.col("step")))
         .selectExpr("*", "place.context AS origin", "floor(draw * place.slots) AS slot", "draw * place.total AS target")
-        .join(moves.hint("merge"), ["origin", "slot"])
+        .join(slots.hint("merge"), ["origin", "slot"])
         .where("lower < target AND target <= upper")
         .selectExpr(
             "prompt_id",
-            "fallbacks + fell_back AS fallbacks",
-            "concat_ws(' ', leg, next_word) AS leg",
+            "step + 1 AS step",
             "next_place AS place",
             "falls_back AS fell_back",
+            "fell_back AS fallbacks",
+            "next_word AS leg",
         )
     )
