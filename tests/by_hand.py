@@ -74,6 +74,14 @@ def prompts(data_dir):
     return [{**row, "words": [word for word in SPACES.split(row["text"] or "") if word]} for row in distinct.values()]
 
 
+def raw_prompts(data_dir):
+    """``prompts`` with a leading blank as an empty first word, and with their text on ``one_line``."""
+    for prompt in prompts(data_dir):
+        text = prompt["text"] or ""
+        one_line = re.sub(r"\r\n?", "\n", text).removesuffix("\n").replace("\n", " ")
+        yield {**prompt, "words": [""] * bool(SPACES.match(text)) + prompt["words"], "one_line": one_line}
+
+
 def pick(weights, draw):
     reached = np.flatnonzero(np.cumsum(weights / weights.sum()) >= draw)
     return int(reached[0]) if len(reached) else 0
@@ -114,7 +122,7 @@ class Model:
         return weights, weights @ x
 
     def activations(self, tokens):
-        features = self.attention(tokens)[1].ravel()
+        features = self.attention(tokens)[1].ravel() if tokens else []
         values = [np.pad(features, (0, self.layers[0].shape[1] - 1 - len(features)))]
         for layer in self.layers:
             output = layer @ np.append(values[-1], 1)
@@ -124,6 +132,14 @@ class Model:
     def loss(self, word_pairs):
         return mean(-math.log(self.probs(first)[second]) for first, second in map(self.encode, word_pairs))
 
+    def window_predictions(self, some_lines, window):
+        for line in some_lines:
+            tokens = self.encode(line["words"])
+            for win in range(max(len(tokens) - window, 1)):
+                *context, label = tokens[win : win + window + 1]
+                probs = self.probs(*context)
+                yield line["doc_id"], line["line_no"], win, label, probs.argmax(), probs[label]
+
     def gradient(self, word_pairs):
         """The derivative of ``loss`` by ``layers``."""
         by_first = grouped(map(self.encode, word_pairs), lambda pair: pair[0])

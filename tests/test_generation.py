@@ -8,7 +8,7 @@ import pytest
 
 from tests import by_hand, made_up_tables
 from tests.by_hand import Model
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, joined_parts
 from wordloom.operators import count_generation
 from wordloom.operators.count_model import pair_counts
 from wordloom.plans import generation, streams
@@ -82,6 +82,18 @@ def test_a_wider_window_moves_along_with_the_text(spark, tmp_path):
     assert_same_rows(texts.select("prompt_id", "generated"), expected)
 
 
+def test_a_given_network_continues_raw_prompts(spark, odd_dir, tmp_path):
+    model_dir = made_up_tables.write(tmp_path, made_up_tables.small_model(window=3))
+    model, expected = Model.read(model_dir), []
+    for prompt in by_hand.raw_prompts(odd_dir):
+        tokens, _ = model.continuation(prompt, lambda p: np.exp(p / 0.7), window=3)
+        expected.append((prompt["prompt_id"], f"Generated text:{prompt['one_line']} {model.text(tokens)}"))
+    units = read_table(spark, model_dir, "saved_model")
+    assert_same_rows(generation.generate_with_attention(spark, odd_dir, units, str(tmp_path)), expected)
+    (written,) = tmp_path.glob("OUT-*/generated-data")
+    assert sorted(joined_parts(written).split("\n")[:-1]) == sorted(output for _, output in expected)
+
+
 def walks_over_counts(data_dir, length):
     counts = Counter(by_hand.pairs(by_hand.lines(data_dir)))
     successors = by_hand.grouped(sorted(counts), lambda pair: pair[0])
@@ -101,7 +113,7 @@ def test_generate_from_counts(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("folder", "budget", "length"), [("tiny_dir", 0, 12), ("odd_dir", 0, 12), ("odd_dir", 15_000, 200)]
+    ("folder", "budget", "length"), [("tiny_dir", 0, 12), ("odd_dir", 0, 12), ("odd_dir", 7_400, 200)]
 )
 def test_counts_beyond_the_broadcast_budget_give_the_same_text(spark, request, monkeypatch, folder, budget, length):
     data_dir = request.getfixturevalue(folder)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.cluster import output_folder
 from wordloom.operators import predictions, scoring
 from wordloom.plans.inputs import corpus_words
-from wordloom.sources.models import read_model
-from wordloom.sources.tables import read_table
+from wordloom.sources.models import read_model, store_and_load
+from wordloom.sources.tables import read_table, store
 
 LOSS_SAMPLE_SIZE = 10_000
 
@@ -15,6 +16,18 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate(corpus_words(spark, data_dir).where("held_out"), *read_model(spark, data_dir))
 
 
+def score_attention_windows(
+    spark: SparkSession, data_dir: str, units: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Run a network of any window, given as (layer, unit, bias, weights), on every window of the corpus.
+
+    The ``model`` is stored beside its ``predictions``: the likeliest token, and the true one's probability.
+    """
+    folder = output_folder(spark, output_dir)
+    model = store_and_load(read_table(spark, data_dir, "saved_vocab"), units, f"{folder}/model")
+    return store(scoring.window_predictions(corpus_words(spark, data_dir), *model), f"{folder}/predictions")
+
+
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved network predicts each document."""
     return scoring.document_perplexity(corpus_words(spark, data_dir), *read_model(spark, data_dir))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wordloom.cluster import materialize, output_folder
 from wordloom.folders import new_run_folder
 from wordloom.functions.formatting import output_text
+from wordloom.functions.text import join_lines, raw_pieces
 from wordloom.network.prediction import Sampling
 from wordloom.operators import count_generation, generation, predictions, reports
 from wordloom.operators.count_model import pair_counts
 from wordloom.plans.inputs import corpus_words
-from wordloom.sources.models import read_model
+from wordloom.sources.models import read_model, store_and_load
 from wordloom.sources.tables import read_table
 
 SWEEP_PERCENTS = (30, 70, 100)
@@ -20,9 +21,22 @@ SUGGESTIONS = 5
 def generate_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Continue every prompt by 200 words with the saved network, and write ``OUT-<Unix seconds>/generated-data``."""
     texts = generation.continue_prompts(read_table(spark, data_dir, "prompts"), *read_model(spark, data_dir))
-    outputs = materialize(texts.select("prompt_id", "generated", output_text("text", "generated").alias("output")))
-    outputs.select("output").write.text(f"{new_run_folder(spark, output_folder(spark, output_dir))}/generated-data")
-    return outputs
+    return _write_run(texts, output_folder(spark, output_dir))
+
+
+def generate_with_attention(
+    spark: SparkSession, data_dir: str, units: DataFrame, output_dir: str | None = None, join_prompt_lines: bool = True
+) -> DataFrame:
+    """``generate_text`` with a network of any window, given as (layer, unit, bias, weights) and stored as ``model``.
+
+    White space before a prompt's first word counts as an unknown word.
+    """
+    folder = output_folder(spark, output_dir)
+    model = store_and_load(read_table(spark, data_dir, "saved_vocab"), units, f"{folder}/model")
+    texts = generation.continue_prompts(read_table(spark, data_dir, "prompts"), *model, split=raw_pieces)
+    if join_prompt_lines:
+        texts = texts.withColumn("text", join_lines("text"))
+    return _write_run(texts, folder).drop("generated")
 
 
 def generate_temperature_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +90,9 @@ def generated_text_export(spark: SparkSession, data_dir: str, output_dir: str |
     outputs = materialize(reports.sampled_outputs(*tables))
     reports.write_outputs(outputs, f"{output_folder(spark, output_dir)}/texts")
     return outputs
+
+
+def _write_run(texts: DataFrame, folder: str) -> DataFrame:
+    outputs = materialize(texts.select("prompt_id", "generated", output_text("text", "generated").alias("output")))
+    outputs.select("output").write.text(f"{new_run_folder(texts.sparkSession, folder)}/generated-data")
+    return outputs

@@ -27,6 +27,13 @@ def write_model(vocab: DataFrame, network: Network, folder: str) -> None:
     store(units_table(vocab.sparkSession, network), table_path(folder, "saved_model"))
 
 
+def store_and_load(vocab: DataFrame, units: DataFrame, folder: str) -> tuple[DataFrame, Network]:
+    """Store a model's two tables and load it from there, so that results come from exactly what is kept."""
+    store(vocab, table_path(folder, "saved_vocab"))
+    store(units, table_path(folder, "saved_model"))
+    return read_model(vocab.sparkSession, folder)
+
+
 def layer_sizes(units: DataFrame) -> list[tuple[int, int]]:
     """(units, inputs) of each layer. Raises unless the layers are complete and fit each other."""
     layers = units.groupBy("layer").agg(
