@@ -6,7 +6,7 @@ chooses the shard, so that equal windows always meet and each window visits just
 1. A window's *anchor* is the shorter word sequence inside it that has the smallest hash. Consecutive
    windows with the same anchor form a *passage*. If an anchor occurs once in the corpus, so do its windows.
 2. The other passages go to the shard of their anchor. Those of a very common anchor are cut into single
-   windows and spread by all their words. Of equal passages only the first travels; the others repeat it.
+   windows and spread by all their words. Of equal passages only the first is searched; the others repeat it.
 3. Each shard indexes its passages and streams them through the index. Matching statistics that reach the
    window's length, for a match that starts earlier, give the intervals to remove.
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wordloom.cluster import map_batches
 from wordloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets, to_lists
 from wordloom.llm.fm_index import SEPARATOR, FMIndex
-from wordloom.llm.frames import attach, group_count, settle
+from wordloom.llm.frames import attach, evenly_grouped, group_count, settle
 from wordloom.llm.spans import remove_spans
 from wordloom.llm.words import BETWEEN_BLANKS, SPANS, Words, hash_grams, text_chunks
 
@@ -97,12 +97,16 @@ def _repeated_spans(passages: DataFrame, window: int, sharding: Sharding) -> Dat
     """Per document, the intervals to remove. A passage that was not searched is a later copy of one that was."""
     total_words = passages.agg(F.sum("length")).first()[0] or 0
     shards = group_count(passages.sparkSession, total_words, sharding.shard_words)
-    searched = (
-        passages.groupBy("route", "words")
-        .agg(F.min(F.struct(*PLACE)).alias("first"))
-        .select(F.pmod("route", F.lit(shards)).alias("shard"), "first.*", "words")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, window), f"{PLACE_SCHEMA}, matches {SPANS}")
+    # Only single windows can have more than ``common_anchor`` copies, so these are folded before the shuffle.
+    singles = passages.where(F.col("length") == window).groupBy("route", "words")
+    routed = (
+        singles.agg(F.min(F.struct(*PLACE)).alias("first"))
+        .select("first.*", "route", "words")
+        .union(passages.where(F.col("length") > window).drop("length"))
+        .select(F.pmod("route", F.lit(shards)).cast("int").alias("shard"), *PLACE, "words")
+    )
+    searched = evenly_grouped(routed, "shard").applyInArrow(
+        lambda shard: _search_shard(shard, window), f"{PLACE_SCHEMA}, matches {SPANS}"
     )
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
     span = F.struct(*((F.col("start") + F.col("match")[side]).alias(side) for side in ("start", "end")))
@@ -158,8 +162,10 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _search_shard(passages: pa.Table, window: int) -> pa.Table:
-    """For each passage of a shard, the intervals of its words that repeat earlier text."""
+    """For the first of each distinct passage of a shard, the intervals of its words that repeat earlier text."""
     passages = passages.sort_by([(name, "ascending") for name in PLACE])
+    numbers = passages["words"].combine_chunks().dictionary_encode().indices
+    passages = passages.take(np.unique(numbers, return_index=True)[1])
     words = Words(passages["words"].to_pylist(), BETWEEN_BLANKS)
     places = np.arange(len(words)) + owners_of(words.offsets)
     text = np.full(len(words) + len(passages), SEPARATOR, np.int32)
