@@ -12,6 +12,7 @@ from tests.llm import plain
 from wordloom.llm import jobs
 from wordloom.llm.decontamination import ItemIndex, Limits, decontaminate
 from wordloom.llm.suffix_automaton import SuffixAutomaton
+from wordloom.llm.words import LOWER_ALPHANUMERIC, Words
 
 ITEMS = "item_id bigint, text string"
 
@@ -57,7 +58,7 @@ SPELLED = st.lists(st.sampled_from("aAbc"), max_size=14).map(" ".join)
 def test_matches_count_by_length_or_coverage(items, texts, words, coverage):
     limits = Limits(words, coverage)
     index = ItemIndex([str(number) for number in range(len(items))], [item.encode() for item in items], limits)
-    spans, found, _ = index.search([text.encode() for text in texts])
+    spans, found, _ = index.search(Words([text.encode() for text in texts], LOWER_ALPHANUMERIC))
     places = [{place for span in own for place in range(*span.values())} for own in spans.to_pylist()]
     assert list(zip(places, found)) == [hits_by_hand(text, windows_of(enumerate(items), limits)) for text in texts]
 

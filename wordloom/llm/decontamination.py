@@ -12,18 +12,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.cluster import materialize, share
 from wordloom.llm.arrays import owners_of, run_offsets
-from wordloom.llm.frames import over_texts, unused_name, with_fields
-from wordloom.llm.spans import remove_spans
+from wordloom.llm.frames import over_texts, with_fields
+from wordloom.llm.spans import CUTS, cut_spans, with_cuts
 from wordloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from wordloom.llm.words import LOWER_ALPHANUMERIC, SPANS, Words
 
 PART_BYTES = 2 << 20
-FINDINGS = f"removed_spans {SPANS}, item_ids array<string>, longest_match int"
+FINDINGS = f"struct<removed_spans: {SPANS}, item_ids: array<string>, longest_match: int>"
 UNKNOWN = -1
 
 
@@ -60,11 +60,12 @@ def decontaminate(
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")
     total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(math.ceil(total_bytes / part_bytes), 1)
+    docs = with_fields(docs, F.struct(F.array(), F.array(), F.lit(0)).cast(FINDINGS))
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
-        findings = _findings(docs, ItemIndex(chosen["item_id"].to_pylist(), chosen["text"].to_pylist(), limits))
-        docs = _add_findings(materialize(docs), findings) if part else with_fields(docs, findings)
-    return remove_spans(docs, LOWER_ALPHANUMERIC)
+        index = ItemIndex(chosen["item_id"].to_pylist(), chosen["text"].to_pylist(), limits)
+        docs = _add_findings(materialize(docs.drop("kept_text")) if part else docs, index)
+    return docs
 
 
 class ItemIndex:
@@ -87,14 +88,13 @@ class ItemIndex:
             is_marked = self._first_mark[state] < self._first_mark[state + 1]
             self._nearest_marked[state] = state if is_marked else self._nearest_marked[automaton.link[state]]
 
-    def search(self, texts: Sequence[bytes]) -> tuple[pa.ListArray, list[list[str]], list[int]]:
+    def search(self, words: Words) -> tuple[pa.ListArray, list[list[str]], list[int]]:
         """For each text, the spans that match, the items that they match, and the longest match."""
-        words = Words(texts, LOWER_ALPHANUMERIC)
         symbols = np.asarray(pc.index_in(words.values(), self._vocabulary).fill_null(UNKNOWN))
         # A word that no item has leads back to the root, so only long enough runs of known words can match.
         owners, known = owners_of(words.offsets), symbols != UNKNOWN
         runs = run_offsets(known, owners)
-        starts, ends, items, longest = [], [], [set() for _ in texts], [0] * len(texts)
+        starts, ends, items, longest = [], [], [set() for _ in words.counts], [0] * len(words.counts)
         for run in np.flatnonzero(known[runs[:-1]] & (np.diff(runs) >= self._shortest)):
             first, text = int(runs[run]), owners[runs[run]]
             matches = self._automaton.stream(symbols[first : runs[run + 1]].tolist())
@@ -123,16 +123,15 @@ class ItemIndex:
         return marks
 
 
-def _findings(docs: DataFrame, index: ItemIndex) -> Column:
+def _add_findings(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    """One pass over the documents, which adds one part's matches to those found so far."""
     shared = share(docs.sparkSession, index)
-    return over_texts(docs.sparkSession, lambda texts: shared.value.search(texts), FINDINGS)
 
+    def search(texts: list[bytes], spans: pa.ListArray, item_ids: pa.ListArray, longest: pa.Array) -> tuple:
+        words = Words(texts, LOWER_ALPHANUMERIC)
+        new_spans, new_ids, new_longest = shared.value.search(words)
+        all_ids = [sorted({*old, *new}) for old, new in zip(item_ids.to_pylist(), new_ids)]
+        return all_ids, np.maximum(longest, new_longest), *cut_spans(words, spans, new_spans)
 
-def _add_findings(docs: DataFrame, findings: Column) -> DataFrame:
-    more = F.col(name := unused_name())
-    merged = {
-        "removed_spans": F.concat("removed_spans", more["removed_spans"]),
-        "item_ids": F.sort_array(F.array_union("item_ids", more["item_ids"])),
-        "longest_match": F.greatest("longest_match", more["longest_match"]),
-    }
-    return docs.withColumn(name, findings).withColumns(merged).drop(name)
+    schema = f"item_ids array<string>, longest_match int, {CUTS}"
+    return with_cuts(docs, over_texts(docs.sparkSession, search, schema, "removed_spans", "item_ids", "longest_match"))

@@ -2,28 +2,27 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.frames import over_texts, with_fields
+from wordloom.llm.frames import with_fields
 from wordloom.llm.words import SPANS, Words
 
+CUTS = f"removed_spans {SPANS}, n_words bigint, n_removed bigint, kept_text binary"
 
-def remove_spans(docs: DataFrame, rule: bytes) -> DataFrame:
-    """Cut ``removed_spans``, half-open intervals of words under a word rule, out of ``text``.
 
-    The spans may overlap, and null means none. They come back merged and sorted, together with
-    ``n_words``, ``n_removed`` and ``kept_text``. That is the text with everything outside the spans as it
-    was, but for the spaces right after a span; it is null where the text is null.
+def cut_spans(words: Words, *spans: pa.ListArray) -> tuple:
+    """The fields of ``CUTS`` for removing half-open intervals of words, which are listed per text and may overlap.
+
+    The spans come back merged and sorted. Outside them a text stays as it was, but for the spaces right after one.
     """
+    merged = words.spans_by_text(*np.concatenate([words.intervals(own) for own in spans], axis=1))
+    starts, ends = words.intervals(merged)
+    removed = np.bincount(words.text_of(starts), ends - starts, len(words.counts)).astype(np.int64)
+    return merged, words.counts, removed, words.texts_without(starts, ends)
 
-    def cut(texts: list[bytes], spans: pa.ListArray) -> tuple:
-        words = Words(texts, rule)
-        spans = words.spans_by_text(*words.intervals(spans))
-        starts, ends = words.intervals(spans)
-        removed = np.bincount(words.text_of(starts), ends - starts, len(texts)).astype(np.int64)
-        return spans, words.counts, removed, words.texts_without(starts, ends)
 
-    schema = f"removed_spans {SPANS}, n_words bigint, n_removed bigint, kept_text binary"
-    docs = with_fields(docs, over_texts(docs.sparkSession, cut, schema, "removed_spans"))
-    return docs.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))
+def with_cuts(docs: DataFrame, cuts: Column) -> DataFrame:
+    """Add the fields of a struct that has those of ``CUTS``. ``kept_text`` is a string, and null where ``text`` is."""
+    kept_text = F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string"))
+    return with_fields(docs, cuts).withColumn("kept_text", kept_text)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from wordloom.cluster import map_batches
 from wordloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets, to_lists
 from wordloom.llm.fm_index import SEPARATOR, FMIndex
-from wordloom.llm.frames import attach, evenly_grouped, group_count, settle
-from wordloom.llm.spans import remove_spans
+from wordloom.llm.frames import attach, evenly_grouped, group_count, over_texts, settle
+from wordloom.llm.spans import CUTS, cut_spans, with_cuts
 from wordloom.llm.words import BETWEEN_BLANKS, SPANS, Words, hash_grams, text_chunks
 
 ANCHOR_WORDS = 8
@@ -70,7 +70,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sharding: Shardi
         )
     )
     spans = settle(_repeated_spans(passages, window, sharding))
-    return remove_spans(attach(docs, spans, doc_id=F.col("doc_id"), version=version), BETWEEN_BLANKS)
+    docs = attach(docs, spans, doc_id=F.col("doc_id"), version=version)
+
+    def cut(texts: list[bytes], spans: pa.ListArray) -> tuple:
+        return cut_spans(Words(texts, BETWEEN_BLANKS), spans)
+
+    return with_cuts(docs, over_texts(docs.sparkSession, cut, CUTS, "removed_spans"))
 
 
 def _repeated_anchors(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
