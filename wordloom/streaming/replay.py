@@ -6,11 +6,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom import folders
+from wordloom.cluster import task_count
 from wordloom.sources.tables import SCHEMAS, read_table, table_path
 from wordloom.sources.versions import Versions
 
 BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# These bound what one task handles in one batch, however large the table is.
+MAX_FILES_PER_TASK = 4
+MAX_ROWS_PER_FILE = 1_000_000
 ALL_FILES = 2**31 - 1
 
 
@@ -32,7 +35,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
     if inbox.complete() or (len(files) < batches and not has_begun):
         _deliver(inbox, [unquote(uri) for uri in files], batches)
         path, files = f"{inbox.path}/version=*", inbox.read(inbox.complete()[-1:]).inputFiles()
-    return read_stream(spark, path, name, min(max(len(files) // batches, 1), MAX_FILES_PER_BATCH))
+    return read_stream(spark, path, name, min(max(len(files) // batches, 1), MAX_FILES_PER_TASK * task_count(spark)))
 
 
 def _deliver(inbox: Versions, files: list[str], pieces: int) -> None:
@@ -42,6 +45,6 @@ def _deliver(inbox: Versions, files: list[str], pieces: int) -> None:
     new = {stamp: file for file in files if (stamp := folders.stamp(inbox.spark, file)) not in delivered}
     if new or not deliveries:
         rows = inbox.spark.read.schema(inbox.schema).parquet(*new.values())
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+        writer = rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / pieces), MAX_ROWS_PER_FILE))
         writer.parquet(inbox.folder(len(deliveries)), mode="overwrite")
         inbox.finish(len(deliveries), {"files": sorted(new)})
