@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wordloom.cluster import map_batches
 from wordloom.llm.arrays import from_lists, offsets_of, owners_of, ranges, run_offsets, to_lists
-from wordloom.llm.frames import arrow_schema, group_count, settle
+from wordloom.llm.frames import arrow_schema, evenly_grouped, group_count, settle
 from wordloom.llm.words import LOWER_ALPHANUMERIC, Words, hash_grams, text_chunks
 
 BLOCK_BYTES = 8 << 20
@@ -38,7 +38,7 @@ def weigh_shingles(texts: DataFrame, n_texts: int, total_bytes: int, size: int,
     counts = map_batches(
         texts.sortWithinPartitions("block"), partial(_count_blocks, size=size, slices=blocks), f"slice int, {COUNTS}"
     )
-    totals = settle(counts.groupBy("slice").applyInArrow(_total_slice, COUNTS))
+    totals = settle(evenly_grouped(counts, "slice").applyInArrow(_total_slice, COUNTS))
     schema = arrow_schema(VECTORS)
 
     def weigh_block(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -53,7 +53,7 @@ def weigh_shingles(texts: DataFrame, n_texts: int, total_bytes: int, size: int,
         vectors = pa.table([block["doc_id"], total, shared, *lists], schema)
         return vectors.filter((shared > 0) & (shared >= least_shared * total))
 
-    return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(weigh_block, VECTORS)
+    return evenly_grouped(texts, "block").cogroup(evenly_grouped(totals, "block")).applyInArrow(weigh_block, VECTORS)
 
 
 def _shingle_sets(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
