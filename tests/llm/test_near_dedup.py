@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tests import by_hand
 from tests.comparing import assert_same_rows
 from tests.llm import plain
-from wordloom.llm import jobs
+from wordloom.llm import jobs, near_dedup
 from wordloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from wordloom.llm.weighted_minhash import WeightedMinHash
 
@@ -83,6 +84,15 @@ def test_odd_documents_however_they_are_tiled(spark, tile_shingles):
     )
 
 
+def test_a_crowd_of_filled_in_forms_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_compare_strays", Mock(wraps=near_dedup._compare_strays))
+    form = plain.invented(1, 200)
+    docs = [(number, " ".join(form + [f"entry{number}"] * 5)) for number in range(500)]
+    assert near_duplicate_classes(plain.table(spark, plain.DOCUMENTS, docs)).where("kept").count() == 500
+    members, vectors, _ = near_dedup._compare_strays.call_args.args
+    assert (vectors.count(), members.count()) == (500, 0)
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = [(1, "a b"), (1, "a b"), (2, "A b"), (3, "y"), (3, "x"), (4, None), (5, None), (None, "a b"), (None, "a b")]
     kept = drop_near_duplicates(plain.with_clashes(plain.table(spark, plain.DOCUMENTS, docs), "kept"))
