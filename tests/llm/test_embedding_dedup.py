@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import plain
-from wordloom.llm import jobs
+from wordloom.llm import jobs, sql
 from wordloom.llm.cosine_tiles import Tile, close_pairs
 from wordloom.llm.embedding_dedup import embedding_components
 
@@ -81,3 +83,9 @@ def test_no_vectors(spark):
 def test_the_report(spark, tiny_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in by_hand.rows(tiny_dir, "embeddings")]
     assert_same_rows(jobs.embedding_dedup(spark, tiny_dir), linked_by_hand(rows))
+
+
+def test_the_report_on_clusters_in_single_precision(spark, tmp_path):
+    vectors = pa.array([*clustered(400, 64).tolist(), None, [0.0] * 64, [None] * 64], pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}), tmp_path / "embeddings.parquet")
+    assert_same_rows(jobs.embedding_dedup(spark, str(tmp_path)), run_sql(sql.COSINE_COMPONENTS, str(tmp_path)))

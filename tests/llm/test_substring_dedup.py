@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import by_hand
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import plain
-from wordloom.llm import jobs
+from wordloom.llm import jobs, sql
 from wordloom.llm.fm_index import FMIndex
 from wordloom.llm.substring_dedup import Sharding, remove_repeated_passages
 
@@ -122,4 +122,6 @@ def test_the_report(spark, sample_dir):
         )
         for doc_id, text in docs
     ]
-    assert_same_rows(jobs.substring_dedup(spark, sample_dir), expected)
+    report = jobs.substring_dedup(spark, sample_dir)
+    assert_same_rows(report, expected)
+    assert_same_rows(report, run_sql(sql.WORDS_IN_REPEATED_WINDOWS, sample_dir))
