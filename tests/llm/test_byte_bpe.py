@@ -3,14 +3,19 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.comparing import assert_same_rows
 from tests.llm import plain
 from wordloom.llm import byte_bpe, jobs
+from wordloom.llm.pretokenizer import SPLIT_PATTERN, split_words
 
 ODD_TEXTS = [
     None,
@@ -29,6 +34,16 @@ ODD_TEXTS = [
 ]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text("as'1.éà  \n\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000", max_size=12), min_size=2))
+def test_texts_split_as_if_the_pattern_ran_over_each_whole(texts):
+    distinct, uses = split_words(pa.array(texts, pa.string()).cast(pa.binary())[1:], SPLIT_PATTERN)
+    words = [word.decode() for word in distinct.to_pylist()]
+    assert len(set(words)) == len(words)
+    for text, used in zip(texts[1:], uses.to_pylist(), strict=True):
+        assert [words[number] for number in used] == regex.findall(SPLIT_PATTERN, text or "")
+
+
 def plain_encoder(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
     encoding = tiktoken.Encoding("plain", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
@@ -59,6 +74,12 @@ def test_bytes_that_are_not_text_come_back(spark, tiny_vocabulary):
     assert tuple(row) == ([258, 255, 32, 195], b"aaab\xff \xc3")
 
 
+def test_columns_of_any_type_pass_through(spark, tiny_vocabulary):
+    others = "NULL AS nothing, map(1, array(2.5)) AS nested, TIMESTAMP '2025-03-01 12:00:00Z' AS at, X'00' AS raw"
+    docs = spark.sql(f"SELECT 'ab' AS text, {others}")
+    assert tuple(byte_bpe.encode(docs, tiny_vocabulary).first()) == (*docs.drop("text").first(), [257])
+
+
 def test_unknown_ids_decode_to_nothing(spark, tiny_vocabulary):
     ids = plain.table(spark, "ids array<int>", [([257, None, -1, 999, 99],), ([],), (None,)])
     decoded = ids.select(byte_bpe.decode(F.col("ids"), tiny_vocabulary)).collect()

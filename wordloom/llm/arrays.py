@@ -53,3 +53,16 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """The values and offsets of an Arrow column of numeric lists. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0)
     return np.asarray(pc.list_flatten(lists)), offsets_of(np.asarray(lengths))
+
+
+def binary_data(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of an Arrow binary column. A null value is empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_binaries(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """Bytes and offsets as an Arrow binary column, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

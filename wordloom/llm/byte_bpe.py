@@ -6,31 +6,27 @@ and expands the documents again. So nothing is shuffled, and no table of words g
 """
 
 import base64
-import itertools
 import math
 import os
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructType
 
 from wordloom import folders
 from wordloom.cluster import map_batches
-from wordloom.llm.arrays import offsets_of, to_lists
+from wordloom.llm.arrays import binary_data, to_lists
 from wordloom.llm.frames import let, literal
-from wordloom.llm.words import text_chunks
+from wordloom.llm.pretokenizer import SPLIT_PATTERN, split_words
+from wordloom.llm.words import row_ranges
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# What the ranks of that file were learned on: contractions, then letters, digits or signs after an optional blank.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 << 20
 LONG_WORD_BYTES = 1024
 BUCKET_STRIDE = 257
@@ -46,7 +42,7 @@ RankOf = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token, in order of rank, and the pattern that cuts text into words.
+    """The bytes of each token, in order of rank, and the pattern for ``split_words``.
 
     It must come from byte pair training: every byte is a token, and every longer token is what its own
     bytes merge into, in ascending order of rank.
@@ -197,21 +193,15 @@ def _merge_rank_by_rank(word: Column, rank_of: RankOf) -> Column:
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], pattern: str, limit: int) -> Iterator[pa.RecordBatch]:
-    find_words = regex.compile(pattern).findall
     for batch in batches:
         # Small blocks have the largest share of distinct words, so a batch is cut evenly.
         blocks = max(round(batch["text"].nbytes / limit), 1)
-        for rows, texts in text_chunks(batch["text"], batch["text"].nbytes // blocks + 1):
-            numbers = defaultdict(itertools.count().__next__)
-            listed = [
-                np.fromiter(map(numbers.__getitem__, find_words(text.decode(errors="surrogateescape"))), np.int32)
-                for text in texts
-            ]
-            distinct = [word.encode(errors="surrogateescape") for word in numbers]
-            if max(map(len, distinct), default=0) > MAX_WORD_BYTES:
+        for rows in row_ranges(batch["text"], batch["text"].nbytes // blocks + 1):
+            distinct, uses = split_words(batch["text"][rows], pattern)
+            data, offsets = binary_data(distinct)
+            if np.diff(offsets).max(initial=0) > MAX_WORD_BYTES:
                 raise ValueError(f"a single word of over {MAX_WORD_BYTES} bytes cannot be encoded")
-            data = np.frombuffer(b"".join(distinct), np.uint8).astype(np.int16)
-            words = to_lists(data, offsets_of([len(word) for word in distinct]))
-            uses = to_lists(np.concatenate(listed), offsets_of([len(used) for used in listed]))
+            words = to_lists(data.astype(np.int16), offsets)
             docs = pa.StructArray.from_arrays([batch["row"][rows], uses], ["row", "words"])
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch({"words": to_lists(words, [0, len(words)]), "docs": to_lists(docs, [0, len(docs)])})

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordloom.llm.arrays import offsets_of, owners_of, ranges, to_lists
+from wordloom.llm.arrays import binary_data, offsets_of, owners_of, ranges
 from wordloom.llm.words import Words, hash_spans
 
 # No real word has a blank in it.
@@ -32,10 +32,8 @@ class Subwords:
             pairs = words.windows(2)
             self.uses[pairs[self.uses[pairs] == self.uses[pairs + 1]] + 1] = self.n_distinct - 1
         before, after, nothing = (pa.scalar(mark, pa.large_binary()) for mark in (b"<", b">", b""))
-        marked = pc.binary_join_element_wise(before, distinct, after, nothing)
-        data = pc.binary_join(to_lists(marked, [0, len(marked)]), nothing)[0].as_py()
-        bounds = offsets_of(np.asarray(pc.binary_length(marked)))
-        characters = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 2), len(data))
+        marked, bounds = binary_data(pc.binary_join_element_wise(before, distinct, after, nothing))
+        data, characters = marked.tobytes(), np.append(np.flatnonzero(marked >> 6 != 2), len(marked))
         first_characters = np.searchsorted(characters, bounds)
 
         owners, hashes = [np.arange(self.n_distinct)], [hash_spans(data, bounds[:-1], bounds[1:])]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordloom.llm.arrays import merge_intervals, offsets_of, ranges, run_offsets, scramble, to_lists
+from wordloom.llm.arrays import merge_intervals, offsets_of, ranges, run_offsets, scramble, to_binaries, to_lists
 
 CHUNK_BYTES = 1 << 20
 SPANS = "array<struct<start: int, end: int>>"
@@ -21,11 +21,16 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
-    """Cut a binary column between rows into pieces of about ``limit`` bytes. Null is read as empty."""
+def row_ranges(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
+    """Cut a binary column between rows into pieces of about ``limit`` bytes."""
     starts = offsets_of(np.asarray(pc.binary_length(texts).fill_null(0)))[:-1]
     edges = run_offsets(starts // limit).tolist()
-    for rows in map(slice, edges, edges[1:]):
+    return map(slice, edges, edges[1:])
+
+
+def text_chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """The ``row_ranges`` with their texts. Null is read as empty."""
+    for rows in row_ranges(texts, limit):
         yield rows, [text or b"" for text in texts[rows].to_pylist()]
 
 
@@ -77,8 +82,7 @@ class Words:
 
     def values(self) -> pa.Array:
         """The bytes of each word."""
-        buffers = [None, pa.py_buffer(np.append(0, self._edges)), pa.py_buffer(self._compared)]
-        gaps_and_words = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
+        gaps_and_words = to_binaries(self._compared, np.append(0, self._edges))
         return gaps_and_words.take(np.arange(1, len(self._edges), 2))
 
     def windows(self, size: int) -> np.ndarray:
