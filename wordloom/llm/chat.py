@@ -47,10 +47,10 @@ def check_order(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFram
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """One row per turn: ``conv_id``, ``turn``, ``role``, ``text``, its ``segments``, and the conversation's ``order``.
+    """One row per turn, without a shuffle: ``conv_id``, ``turn``, ``role`` and its ``segments``.
 
-    A segment is a ``text``, with control strings escaped, and whether it is under the ``loss``. Conversations
-    that are not valid are formatted all the same. No conversation has to fit in a row or a task.
+    A segment is a ``text``, with control strings escaped, and whether it is under the ``loss``. Together with
+    ``check_order`` this serves conversations of any size, since none has to fit in a row or a task.
     """
 
     def emit(form: TurnFormat, naming: Column) -> Column:
@@ -63,19 +63,15 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
     known = (F.when(F.col("role") == role, emit(form, F.lit(""))) for role, form in template.formats.items())
     named = emit(template.other, F.concat(F.lit(template.naming), template.escape(F.col("role"))))
-    orders = check_order(turns, template).withColumnRenamed("conv_id", "checked")
-    return (
-        _plain_turns(turns)
-        .join(orders, F.col("conv_id").eqNullSafe(F.col("checked")))
-        .withColumn("escaped", template.escape(F.col("text")))
-        .select("conv_id", "turn", "role", "text", F.coalesce(*known, named).alias("segments"), "order")
-    )
+    escaped = _plain_turns(turns).withColumn("escaped", template.escape(F.col("text")))
+    return escaped.select("conv_id", "turn", "role", F.coalesce(*known, named).alias("segments"))
 
 
-def assemble(formatted_turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """One training example per conversation: ``conv_id``, ``order``, all ``segments``, and the ``formatted`` text.
 
-    An example is one row. To cut very long conversations into several, give their parts ids of their own.
+    Conversations that are not valid are formatted all the same. An example is one row; to cut very long
+    conversations into several, give their parts ids of their own, or use ``format_turns``.
     """
     begin = F.array(F.struct(F.lit(template.begin).alias("text"), F.lit(False).alias("loss")))
 
@@ -84,10 +80,14 @@ def assemble(formatted_turns: DataFrame, template: ChatTemplate = INSTRUCT) -> D
         return F.struct(turn["turn"], turn["role"], text, turn["segments"].alias("segments"))
 
     in_order = F.sort_array(F.transform(F.collect_list(F.struct("turn", "role", "segments")), with_sort_key))
+    # A struct makes the null id an ordinary join key.
+    key = F.struct("conv_id").alias("key")
     return (
-        formatted_turns.groupBy("conv_id", "order")
+        format_turns(turns, template)
+        .groupBy(key)
         .agg(F.concat(begin, F.flatten(in_order["segments"])).alias("segments"))
-        .withColumn("formatted", F.array_join("segments.text", ""))
+        .join(check_order(turns, template).select(key, "conv_id", "order"), "key")
+        .select("conv_id", "order", "segments", F.array_join("segments.text", "").alias("formatted"))
     )
 
 
@@ -97,7 +97,8 @@ def parse(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
     openings = "|".join(map(re.escape, [*role_by_opening, template.other.opening]))
     closings = "|".join(re.escape(form.closing) for form in [*template.formats.values(), template.other])
     pattern = F.lit(f"(?s)(?:{re.escape(template.naming)}(.*?))?({openings})(.*?)(?:{closings})")
-    groups = (F.regexp_extract_all(formatted, pattern, number).alias(name) for number, name in enumerate(["name", "opening", "text"], 1))
+    names = {1: "name", 2: "opening", 3: "text"}
+    groups = (F.regexp_extract_all(formatted, pattern, number).alias(name) for number, name in names.items())
     roles = literal(role_by_opening, "map<string, string>")
 
     def read(turn: Column) -> Column:

@@ -47,7 +47,7 @@ def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and read their turns and their text under the loss back from the result."""
-    read_back = chat.assemble(chat.format_turns(turns)).withColumns(
+    read_back = chat.format_conversations(turns).withColumns(
         {"turns": chat.parse(F.col("formatted")), "taught": chat.text_under_loss(F.col("segments"))}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
