@@ -23,6 +23,10 @@ from wordloom.llm.tables import read_table
 from wordloom.session import build_session
 from wordloom.sources.tables import store
 
+# A block takes many times its size in memory, and these tasks also buffer all its tokens and text for Parquet.
+# Smaller blocks repeat more merges but give the same tokens.
+TOKENIZED_BLOCK_BYTES = 8 << 20
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -64,7 +68,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row. ``text`` becomes what the ids decode to, so null turns empty."""
     vocabulary, token_ids = byte_bpe.read_vocabulary(spark), F.col("token_ids")
-    return byte_bpe.encode(docs, vocabulary).withColumns(
+    return byte_bpe.encode(docs, vocabulary, TOKENIZED_BLOCK_BYTES).withColumns(
         {"n_tokens": F.size(token_ids).cast("bigint"), "text": byte_bpe.decode(token_ids, vocabulary).cast("string")}
     )
 
