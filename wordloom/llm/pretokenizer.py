@@ -1,17 +1,16 @@
 """Cutting texts into the words within which byte pairs may merge."""
 
-import itertools
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 import regex
 
-from wordloom.llm.arrays import binary_data, offsets_of, to_binaries, to_lists
-from wordloom.llm.words import BLANK, text_chunks
+from wordloom.llm.arrays import binary_data, to_binaries, to_lists
+from wordloom.llm.words import BLANK, CHUNK_BYTES, row_ranges, text_chunks
 
 # Contractions; letters, digits or signs after an optional blank; and white space but for the blank before a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# So many bytes of stretches are held as Python objects at a time.
+STRETCH_BYTES = 1 << 15
 
 _MAY_END_SPACE = np.isin(range(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
@@ -22,24 +21,33 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     No match may run from anything but white space into a blank, as holds for the usual patterns. Texts can
     then be cut at those blanks, and the pattern has to run only once over each distinct stretch between them.
     """
-    stretches, first_stretches = _stretches(texts)
-    find_words = regex.compile(pattern).findall
-    numbers, listed, counts = defaultdict(itertools.count().__next__), [], []
-    for _, chunk in text_chunks(stretches.dictionary):
-        for stretch in chunk:
-            words = find_words(stretch.decode(errors="surrogateescape"))
-            listed += map(numbers.__getitem__, words)
-            counts.append(len(words))
-    uses = to_lists(np.array(listed, np.int32), offsets_of(counts)).take(stretches.indices)
-    distinct = pa.array([word.encode(errors="surrogateescape") for word in numbers], pa.large_binary())
-    return distinct, to_lists(uses.values, np.asarray(uses.offsets)[first_stretches])
-
-
-def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All stretches in order, and the offsets of the texts among them."""
+    pieces, text_starts = zip(*(_stretches(texts[rows]) for rows in row_ranges(texts, CHUNK_BYTES)))
+    pieces = pa.chunked_array(pieces).dictionary_encode().chunks
+    distinct, words_by_stretch = _matches(pieces[-1].dictionary, pattern)
+    uses = []
+    for piece, starts in zip(pieces, text_starts, strict=True):
+        words = words_by_stretch.take(piece.indices)
+        uses.append(to_lists(words.values, np.asarray(words.offsets)[starts]))
+    return distinct, pa.concat_arrays(uses)
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All stretches in order, closed by an empty one, and the offsets of the texts among them."""
     data, offsets = binary_data(texts)
     is_cut = np.append(data == BLANK, True)
     is_cut[1:] &= ~_MAY_END_SPACE[data]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return to_binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return to_binaries(data, np.append(cuts, len(data))).cast(pa.binary()), np.searchsorted(cuts, offsets)
+
+
+def _matches(stretches: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct matches, and each stretch as a list of their numbers."""
+    find_words, found = regex.compile(pattern).findall, []
+    for _, chunk in text_chunks(stretches, STRETCH_BYTES):
+        matches = (find_words(stretch.decode("utf-8", "surrogateescape")) for stretch in chunk)
+        spelled = [[word.encode("utf-8", "surrogateescape") for word in words] for words in matches]
+        found.append(pa.array(spelled, pa.list_(pa.binary())))
+    found = pa.concat_arrays(found)
+    words = found.values.dictionary_encode()
+    return words.dictionary, to_lists(words.indices, np.asarray(found.offsets))
