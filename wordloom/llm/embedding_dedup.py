@@ -113,9 +113,13 @@ def _tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     # Two numbers per tile of thousands of vectors.
     extents = nodes.groupBy("tile").agg(F.min("position"), F.max("position")).toArrow().sort_by("tile")
     tiles, starts, ends = map(np.asarray, extents.columns)
-    partners = {"first": np.searchsorted(ends + reach, starts), "last": np.searchsorted(starts, ends + reach, "right") - 1}
+    partners = {
+        "first": np.searchsorted(ends + reach, starts), "last": np.searchsorted(starts, ends + reach, "right") - 1
+    }
     return (
-        nodes.join(broadcast_if_small(nodes.sparkSession.createDataFrame(pa.table({"tile": tiles, **partners}))), "tile")
+        nodes.join(
+            broadcast_if_small(nodes.sparkSession.createDataFrame(pa.table({"tile": tiles, **partners}))), "tile"
+        )
         .withColumn("partner", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .select("low", "high", "tile", "node", "copies", "embedding")
@@ -130,7 +134,9 @@ def _compare(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
         rotated = _rotate(_unit(matrix), axes)
         lower, higher = np.flatnonzero(tile[rows] == low[0]), np.flatnonzero(tile[rows] == high[0])
         first = Tile(rotated[lower])
-        for left, right, cosines in close_pairs(first, first if low[0] == high[0] else Tile(rotated[higher]), threshold):
+        for left, right, cosines in close_pairs(
+            first, first if low[0] == high[0] else Tile(rotated[higher]), threshold
+        ):
             left, right = lower[left], higher[right]
             # The rotation rounds, so pairs right at the threshold are decided on the vectors as they came.
             doubtful = cosines < threshold + SLACK

@@ -1,15 +1,23 @@
 """Choosing the labelled documents that a classifier learns from."""
 
+import pickle
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.cluster import map_batches
 from wordloom.sources.tables import from_records
 
 FOLDS = 5
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -24,8 +32,10 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[list[bytes], np.ndarray]:
-    """Whole texts and their labels, from ``docs (doc_id, text)`` and ``labels (doc_id, label)``.
+def learn_from_sample(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, learn: Callable[[list[bytes], np.ndarray], Model]
+) -> Model:
+    """Run ``learn`` in a task on whole texts and their labels, from ``docs`` and ``labels (doc_id, label)``.
 
     Documents are taken in the order of a hash while they fit the bound, so every run draws the same. Null
     ids, null and empty texts, and labels other than 0 and 1 are left out, and repeated rows count once.
@@ -45,6 +55,15 @@ def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tup
         if candidate.size <= room:
             chosen.append(candidate.asDict())
             room -= candidate.size
+    if not chosen:
+        return learn([], np.zeros(0, np.int32))
+
+    def learn_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = pa.Table.from_batches(batches).sort_by([("draw", "ascending"), ("label", "ascending")])
+        model = learn(examples["text"].to_pylist(), np.asarray(examples["label"]))
+        yield pa.record_batch({"model": [zlib.compress(pickle.dumps(model), level=1)]})
+
     draws = F.broadcast(from_records(docs.sparkSession, chosen, "draw bigint, label int"))
-    examples = keyed.join(draws, "draw").distinct().toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    return examples["text"].to_pylist(), np.asarray(examples["label"])
+    sample = keyed.join(draws, "draw").distinct().repartition(1)
+    (learned,) = map_batches(sample, learn_in_task, "model binary").collect()
+    return pickle.loads(zlib.decompress(learned.model))

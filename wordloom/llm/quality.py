@@ -7,6 +7,7 @@ where much junk shows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from wordloom.cluster import share
 from wordloom.llm.arrays import offsets_of, owners_of, ranges
-from wordloom.llm.examples import SampleBound, draw_examples
+from wordloom.llm.examples import SampleBound, learn_from_sample
 from wordloom.llm.frames import over_texts, with_fields
 from wordloom.llm.subwords import Subwords
 from wordloom.llm.words import BETWEEN_BLANKS, Words, text_chunks
@@ -63,7 +64,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, recipe: QualityRecip
 
     Without any example the model scores every text 0.5.
     """
-    return fit(*draw_examples(docs, labels, recipe.sample), recipe)
+    return learn_from_sample(docs, labels, recipe.sample, partial(fit, recipe=recipe))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -8,6 +8,7 @@ so one insult in a long text is not averaged away.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wordloom.cluster import share
 from wordloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets, to_lists
-from wordloom.llm.examples import SampleBound, draw_examples
+from wordloom.llm.examples import SampleBound, learn_from_sample
 from wordloom.llm.frames import over_texts, with_fields
 from wordloom.llm.subwords import Subwords
 from wordloom.llm.words import LOWER_ALPHANUMERIC, Words, text_chunks
@@ -61,7 +62,7 @@ def train_toxicity_model(
 
     Without any toxic example the model blames no word.
     """
-    return fit(*draw_examples(docs, labels, recipe.sample), recipe)
+    return learn_from_sample(docs, labels, recipe.sample, partial(fit, recipe=recipe))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
