@@ -35,11 +35,14 @@ class ToxicityRecipe:
     """How the model is trained.
 
     ``least_evidence`` is the log-likelihood ratio by which a feature must favour toxic documents to get a
-    weight at all, and ``sparsity`` the L1 penalty on a weight whose evidence may be a fluke.
+    weight at all, and ``sparsity`` the L1 penalty on a weight whose evidence may be a fluke. Insults are
+    inflected, so each different word that has a feature is a witness for it. ``witnesses`` is how many of them
+    one document can bring. A feature of a single toxic document is that text's habit, and gets no weight.
     """
 
     gram_sizes: tuple[int, ...] = (5,)
     least_evidence: float = 4.0
+    witnesses: int = 4
     sparsity: float = 0.3
     steps: int = 400
     rate: float = 0.3
@@ -139,21 +142,30 @@ def _pairs(features: Subwords, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owners_of(offsets_of(sizes[features.uses])), listed
 
 
+def _witnesses(words: Words, recipe: ToxicityRecipe) -> tuple[np.ndarray, ...]:
+    """Each text with each bucket that it uses, and how many of its different words count for that bucket."""
+    features, owners = Subwords(words, recipe.gram_sizes, BUCKETS), owners_of(words.offsets)
+    is_first_use = np.zeros(len(words), bool)
+    is_first_use[np.unique(owners * features.n_distinct + features.uses, return_index=True)[1]] = True
+    places, buckets = _pairs(features, slice(None))
+    keys = np.sort((owners[places] * BUCKETS + buckets)[is_first_use[places]])
+    runs = run_offsets(keys)
+    return *np.divmod(keys[runs[:-1]], BUCKETS), np.minimum(np.diff(runs), recipe.witnesses).astype(np.int32)
+
+
 def _suspects(chunks: Chunks, labels: np.ndarray, recipe: ToxicityRecipe) -> tuple[np.ndarray, ...]:
     """The buckets that toxic documents use beyond their share, by what log odds, and the chance that it is a fluke."""
-    counts = np.zeros((2, BUCKETS), np.int32)
+    counts, toxic_users = np.zeros((2, BUCKETS), np.int32), np.zeros(BUCKETS, np.int32)
     for rows, chunk in chunks:
-        words = Words(chunk, LOWER_ALPHANUMERIC)
-        places, buckets = _pairs(Subwords(words, recipe.gram_sizes, BUCKETS), slice(None))
-        keys = np.sort(owners_of(words.offsets)[places] * BUCKETS + buckets)
-        documents, buckets = np.divmod(keys[run_offsets(keys)[:-1]], BUCKETS)
-        np.add.at(counts.reshape(-1), labels[rows][documents] * BUCKETS + buckets, np.int32(1))
+        documents, buckets, witnesses = _witnesses(Words(chunk, LOWER_ALPHANUMERIC), recipe)
+        np.add.at(counts.reshape(-1), labels[rows][documents] * BUCKETS + buckets, witnesses)
+        np.add.at(toxic_users, buckets[labels[rows][documents] == 1], np.int32(1))
     toxic_share = (counts[1].sum() + 1) / (counts.sum() + 2)
     used = np.flatnonzero(counts[1])
     observed = counts[:, used]
     expected = np.outer([1 - toxic_share, toxic_share], observed.sum(axis=0))
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    chosen = (observed[1] > expected[1]) & (evidence >= recipe.least_evidence)
+    chosen = (observed[1] > expected[1]) & (evidence >= recipe.least_evidence) & (toxic_users[used] > 1)
     log_odds = np.log((observed[1] / toxic_share + 1) / (observed[0] / (1 - toxic_share) + 1))
     # Among n features, chance alone gives the luckiest a likelihood ratio of about n.
     fluke = np.exp(-np.logaddexp(0, evidence - np.log1p(len(used))))
