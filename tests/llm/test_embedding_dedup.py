@@ -76,6 +76,15 @@ def test_a_cosine_right_at_the_threshold_links(spark):
     assert_same_rows(found.select("vec_id", "n_links", "component_id"), [(1, 1, 1), (2, 1, 1), (3, 0, 3)])
 
 
+def test_vectors_in_single_precision_are_compared_in_double(spark):
+    # Rounded to single precision, the cosine of the first and the third vector is that of the first two.
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1 - 2**-23])]
+    rows += [(4, [0.0, 3e38, 0.0, -3e38]), (5, [-0.0, 1e-45, 0.0, -1e-45]), (6, [0.0, 1e-45, 0.0, -1e-45])]
+    found = embedding_components(plain.table(spark, "vec_id int, embedding array<float>", rows))
+    expected = [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 2, 4), (5, 2, 4), (6, 2, 4)]
+    assert_same_rows(found.select("vec_id", "n_links", "component_id"), expected)
+
+
 def test_no_vectors(spark):
     assert embedding_components(plain.table(spark, VECTORS, [])).collect() == []
 

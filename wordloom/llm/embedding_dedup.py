@@ -3,7 +3,7 @@
 Equal vectors go through as one. The others are sorted along the first principal axis and cut into tiles of
 equal size, however they cluster. Tiles too far apart on that axis never meet. A pair of tiles returns a
 count per vector and just enough links to connect the same vectors, so a dense cluster yields no list of
-all its pairs.
+all its pairs. Vectors travel in the precision that they came in, and become doubles inside the tasks.
 """
 
 import math
@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from wordloom.cluster import map_batches, share
+from wordloom.cluster import map_batches, share, task_count
 from wordloom.llm.arrays import to_lists
 from wordloom.llm.components import connected_components, join_groups
 from wordloom.llm.cosine_tiles import SLACK, Tile, close_pairs
@@ -25,17 +26,17 @@ from wordloom.scaling.joins import broadcast_if_small
 from wordloom.scaling.ordering import number_rows
 from wordloom.scaling.vector_sums import sum_vectors
 
-TILE_VALUES = 1 << 19
+TILE_VALUES = 1 << 21
+LEAST_TILE_VECTORS = 4096
 # The axes are a square matrix of doubles, so this bounds their broadcast at 128 MiB.
 MAX_ROTATED_DIMENSIONS = 4096
-VECTORS = "embedding array<double>, first_id bigint, copies bigint"
 
 
 def embedding_components(vectors: DataFrame, threshold: float = 0.9, tile_values: int = TILE_VALUES) -> DataFrame:
     """Link all ``(vec_id, embedding)`` whose cosine, in double precision, is at least the threshold.
 
     Adds ``n_links``, the number of other vectors linked directly; ``component_id``, the smallest id reachable
-    by links; and ``kept``, whether that is the row's own. ``tile_values`` is how many numbers a tile holds.
+    by links; and ``kept``, whether that is the row's own. A tile holds at most ``tile_values`` numbers.
 
     A vector that is null, empty or zero, has a null or non-finite component or a null id links with nothing
     and is kept. Vectors of different lengths never link. Rows equal in id and vector are one vector and all
@@ -44,7 +45,8 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, tile_values
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
-    embedding = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>"))
+    precision = "float" if vectors.schema["embedding"].dataType.elementType == FloatType() else "double"
+    embedding = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast(f"array<{precision}>"))
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     distinct = settle(
         vectors.select(F.col("vec_id").cast("bigint"), embedding.alias("embedding"))
@@ -54,20 +56,22 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, tile_values
     )
     axes = share(vectors.sparkSession, _principal_axes(distinct))
     nodes = number_rows(settle(_with_position(distinct, axes)), ["position", "first_id", "embedding"], "node")
-    nodes = nodes.withColumn("tile", F.expr(f"node div {max(tile_values // len(axes.value), 1)}"))
+    nodes = nodes.withColumn("tile", F.expr(f"node div {_tile_size(nodes, max(tile_values // len(axes.value), 1))}"))
     compared = settle(
         _tile_pairs(nodes, threshold)
         .groupBy("low", "high")
         .applyInArrow(lambda rows: _compare(rows, axes.value, threshold), "node bigint, links bigint, root bigint")
     )
-    nodes = (
-        nodes.join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    linked = settle(
+        nodes.select("node", "first_id", "copies")
+        .join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
+        .where("n_links > 0")
         .join(connected_components(compared.select("node", "root").toDF("left", "right")), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        .select("node", "first_id", "n_links", F.coalesce("component", "node").alias("component"))
     )
-    smallest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    found = nodes.join(smallest, "component").select("embedding", n_links, "component_id")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = linked.join(smallest, "component").join(nodes, "node").select("embedding", "n_links", "component_id")
     return (
         attach(vectors, found, embedding=embedding)
         .withColumns({"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "vec_id")})
@@ -104,7 +108,13 @@ def _with_position(vectors: DataFrame, axes: Broadcast) -> DataFrame:
                 positions[rows] = _rotate(_unit(matrix), axes.value)[:, 0]
             yield batch.append_column("position", pa.array(positions))
 
-    return map_batches(vectors, project, f"{VECTORS}, position double")
+    return map_batches(vectors, project, f"{vectors.schema.toDDL()}, position double")
+
+
+def _tile_size(nodes: DataFrame, largest: int) -> int:
+    """A vector travels once per tile, so tiles are as large as memory allows while every task still gets a pair."""
+    tiles = math.ceil(math.sqrt(2 * task_count(nodes.sparkSession)))
+    return min(max(math.ceil(nodes.count() / tiles), LEAST_TILE_VECTORS), largest)
 
 
 def _tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -153,7 +163,7 @@ def _matrices(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarr
     lengths = np.asarray(pc.list_value_length(embeddings))
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        matrix = np.asarray(pc.list_flatten(embeddings.take(rows))).reshape(-1, length)
+        matrix = np.asarray(pc.list_flatten(embeddings.take(rows)), np.float64).reshape(-1, length)
         yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
