@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand, made_up_tables
 from tests.by_hand import grouped, lines, pairs, words
+from wordloom.operators.scoring import draw_pairs
 from wordloom.plans import evaluation, metrics, models, samples, text, vocabulary
 
 
@@ -104,6 +105,18 @@ def test_approx_model_loss(spark, data_dir):
     assert {row[0]: row[1:] for row in evaluation.approx_model_loss(spark, data_dir).collect()} == expected
 
 
+@pytest.mark.parametrize("line", ["a b c d", f" {'long' * 50} \t b c {'d' * 99} "])
+def test_pairs_are_drawn_evenly_and_independently_whatever_the_words_lengths(spark, line):
+    count, share = 40_000, 0.2
+    corpus = spark.range(count).selectExpr("id div 7 AS doc_id", "id AS line_no").withColumn("line", F.lit(line))
+    drawn = draw_pairs(corpus, F.lit(share)).groupBy("line_no").agg(F.sort_array(F.collect_list("pos")).alias("places"))
+    found = {tuple(places): n for places, n in drawn.groupBy("places").count().collect()}
+    assert found.keys() == {(1,), (2,), (3,), (1, 2), (1, 3), (2, 3), (1, 2, 3)}
+    for places, n in found.items():
+        expected = count * share ** len(places) * (1 - share) ** (3 - len(places))
+        assert n == pytest.approx(expected, abs=4 * expected**0.5)
+
+
 def test_start_embeddings_are_normal_and_depend_only_on_the_word(spark, sample_dir, tiny_dir):
     vectors = dict(samples.token_embedding_init(spark, sample_dir).collect())
     assert vectors.keys() == set(words(lines(sample_dir)))

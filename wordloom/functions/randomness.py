@@ -31,14 +31,16 @@ def step_draw(key: Column | str, step: Column) -> Column:
     return key_number(key, step) / float(2**32)
 
 
+def uniform(*key: Column | str, seed: int = SEED) -> Column:
+    """A uniform number strictly between 0 and 1 that depends only on ``key`` and ``seed``."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) + 0.5) / float(2**52)
+
+
 def normal_vector(size: Column | int, deviation: Column | float, *key: str, seed: int = SEED) -> Column:
     """Independent normal draws with mean 0 that depend only on ``key`` and ``seed`` (Box-Muller)."""
 
-    def uniform(index: Column, stream: int) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(stream), index, *key), 12)
-        return (bits + 0.5) / float(2**52)
-
     def normal(index: Column) -> Column:
-        return F.sqrt(F.ln(uniform(index, 0)) * -2) * F.cos(uniform(index, 1) * math.tau) * deviation
+        radial, angular = (uniform(F.lit(stream), index, *key, seed=seed) for stream in range(2))
+        return F.sqrt(F.ln(radial) * -2) * F.cos(angular * math.tau) * deviation
 
     return F.transform(F.sequence(F.lit(1), F.lit(size)), normal)
