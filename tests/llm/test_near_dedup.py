@@ -41,7 +41,8 @@ def classes_by_hand(docs):
     totals = {text: weight(own) for text, own in counts.items()}
     for left, right in {(a, b) for uses in holders.values() for (_, a), (_, b) in combinations(uses, 2)}:
         common = weight(counts[left] & counts[right])
-        if common / (totals[left] + totals[right] - common) >= 0.8:
+        unweighted = (counts[left] & counts[right]).total() / (counts[left] | counts[right]).total()
+        if max(common / (totals[left] + totals[right] - common), unweighted) >= 0.8:
             links.append((ids[left][0][0], ids[right][0][0]))
     classes = plain.smallest_reachable(links)
     return [(doc_id, classes.get(doc_id, doc_id), classes.get(doc_id, doc_id) == doc_id) for doc_id, _ in docs]
@@ -88,9 +89,20 @@ def test_a_crowd_of_filled_in_forms_is_not_compared_pair_by_pair(spark, monkeypa
     monkeypatch.setattr(near_dedup, "_compare_strays", Mock(wraps=near_dedup._compare_strays))
     form = plain.invented(1, 200)
     docs = [(number, " ".join(form + [f"entry{number}"] * 5)) for number in range(500)]
-    assert near_duplicate_classes(plain.table(spark, plain.DOCUMENTS, docs)).where("kept").count() == 500
+    assert near_duplicate_classes(plain.table(spark, plain.DOCUMENTS, docs)).where("kept").count() == 1
     members, vectors, _ = near_dedup._compare_strays.call_args.args
-    assert (vectors.count(), members.count()) == (500, 0)
+    assert (vectors.count(), members.count()) == (500, 499)
+    assert members.where("NOT linked").count() == 0
+
+
+@pytest.mark.parametrize("copies", [2, 400])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    base = plain.invented(1, 150)
+    docs = [(-1, " ".join(base)), (-2, " ".join(base[:100] + plain.invented(2, 50)))]
+    for number in range(copies):
+        docs.append((number, " ".join([*base[: number % 150], f"edit{number}", *base[number % 150 + 1 :]])))
+    classes = near_duplicate_classes(plain.table(spark, plain.DOCUMENTS, docs))
+    assert_same_rows(classes.groupBy("class_id").count(), [(-1, copies + 1), (-2, 1)])
 
 
 def test_one_row_of_each_class_stays(spark):

@@ -22,15 +22,20 @@ from wordloom.llm.words import LOWER_ALPHANUMERIC, Words, hash_grams, text_chunk
 
 BLOCK_BYTES = 8 << 20
 COUNTS = "block int, shingles array<bigint>, counts array<bigint>"
-VECTORS = "doc_id bigint, total double, shared double, shingles array<bigint>, weights array<double>"
+VECTORS = (
+    "doc_id bigint, shingles array<bigint>, weights array<double>, total_weights double, shared_weights double, "
+    "uses array<int>, total_uses double, shared_uses double"
+)
+WEIGHTINGS = ("weights", "uses")
 
 
 def weigh_shingles(texts: DataFrame, n_texts: int, total_bytes: int, size: int, least_shared: float) -> DataFrame:
-    """The TF-IDF vectors of those ``(doc_id, text)`` that share at least ``least_shared`` of their weight.
+    """The TF-IDF vectors of those ``(doc_id, text)`` that share at least ``least_shared`` of their shingles.
 
-    A shingle weighs ``occurrences * (1 + ln((1 + n_texts) / (1 + texts that have it)))``. Listed, in
-    ascending order, are only the ``shingles`` that some other text has too. Their ``weights`` add up to
-    ``shared``, and those of all shingles to ``total``.
+    A shingle weighs ``uses * (1 + ln((1 + n_texts) / (1 + texts that have it)))``. Listed, in ascending
+    order, are only the ``shingles`` that some other text has too. Their ``weights`` add up to
+    ``shared_weights``, those of all shingles to ``total_weights``, and the ``uses`` likewise. Shared
+    shingles weigh least, so a text never shares more of its weight than of its uses.
     """
     blocks = group_count(texts.sparkSession, total_bytes, BLOCK_BYTES)
     # After a grouping by text, this hash finds the texts of a block together in one partition.
@@ -47,11 +52,14 @@ def weigh_shingles(texts: DataFrame, n_texts: int, total_bytes: int, size: int,
         frequencies = np.asarray(pc.list_flatten(answers["counts"]).take(answer).fill_null(1))
         weights = occurrences * (1 + np.log((1 + n_texts) / (1 + frequencies)))
         owners, listed = owners_of(offsets), np.flatnonzero(frequencies > 1)
-        total = np.bincount(owners, weights, len(block))
-        shared = np.bincount(owners[listed], weights[listed], len(block))
-        lists = (to_lists(values[listed], np.searchsorted(listed, offsets)) for values in (shingles, weights))
-        vectors = pa.table([block["doc_id"], total, shared, *lists], schema)
-        return vectors.filter((shared > 0) & (shared >= least_shared * total))
+        starts = np.searchsorted(listed, offsets)
+        columns = [block["doc_id"], to_lists(shingles[listed], starts)]
+        for values in (weights, occurrences.astype(np.int32)):
+            total = np.bincount(owners, values, len(block))
+            shared = np.bincount(owners[listed], values[listed], len(block))
+            columns += [to_lists(values[listed], starts), total, shared]
+        total_uses, shared_uses = columns[-2:]
+        return pa.table(columns, schema).filter((shared_uses > 0) & (shared_uses >= least_shared * total_uses))
 
     return evenly_grouped(texts, "block").cogroup(evenly_grouped(totals, "block")).applyInArrow(weigh_block, VECTORS)
 

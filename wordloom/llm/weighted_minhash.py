@@ -20,26 +20,31 @@ class WeightedMinHash:
         self._salts = random.integers(1 << 64, size=self.samples, dtype=np.uint64)
 
     def sample(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each sample, a hash of the chosen shingle and of the step that its positive weight falls on."""
+        """For each sample, a hash of the chosen shingle and of the step that its positive weight falls on.
+
+        Several rows of ``weights`` share their random numbers, and give a row of samples each.
+        """
         shingles, log_weights = shingles.view(np.uint64), np.log(weights).astype(np.float32)
-        lowest, chosen = np.full(self.samples, np.inf, np.float32), np.zeros(self.samples, np.uint64)
+        size = (*weights.shape[:-1], 1, self.samples)
+        lowest, chosen = np.full(size, np.inf, np.float32), np.zeros(size, np.uint64)
         for start in range(0, len(shingles), SHINGLES_PER_STEP):
             part = slice(start, start + SHINGLES_PER_STEP)
             uniform = self._uniforms(shingles[part])
             # The paper's r and c are Gamma(2, 1), its beta is uniform, and the key is the logarithm of its a.
             r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-            steps = np.floor(log_weights[part, None] / r + beta)
+            steps = np.floor(log_weights[..., part, None] / r + beta)
             keys = np.log(c) - r * (steps - beta + 1)
-            best = keys.argmin(axis=0), np.arange(self.samples)
-            drawn = scramble(shingles[part][best[0]]) + steps[best].astype(np.int64).view(np.uint64)
-            chosen = np.where(keys[best] < lowest, drawn, chosen)
-            lowest = np.minimum(keys[best], lowest)
-        return chosen
+            best = keys.argmin(axis=-2, keepdims=True)
+            key, step = (np.take_along_axis(values, best, axis=-2) for values in (keys, steps))
+            drawn = scramble(shingles[part][best]) + step.astype(np.int64).view(np.uint64)
+            chosen = np.where(key < lowest, drawn, chosen)
+            lowest = np.minimum(key, lowest)
+        return chosen.squeeze(-2)
 
     def buckets(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """One key per band. Sets share it if they agree in all samples of the band."""
+        """One key per row of weights and band. Sets share it if they agree in all samples of the band."""
         salted = scramble(self.sample(shingles, weights) + self._salts)
-        return salted.reshape(self.bands, -1).sum(axis=1).view(np.int64)
+        return salted.reshape(-1, self.samples // self.bands).sum(axis=1).view(np.int64)
 
     def _uniforms(self, shingles: np.ndarray) -> np.ndarray:
         """Five numbers strictly between 0 and 1 per shingle and sample, which depend on nothing else."""
