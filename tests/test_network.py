@@ -1,6 +1,7 @@
 """The arithmetic inside tasks, against numerical derivatives and textbook formulas."""
 
 import pickle
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wordloom.network import gradient, prediction
+from wordloom.network import gradient, model, prediction
 from wordloom.network.adam import Adam
 from wordloom.network.gradient import Batch, ForwardPass
 from wordloom.network.model import Network, Shape
@@ -82,6 +83,29 @@ def test_predictions_do_not_depend_on_keeping_a_table(monkeypatch, table_cells):
     np.testing.assert_array_equal(tokens, np.argsort(-expected, kind="stable"))
 
 
+@pytest.mark.parametrize("temperature", [0.01, 0.1, 0.7, 5])
+@pytest.mark.parametrize("scale", [0.3, 1, 4])
+def test_draws_next_to_a_border_fall_as_in_double_precision(temperature, scale):
+    network, rng = random_network(Shape(150, 4, 3, (6, 150))), np.random.default_rng(1)
+    network.params *= scale
+    contexts, sampling = rng.integers(150, size=(3000, 3)), Sampling("exp", temperature)
+    sums = sampling.running_sums(network.log_probs(contexts))
+    gaps = rng.choice([-1, 1], 3000) * 10 ** rng.uniform(-12, -1, 3000)
+    draws = (sums[np.arange(3000), rng.integers(150, size=3000)] + gaps).clip(0, 1 - 2**-32)[:, None]
+    tokens, _ = Predictor(network).continuation(contexts, draws, sampling)
+    np.testing.assert_array_equal(tokens[:, 0], (sums >= draws).argmax(axis=1))
+
+
+def test_few_steps_of_a_wide_window_need_a_softmax_in_double_precision(monkeypatch):
+    network, rng = random_network(Shape(150, 4, 3, (6, 150))), np.random.default_rng(1)
+    contexts, draws = rng.integers(150, size=(50, 3)), rng.random((50, 40))
+    expected, _ = Predictor(network).continuation(contexts, draws, Sampling())
+    monkeypatch.setattr(model, "log_softmax", Mock(wraps=model.log_softmax))
+    tokens, _ = Predictor(network).continuation(contexts, draws, Sampling(), scored=False)
+    np.testing.assert_array_equal(tokens, expected)
+    assert sum(len(call.args[0]) for call in model.log_softmax.call_args_list) < draws.size / 10
+
+
 def test_tied_tokens_rank_lowest_first():
     predictor = Predictor(Network(Shape(5, 4, 1, (5,))))
     assert predictor.rank(np.array([[3]]), np.array([0]), count=3)[1].tolist() == [[0, 1, 2]]

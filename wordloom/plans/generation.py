@@ -33,7 +33,7 @@ def generate_with_attention(
     """
     folder = output_folder(spark, output_dir)
     model = store_and_load(read_table(spark, data_dir, "saved_vocab"), units, f"{folder}/model")
-    texts = generation.continue_prompts(read_table(spark, data_dir, "prompts"), *model, split=raw_pieces)
+    texts = generation.continue_prompts(read_table(spark, data_dir, "prompts"), *model, split=raw_pieces, scored=False)
     if join_prompt_lines:
         texts = texts.withColumn("text", join_lines("text"))
     return _write_run(texts, folder).drop("generated")
