@@ -125,3 +125,16 @@ def test_counts_beyond_the_broadcast_budget_give_the_same_text(spark, request, m
     assert_same_rows(texts, walks_over_counts(data_dir, length))
     assert joins.call_count >= 10
     assert sum(part.nbytes for part in vars(gathered.call_args.args[1]).values()) <= budget + 100
+
+
+def test_rare_successors_of_a_common_word_do_not_force_a_join_at_every_step(spark, tmp_path, monkeypatch):
+    rest = made_up_tables.odd_rows()["corpus_lines"][0][3:]
+    texts = ["the cat " * 3000, *(f"the rare{number}" for number in range(300))]
+    lines = [(number, 0, text, *rest) for number, text in enumerate(texts)]
+    data_dir = made_up_tables.write(tmp_path, {"corpus_lines": lines, "prompts": [(n, "the") for n in range(50)]})
+    joins = Mock(wraps=count_generation._take_step)
+    monkeypatch.setattr(count_generation, "_take_step", joins)
+    prompts, counts = read_table(spark, data_dir, "prompts"), pair_counts(corpus_words(spark, data_dir))
+    texts = count_generation.continue_prompts(prompts, counts, 40, broadcast_bytes=2000)
+    assert_same_rows(texts, walks_over_counts(data_dir, 40))
+    assert 0 < joins.call_count <= 3

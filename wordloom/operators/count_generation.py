@@ -1,13 +1,14 @@
 """Continuing prompts by a random walk over word-pair counts.
 
-The table of moves stays partitioned. Only the contexts that are visited most for their size go to the
-tasks, within the broadcast budget. A walk strides on inside its task while it stands on these, and takes
-a step by a join whenever it reaches another one.
+The table of moves stays partitioned. Only the moves that weigh most for their size go to the tasks, within
+the broadcast budget. A walk strides on inside its task while its draws fall on these, and takes a step by
+a join whenever one does not. Most pairs of a corpus are rare and seldom drawn, so few steps need the join.
 """
 
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ from wordloom.scaling.ordering import running_totals
 SLOT_SUCCESSORS = 16
 # A context also gets its share of this many slots, which spreads the walks that stand on a common word.
 SHARED_SLOTS = 1 << 14
+# Moves are ranked for the broadcast in grades, with this many to each doubling of their weight per byte.
+GRADES = 64
+# A draw this close to either end of a move's stretch is left to the join, so that rounding decides nothing.
+MARGIN = 1e-10
 # A walk stands on a place, having fallen back on it or not. Its leg is the words since the last checkpoint.
 WALKS = (
     "prompt_id bigint, step int, place struct<context: string, total: double, slots: bigint>, fell_back int, "
@@ -93,7 +98,13 @@ class _PairModel:
         )
         self._spare = self._contexts.orderBy(F.desc("visits"), "context").first()
         rungs = lookup(ladder, self._contexts, ["context"], weight="visits").selectExpr(
-            "context AS origin", "next_word AS context", "next_word", "n", "weight", "upper", "slots / total AS scale"
+            "context AS origin",
+            "next_word AS context",
+            "next_word",
+            "weight",
+            "upper",
+            "total AS origin_total",
+            "slots / total AS scale",
         )
         self._moves = materialize(self.with_place(rungs))
 
@@ -105,12 +116,21 @@ class _PairModel:
         return found.withColumns({"place": place, "fell_back": fell_back.cast("int")}).drop(*fields)
 
     def hottest_moves(self, budget: int) -> DataFrame:
-        """All moves of the origins with the most visits per byte, as far as they fit the budget together."""
-        moves = self._moves.select("origin", "upper", "next_word", "place", "fell_back")
-        origins = self._moves.groupBy("origin").agg(F.sum("n").alias("visits"), F.sum(row_bytes(moves)).alias("size"))
-        order = [F.desc(F.col("visits") / F.col("size")), "origin"]
-        fitting = running_totals(origins, order, {"so_far": F.col("size")}).where(F.col("so_far") <= budget)
-        return moves.join(F.broadcast(fitting.select("origin")), "origin", "left_semi")
+        """The moves with the most weight per byte that fit the budget, each for the draws from ``low`` to ``high``."""
+        moves = self._moves.select(
+            "origin",
+            ((F.col("upper") - F.col("weight")) / F.col("origin_total") + MARGIN).alias("low"),
+            (F.col("upper") / F.col("origin_total") - MARGIN).alias("high"),
+            "next_word",
+            "place",
+            "weight",
+        )
+        size = row_bytes(moves.drop("weight"))
+        grade = F.floor(F.log2(F.col("weight") / size) * GRADES)
+        grades = sorted(moves.groupBy(grade.alias("grade")).agg(F.sum(size).alias("size")).collect(), reverse=True)
+        sizes_so_far = accumulate(row.size for row in grades)
+        fitting = [row.grade for row, so_far in zip(grades, sizes_so_far) if so_far <= budget]
+        return moves.where(grade >= fitting[-1] if fitting else F.lit(False)).drop("weight")
 
     def slotted_moves(self) -> DataFrame:
         """The moves by origin and slot, partitioned for ``_take_step``."""
@@ -126,26 +146,30 @@ class _PairModel:
 
 
 class _HotMoves:
-    """The moves of origin ``o`` are those from ``bounds[o]`` up to ``bounds[o + 1]``."""
+    """The moves of origin ``o`` are those from ``bounds[o]`` up to ``bounds[o + 1]``, with gaps for the others."""
 
     def __init__(self, moves: pa.Table):
-        moves = moves.sort_by([("origin", "ascending"), ("upper", "ascending")])
+        moves = moves.sort_by([("origin", "ascending"), ("high", "ascending")])
         origins, self._words, self._places = (moves[name].combine_chunks() for name in ("origin", "next_word", "place"))
         self._origins = origins.unique()
         self._bounds = self._number(origins).searchsorted(np.arange(len(self._origins) + 1))
         self._targets = self._number(self._places.field("context"))
-        self._sums, self._falls_back = moves["upper"].to_numpy(), moves["fell_back"].to_numpy()
+        self._lows, self._highs = moves["low"].to_numpy(), moves["high"].to_numpy()
+        self._falls_back = np.array(pc.not_equal(self._words, self._places.field("context")))
 
     def stride(self, walks: pa.RecordBatch, length: int) -> pa.RecordBatch:
-        """Move each walk on until it is complete or stands on a context that is not here."""
+        """Move each walk on until it is complete or draws a move that is not here."""
         names = ("prompt_id", "step", "fell_back", "fallbacks")
         prompt_ids, steps, fell_back, fallbacks = (np.array(walks[name]) for name in names)
         current, taken = self._number(walks["place"].field("context")), np.full((len(walks), length), -1)
         going, last = np.arange(len(walks)), np.full(len(walks), -1)
         while len(going := going[(current[going] >= 0) & (steps[going] < length)]):
             starts, stops = self._bounds[current[going]], self._bounds[current[going] + 1]
-            targets = _draws(prompt_ids[going], steps[going]) * self._sums[stops - 1]
-            moves = last[going] = taken[going, steps[going]] = first_reaching(self._sums, starts, stops, targets)
+            draws = _draws(prompt_ids[going], steps[going])
+            moves = first_reaching(self._highs, starts, stops, draws)
+            is_here = (self._lows[moves] < draws) & (draws <= self._highs[moves])
+            going, moves = going[is_here], moves[is_here]
+            last[going] = taken[going, steps[going]] = moves
             fallbacks[going] += fell_back[going]
             current[going], fell_back[going] = self._targets[moves], self._falls_back[moves]
             steps[going] += 1
