@@ -8,6 +8,7 @@ from wordloom.cluster import materialize, output_folder
 from wordloom.operators import reports, sketches, training_logs
 from wordloom.operators.training_logs import EPOCH_KEY
 from wordloom.sources.tables import read_table, store
+from wordloom.sources.text_files import read_small_files
 
 GRADIENT_PERCENTILES = (50, 90, 99)
 
@@ -63,13 +64,13 @@ def metrics_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     lines = materialize(reports.report_lines(epochs, read_table(spark, data_dir, "training_runs")))
     reports.write_reports(lines, root, F.expr("concat(folder, '/run-', run_id)"))
     return (
-        spark.read.text(root, recursiveFileLookup=True)
-        .where(F.col("value") != reports.HEADER)
+        read_small_files(spark, root)
+        .where(F.col("line") != reports.HEADER)
         .selectExpr(
-            "bigint(substr(split_part(_metadata.file_path, '/', -2), 5)) AS run_id",
-            "int(substring_index(value, ',', 1)) AS epoch",
-            "split_part(_metadata.file_path, '/', -3) AS folder",
-            "value AS csv_line",
+            "bigint(substr(split_part(file, '/', -2), 5)) AS run_id",
+            "int(substring_index(line, ',', 1)) AS epoch",
+            "split_part(file, '/', -3) AS folder",
+            "line AS csv_line",
         )
     )
 
