@@ -1,16 +1,19 @@
 """The building blocks that keep hot keys apart, and the shape of the plans built from them."""
 
+import random
 import re
-from itertools import accumulate
+from itertools import accumulate, groupby
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up_tables
 from tests.by_hand import grouped
 from tests.comparing import assert_same_rows
 from wordloom.cluster import materialize, shared_folder, spread, task_count
 from wordloom.plans import count_models, metrics, samples
+from wordloom.scaling.gathering import gather_equal
 from wordloom.scaling.joins import lookup
 from wordloom.scaling.ordering import running_totals
 from wordloom.scaling.vector_sums import sum_vectors
@@ -25,6 +28,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def few_words_dir(tmp_path_factory):
+    """Made-up lines of so few words that every context recurs."""
+    draw, folder = random.Random(0), tmp_path_factory.mktemp("few_words")
+    rest = made_up_tables.odd_rows()["corpus_lines"][0][3:]
+    lines = [(number, 0, " ".join(draw.choices(["the", "cat", "sat"], k=10)), *rest) for number in range(2000)]
+    return made_up_tables.write(folder, {"corpus_lines": lines})
+
+
+def count_runs(rows, column):
+    return sum(1 for _ in groupby(row[column] for row in rows.collect()))
+
+
 def test_running_totals_split_a_hot_group_over_tasks(spark, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(900).selectExpr("id", "if(id % 3 > 0, NULL, id % 4) AS team", "id % 7 AS amount")
@@ -48,6 +64,21 @@ def test_lookup_keeps_hot_rows_out_of_the_shuffle(spark, tight_broadcasts, set_o
     assert max(map(len, tasks.values())) <= 300
 
 
+def test_gathering_keeps_all_rows_and_splits_a_hot_value(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 4 > 0, NULL, id % 400) AS value")
+    gathered = gather_equal(rows, "value", ["id"])
+    assert_same_rows(gathered, rows.toArrow())
+    assert count_runs(gathered, "value") < 400
+    hot_tasks = {row.task for row in gathered.withColumn("task", F.spark_partition_id()).collect() if row.value is None}
+    assert len(hot_tasks) > task_count(spark) // 2
+
+
+def test_equal_input_rows_follow_each_other(spark, few_words_dir):
+    rows = samples.attention_features(spark, few_words_dir)
+    assert rows.count() == 12_000
+    assert count_runs(rows, "features") < 1000
+
+
 def test_vectors_of_any_length_are_summed(spark):
     ones = "if(id = 70, NULL, array_repeat(1F, int(id))) AS ones"
     rows = spark.range(1, 71).selectExpr("id = 70 AS key", ones, "1 AS n")
