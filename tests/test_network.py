@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wordloom.network import gradient, model, prediction
+from wordloom.network import gradient, likeliest, model, prediction
 from wordloom.network.adam import Adam
 from wordloom.network.gradient import Batch, ForwardPass
 from wordloom.network.model import Network, Shape
@@ -106,6 +106,21 @@ def test_few_steps_of_a_wide_window_need_a_softmax_in_double_precision(monkeypat
     assert sum(len(call.args[0]) for call in model.log_softmax.call_args_list) < draws.size / 10
 
 
+@pytest.mark.parametrize(("spread", "most_computed"), [(0, 1.0), (1, 1.0), (30, 0.3)])
+def test_the_likeliest_token_is_found_without_the_hopeless_ones(monkeypatch, spread, most_computed):
+    network, contexts = random_network(Shape(400, 4, 1, (6, 2000))), np.arange(-1, 400)[:, None]
+    network.layers[-1].bias[:] *= spread
+    monkeypatch.setattr(likeliest, "_greatest", Mock(wraps=likeliest._greatest))
+    logits = network.logits(contexts)
+    np.testing.assert_array_equal(likeliest.likeliest_tokens(network, contexts), logits.argmax(axis=1))
+    computed = sum(len(call.args[0]) * len(call.args[1]) for call in likeliest._greatest.call_args_list)
+    assert computed <= most_computed * logits.size
+
+
+def test_the_lowest_of_tied_tokens_is_the_likeliest():
+    assert likeliest.likeliest_tokens(Network(Shape(5, 4, 1, (900,))), np.array([[3], [1]])).tolist() == [0, 0]
+
+
 def test_tied_tokens_rank_lowest_first():
     predictor = Predictor(Network(Shape(5, 4, 1, (5,))))
     assert predictor.rank(np.array([[3]]), np.array([0]), count=3)[1].tolist() == [[0, 1, 2]]
