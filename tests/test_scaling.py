@@ -8,15 +8,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests import made_up_tables
+from tests import by_hand, made_up_tables
 from tests.by_hand import grouped
 from tests.comparing import assert_same_rows
 from wordloom.cluster import materialize, shared_folder, spread, task_count
+from wordloom.operators.scoring import window_predictions
 from wordloom.plans import count_models, metrics, samples
+from wordloom.plans.inputs import corpus_words
 from wordloom.scaling.gathering import gather_equal
 from wordloom.scaling.joins import lookup
 from wordloom.scaling.ordering import running_totals
 from wordloom.scaling.vector_sums import sum_vectors
+from wordloom.sources.models import read_model
 
 
 @pytest.fixture
@@ -79,6 +82,14 @@ def test_equal_input_rows_follow_each_other(spark, few_words_dir):
     assert count_runs(rows, "features") < 1000
 
 
+def test_equal_contexts_are_scored_together(spark, few_words_dir, tmp_path):
+    model = read_model(spark, made_up_tables.write(tmp_path, made_up_tables.small_model(window=3)))
+    words = {line["doc_id"]: line["words"] for line in by_hand.lines(few_words_dir)}
+    rows = window_predictions(corpus_words(spark, few_words_dir), *model).collect()
+    assert len(rows) == 14_000
+    assert sum(1 for _ in groupby(words[row.doc_id][row.win : row.win + 3] for row in rows)) < 1000
+
+
 def test_vectors_of_any_length_are_summed(spark):
     ones = "if(id = 70, NULL, array_repeat(1F, int(id))) AS ones"
     rows = spark.range(1, 71).selectExpr("id = 70 AS key", ones, "1 AS n")
