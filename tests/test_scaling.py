@@ -20,6 +20,8 @@ from wordloom.scaling.joins import lookup
 from wordloom.scaling.ordering import running_totals
 from wordloom.scaling.vector_sums import sum_vectors
 from wordloom.sources.models import read_model
+from wordloom.training.recipe import ATTENTION
+from wordloom.training.run import TrainingData
 
 
 @pytest.fixture
@@ -90,6 +92,12 @@ def test_equal_contexts_are_scored_together(spark, few_words_dir, tmp_path):
     assert sum(1 for _ in groupby(words[row.doc_id][row.win : row.win + 3] for row in rows)) < 1000
 
 
+def test_the_held_out_labels_of_a_context_follow_each_other(spark, few_words_dir):
+    vocab, _ = read_model(spark, few_words_dir)
+    data = TrainingData.prepare(materialize(corpus_words(spark, few_words_dir)), vocab, 4, ATTENTION)
+    assert count_runs(data.held_counts, "ctx") == 3**4
+
+
 def test_vectors_of_any_length_are_summed(spark):
     ones = "if(id = 70, NULL, array_repeat(1F, int(id))) AS ones"
     rows = spark.range(1, 71).selectExpr("id = 70 AS key", ones, "1 AS n")
