@@ -98,6 +98,14 @@ def test_the_held_out_labels_of_a_context_follow_each_other(spark, few_words_dir
     assert count_runs(data.held_counts, "ctx") == 3**4
 
 
+@pytest.mark.parametrize("rows_per_task", [1 << 20, 1000])
+def test_equal_word_vectors_follow_each_other(spark, few_words_dir, monkeypatch, rows_per_task):
+    monkeypatch.setattr("wordloom.cluster.ROWS_PER_TASK", rows_per_task)
+    rows = samples.positional_embedding(spark, few_words_dir)
+    assert rows.count() == 20_000
+    assert count_runs(rows, "vector") <= 600
+
+
 def test_vectors_of_any_length_are_summed(spark):
     ones = "if(id = 70, NULL, array_repeat(1F, int(id))) AS ones"
     rows = spark.range(1, 71).selectExpr("id = 70 AS key", ones, "1 AS n")
