@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tests import by_hand, made_up_tables
 from tests.by_hand import grouped
 from tests.comparing import assert_same_rows
 from wordloom.cluster import materialize, shared_folder, spread, task_count
+from wordloom.operators import count_model
 from wordloom.operators.scoring import window_predictions
 from wordloom.plans import count_models, metrics, samples
 from wordloom.plans.inputs import corpus_words
@@ -134,5 +137,27 @@ def test_text_jobs_read_three_columns_and_stay_in_the_jvm(spark, tiny_dir, plan_
     assert not re.search("Python|Arrow|SortMergeJoin|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("max_window", [0, 1, 6])
+def test_each_word_is_shuffled_once_for_all_window_sizes(spark, few_words_dir, plan_of, monkeypatch, max_window):
+    def grams(held_out):
+        for words in (line["words"] for line in by_hand.lines(few_words_dir) if line["held_out"] == held_out):
+            for pos, word in enumerate(words):
+                yield [tuple(words[pos - length : pos]) for length in range(pos + 1)], word
+
+    successors, targets, expected = defaultdict(Counter), list(grams(held_out=True)), []
+    for contexts, word in grams(held_out=False):
+        for context in contexts:
+            successors[context][word] += 1
+    best = {context: max(sorted(counts), key=counts.get) for context, counts in successors.items()}
+    for size in range(max_window + 1):
+        used = [(max(best.keys() & contexts[: size + 1], key=len), word) for contexts, word in targets]
+        correct = sum(best[context] == word for context, word in used)
+        expected.append((size, len(used), sum(len(own) == size for own, _ in used), correct, correct / len(used)))
+    monkeypatch.setattr(count_model, "_summed", Mock(wraps=count_model._summed))
+    assert_same_rows(count_model.backoff_accuracy(corpus_words(spark, few_words_dir), max_window), expected)
+    plan = plan_of(count_model._summed.call_args.args[0])
+    assert (len(re.findall(r"\bExchange", plan)), plan.count("Generate")) == (2, 1)
+
+
 def test_gradients_of_other_iterations_are_dropped_at_the_scan(spark, tiny_dir, plan_of):
     assert re.search(r"DataFilters: \[.*% 10", plan_of(metrics.gradient_stats(spark, tiny_dir)))

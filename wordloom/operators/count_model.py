@@ -1,16 +1,16 @@
 """Next-word models made of counts: the baseline for a network, with no limit on the vocabulary.
 
-Occurrences are counted first, and everything else works on the counts. A context's figures come
+Occurrences are counted first, and everything else works on the counts. A single word's figures come
 from an aggregation, never from a window, so a very common word is no burden on any one task.
 Equally common words rank in byte order.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.cluster import materialize
+from wordloom.cluster import materialize, task_count, tasks_for
 from wordloom.defaults import SMOOTHING
 from wordloom.operators.corpus import word_pairs, words_in_context
 from wordloom.scaling.joins import is_small, lookup
@@ -143,58 +143,60 @@ def backoff_accuracy(lines: DataFrame, max_window: int) -> DataFrame:
 
     Every ending of a seen context was seen too. Widening the window by one word therefore changes
     only the targets whose wider context was seen: they gain its hits and lose those of its ending.
-    """
 
-    def grams(some_lines: DataFrame) -> DataFrame:
-        return (
-            some_lines.selectExpr("held_out", "words", "posexplode_outer(words) AS (pos, next_word)")
-            .selectExpr("*", f"explode(sequence(0, least(pos, {max_window}))) AS length")
-            .withColumn("context", F.expr("concat_ws(' ', slice(words, pos - length + 1, length))"))
+    Each word travels once, with its widest context, to the task of the two words before it. There the
+    counts are rolled up from length to length, and only those of pairs are shuffled again.
+    """
+    spark, widest = lines.sparkSession, max(max_window, 2)
+    places = lines.selectExpr(
+        "words", "bigint(NOT held_out) AS trained", "bigint(held_out) AS held", "posexplode_outer(words) AS (pos, word)"
+    ).withColumnRenamed("word", "next_word")
+    overall = (
+        _summed(places.drop("words", "pos"), ["next_word"])
+        .selectExpr(
+            "coalesce(sum(trained + held), 0) AS words",
+            f"{BEST_TRAINED}.next_word AS guess",
+            "coalesce(sum(held), 0) AS seen_0",
+            f"coalesce({BEST_TRAINED}.held, 0) AS gain_0",
         )
-
-    contexts = materialize(
-        grams(lines)
-        .groupBy(*PAIR)
-        .agg(F.expr("count_if(NOT held_out) AS trained"), F.expr("count_if(held_out) AS held"))
-        .groupBy("context")
-        .agg(F.sum("held").alias("targets"), F.expr(f"{BEST_TRAINED} AS best"))
-        .where("targets > 0 AND (best IS NOT NULL OR context = '')")
-    )
-    length = F.expr("if(context = '', 0, size(split(context, ' ')))")
-    guesses = contexts.where(length < max_window).selectExpr("context AS ending", "best.next_word AS guess", "targets")
-    targets = (
-        grams(lines.where("held_out"))
-        .where("length > 0")
-        .selectExpr(*PAIR, "substring_index(context, ' ', 1 - length) AS ending")
-    )
-    ending_hits = (
-        lookup(targets, guesses, ["ending"], weight="targets")
-        .where("guess = next_word")
-        .groupBy("context")
-        .agg(F.count("*").alias("ending_hits"))
+        .first()
     )
-    changes = (
-        contexts.join(ending_hits, "context", "left")
-        .groupBy(length.alias("length"))
+    before = {f"back_{back}": F.get("words", F.col("pos") - back) for back in range(1, widest + 1)}
+    counts = places.where("pos > 0").withColumns(before).drop("words", "pos")
+    counts = counts.repartition(max(tasks_for(spark, overall.words * widest), task_count(spark)), "back_2", "back_1")
+    for length in range(widest, 1, -1):
+        counts = _score_contexts(counts, length)
+
+    wider = [f"{name}_{length}" for name in ("seen", "gain") for length in range(2, widest + 1)]
+    per_context = (
+        _summed(counts, ["back_1", "next_word"])
+        .groupBy("back_1")
         .agg(
-            F.sum("targets").alias("targets"),
-            F.expr("sum(if(best IS NULL, 0, targets)) AS seen"),
-            F.expr("sum(coalesce(best.held, 0) - coalesce(ending_hits, 0)) AS gain"),
+            F.expr("min(if(trained > 0, struct(-trained, next_word, held, seen_2), NULL)) AS best"),
+            F.sum(F.when(F.col("next_word") == overall.guess, F.col("held")).otherwise(0)).alias("ending_hits"),
+            *(F.sum(name).alias(name) for name in ["held", *wider]),
         )
-    )
-    # A row of zeros makes every window size appear, even without targets.
-    nothing = lines.sparkSession.range(1, numPartitions=1).selectExpr("0", "0L", "0L", "0L")
-    return (
-        changes.union(nothing)
-        .selectExpr("*", f"explode(sequence(length, {max_window})) AS window_size")
-        .groupBy("window_size")
-        .agg(
-            F.expr("sum(if(length = 0, targets, 0)) AS targets"),
-            F.expr("sum(if(length = window_size, seen, 0)) AS full_context"),
-            F.sum("gain").alias("correct"),
+        .withColumns(
+            {
+                "seen_1": F.expr("if(best IS NULL, 0, held)"),
+                "gain_1": F.expr("best.held - ending_hits"),
+                "gain_2": F.expr("gain_2 - best.seen_2"),
+            }
         )
-        .withColumn("accuracy", F.try_divide("correct", "targets"))
     )
+    sums = per_context.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["seen_1", "gain_1", *wider]))
+    totals = overall.asDict() | sums.first().asDict()
+    records = (
+        {
+            "window_size": size,
+            "targets": totals["seen_0"],
+            "full_context": totals[f"seen_{size}"],
+            "correct": sum(totals[f"gain_{length}"] for length in range(size + 1)),
+        }
+        for size in range(max_window + 1)
+    )
+    schema = "window_size int, targets bigint, full_context bigint, correct bigint"
+    return from_records(spark, records, schema).withColumn("accuracy", F.try_divide("correct", "targets"))
 
 
 def interpolation_weights(lines: DataFrame, iterations: int) -> DataFrame:
@@ -229,6 +231,24 @@ def interpolation_weights(lines: DataFrame, iterations: int) -> DataFrame:
     return from_records(lines.sparkSession, history, schema)
 
 
+def _score_contexts(counts: DataFrame, length: int) -> DataFrame:
+    """Note how many targets have a ``seen`` context of ``length`` words and their ``gain``, and drop its first word."""
+    context = [f"back_{back}" for back in range(length, 0, -1)]
+    # The window holds one row per distinct successor, however often the context occurs.
+    ranking = Window.partitionBy(*context).orderBy(F.desc("trained"), "next_word")
+    most_trained = F.first("trained").over(ranking.rowsBetween(Window.unboundedPreceding, 0))
+    is_seen = F.col(context[0]).isNotNull() & (most_trained > 0)
+    is_best = (is_seen & (F.row_number().over(ranking) == 1)).cast("bigint")
+    scores = {f"seen_{length}": is_seen.cast("bigint") * F.col("held"), f"gain_{length}": is_best * F.col("held")}
+    if (wider_gain := f"gain_{length + 1}") in counts.columns:
+        scores[wider_gain] = F.col(wider_gain) - is_best * F.col(f"seen_{length + 1}")
+    return _summed(counts, [*context, "next_word"]).withColumns(scores).drop(context[0])
+
+
+def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
+
+
 def _split_counts(lines: DataFrame) -> DataFrame:
     """How often each pair is ``trained`` on and ``held`` out. Line starts count under a null context."""
     return materialize(
