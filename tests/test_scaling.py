@@ -159,5 +159,14 @@ def test_each_word_is_shuffled_once_for_all_window_sizes(spark, few_words_dir, p
     assert (len(re.findall(r"\bExchange", plan)), plan.count("Generate")) == (2, 1)
 
 
+def test_no_task_counts_more_ngrams_than_it_can_hold(spark, tiny_dir, monkeypatch):
+    expected = count_models.ngram_counts(spark, tiny_dir).toArrow()
+    monkeypatch.setattr("wordloom.cluster.ROWS_PER_TASK", len(expected) // 20)
+    counts = materialize(count_models.ngram_counts(spark, tiny_dir))
+    assert_same_rows(counts, expected)
+    per_task = Counter(task for (task,) in counts.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) <= len(expected) // 20
+
+
 def test_gradients_of_other_iterations_are_dropped_at_the_scan(spark, tiny_dir, plan_of):
     assert re.search(r"DataFilters: \[.*% 10", plan_of(metrics.gradient_stats(spark, tiny_dir)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.cluster import materialize, task_count, tasks_for
 from wordloom.defaults import SMOOTHING
-from wordloom.operators.corpus import word_pairs, words_in_context
+from wordloom.operators.corpus import LINE_KEY, count_words, word_pairs, words_in_context
 from wordloom.scaling.joins import is_small, lookup
 from wordloom.sources.tables import from_records
 
@@ -22,19 +22,17 @@ BEST_TRAINED = "min(if(trained > 0, struct(-trained, next_word, held), NULL))"
 
 
 def ngram_counts(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """(window_size, context, next_word, n); a line too short for a window gives one shorter context."""
-    return (
-        lines.select("words", F.explode(F.lit(list(windows))).alias("window_size"))
-        .selectExpr("*", "least(window_size, size(words) - 1) AS length")
-        .selectExpr("*", "explode(sequence(length, size(words) - 1)) AS pos")
-        .selectExpr(
-            "window_size",
-            "concat_ws(' ', slice(words, pos - length + 1, length)) AS context",
-            "words[pos] AS next_word",
-        )
-        .groupBy("window_size", *PAIR)
-        .agg(F.count("*").alias("n"))
-    )
+    """(window_size, context, next_word, n); a line too short for a window gives one shorter context.
+
+    Wide windows hardly repeat, so their counts take as much room as the windows. More than one task can hold
+    are counted in parts, and there are more parts for more text, both before and after their shuffle.
+    """
+    key, tasks = ["window_size", *PAIR], tasks_for(lines.sparkSession, count_words(lines) * len(windows))
+    if tasks == 1:
+        return _ngrams(lines, windows).groupBy(*key).agg(F.count("*").alias("n"))
+    parts = lines.select("words", F.pmod(F.hash(*LINE_KEY), F.lit(tasks)).alias("part")).repartitionById(tasks, "part")
+    per_part = _ngrams(parts, windows).groupBy("part", *key).count()
+    return per_part.repartition(tasks, *key).groupBy(*key).agg(F.sum("count").alias("n"))
 
 
 def pair_counts(lines: DataFrame) -> DataFrame:
@@ -231,6 +229,16 @@ def interpolation_weights(lines: DataFrame, iterations: int) -> DataFrame:
     return from_records(lines.sparkSession, history, schema)
 
 
+def _ngrams(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
+    return (
+        lines.withColumn("window_size", F.explode(F.lit(list(windows))))
+        .withColumn("length", F.expr("least(window_size, size(words) - 1)"))
+        .withColumn("pos", F.expr("explode(sequence(length, size(words) - 1))"))
+        .withColumn("context", F.expr("concat_ws(' ', slice(words, pos - length + 1, length))"))
+        .withColumn("next_word", F.expr("words[pos]"))
+    )
+
+
 def _score_contexts(counts: DataFrame, length: int) -> DataFrame:
     """Note how many targets have a ``seen`` context of ``length`` words and their ``gain``, and drop its first word."""
     context = [f"back_{back}" for back in range(length, 0, -1)]
