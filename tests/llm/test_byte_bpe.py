@@ -86,6 +86,11 @@ def test_unknown_ids_decode_to_nothing(spark, tiny_vocabulary):
     assert {row[0] for row in decoded} == {b"abc", b"", None}
 
 
+def test_the_plan_does_not_spell_out_the_merges(spark, capsys):
+    byte_bpe.encode(spark.sql("SELECT 'some words' AS text"), byte_bpe.read_vocabulary(spark)).explain()
+    assert len(capsys.readouterr().out) < 100_000
+
+
 def test_no_documents(spark, tiny_vocabulary):
     assert byte_bpe.encode(plain.table(spark, plain.DOCUMENTS, []), tiny_vocabulary).collect() == []
 

@@ -3,11 +3,15 @@
 Documents are packed into blocks where they lie. A block lists each of its distinct words once, as an
 array of bytes, and its documents as numbers into that list. Spark folds the merges over the distinct words
 and expands the documents again. So nothing is shuffled, and no table of words grows with the corpus.
+
+Every block carries the table of merges. As a constant of the query it would be spelled out in each
+description of the plan, and the application keeps those long after the query has ended.
 """
 
 import base64
 import math
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from wordloom import folders
-from wordloom.cluster import map_batches
+from wordloom.cluster import map_batches, share
 from wordloom.llm.arrays import binary_data, to_lists
 from wordloom.llm.frames import let, literal
 from wordloom.llm.pretokenizer import SPLIT_PATTERN, split_words
@@ -30,6 +34,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 BLOCK_BYTES = 32 << 20
 LONG_WORD_BYTES = 1024
 BUCKET_STRIDE = 257
+BLOCK_TABLES = "merges array<array<struct<k: bigint, v: bigint>>>, words array<array<smallint>>"
 # A token, a place in its word and a rank share one 64-bit number.
 TOKEN_BITS = 19
 RANK_SHIFT = 63 - TOKEN_BITS
@@ -55,7 +60,7 @@ class Vocabulary:
         if len({piece for piece in self.pieces if len(piece) == 1}) != 256:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         if len(self.pieces) > NO_MERGE:
-            raise ValueError(f"the ranks are part of the query plan, which takes at most {NO_MERGE} of them")
+            raise ValueError(f"a vocabulary may have at most {NO_MERGE} tokens")
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -74,11 +79,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     repeated ones too, and an empty table stays empty. Other columns pass through, nulls included, unless
     they are named ``token_ids``.
     """
-    others = F.struct("*").withField("text", F.lit(0))
+    others, pattern = F.struct("*").withField("text", F.lit(0)), vocabulary.pattern
     rows = docs.drop("token_ids").select(F.col("text").cast("binary"), others.alias("row"))
     packed = StructType().add("row", rows.schema["row"].dataType).add("words", ArrayType(IntegerType()))
-    schema = StructType().add("words", ArrayType(ArrayType(ShortType()))).add("docs", ArrayType(packed))
-    blocks = map_batches(rows, partial(_pack_blocks, pattern=vocabulary.pattern, limit=block_bytes), schema)
+    schema = StructType.fromDDL(BLOCK_TABLES).add("docs", ArrayType(packed))
+    merges = share(docs.sparkSession, _merge_table(vocabulary))
+    blocks = map_batches(rows, lambda texts: _pack_blocks(texts, merges.value, pattern, block_bytes), schema)
 
     def expand(encoded: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -87,7 +93,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
         return F.transform("docs", document)
 
-    expanded = blocks.select(F.inline(let(encode_words(F.col("words"), vocabulary), expand)))
+    expanded = blocks.select(F.inline(let(encode_words(F.col("words"), F.col("merges"), vocabulary), expand)))
     return expanded.select("row.*", "token_ids").drop("text")
 
 
@@ -99,24 +105,15 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
-def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
+def encode_words(words: Column, merges: Column, vocabulary: Vocabulary) -> Column:
     """Turn an array of words, each an array of bytes, into an array of arrays of token ids."""
-    ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    byte_ranks = literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
-    # Spark searches a map from end to end, so the rank map is cut into buckets of a few pairs. There are
-    # as many buckets as tokens; the bucket and the left token together then determine the right one.
-    buckets = [[] for _ in vocabulary.pieces]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                buckets[(left * BUCKET_STRIDE + right) % len(buckets)].append({"k": left, "v": rank})
-    entries = literal(buckets, "array<array<struct<k: bigint, v: bigint>>>")
-    rank_map = F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+    ranks = {piece[0]: rank for rank, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
+    byte_ranks, buckets = literal([ranks[byte] for byte in range(256)], "array<bigint>"), len(vocabulary.pieces)
+    rank_map = F.transform(merges, lambda bucket: F.map_from_entries(bucket))
 
     def encode_all(table: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
-            return F.coalesce(table[(left * BUCKET_STRIDE + right) % len(buckets)][left], F.lit(NO_MERGE))
+            return F.coalesce(table[(left * BUCKET_STRIDE + right) % buckets][left], F.lit(NO_MERGE))
 
         def merge(tokens: Column) -> Column:
             is_long = F.size(tokens) > LONG_WORD_BYTES
@@ -128,6 +125,24 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     return let(rank_map, encode_all)
 
 
+def _merge_table(vocabulary: Vocabulary) -> pa.Array:
+    """Per bucket, the left token ``k`` and the rank ``v`` of each pair that merges.
+
+    Spark searches a map from end to end, so the rank map is cut into buckets of a few pairs. There are
+    as many buckets as tokens; the bucket and the left token together then determine the right one.
+    """
+    ranks, buckets = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}, len(vocabulary.pieces)
+    found = array("q")
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                found.extend(((left * BUCKET_STRIDE + right) % buckets, left, rank))
+    merges = np.array(found, np.int64).reshape(-1, 3)
+    homes, *entries = merges[merges[:, 0].argsort(kind="stable")].T
+    return to_lists(pa.StructArray.from_arrays(entries, ["k", "v"]), homes.searchsorted(np.arange(buckets + 1)))
+
+
 def _cell(token: Column, place: Column, rank: Column) -> Column:
     """A token, its place, and the rank of its merge with the next token, as one number that sorts by rank and place."""
     return F.shiftleft(rank, RANK_SHIFT).bitwiseOR(F.shiftleft(place.cast("bigint"), TOKEN_BITS)).bitwiseOR(token)
@@ -192,7 +207,9 @@ def _merge_rank_by_rank(word: Column, rank_of: RankOf) -> Column:
     return fold(_cells(word, rank_of), levels=3)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch], pattern: str, limit: int) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(
+    batches: Iterator[pa.RecordBatch], merges: pa.Array, pattern: str, limit: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Small blocks have the largest share of distinct words, so a batch is cut evenly.
         blocks = max(round(batch["text"].nbytes / limit), 1)
@@ -204,4 +221,5 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], pattern: str, limit: int) ->
             words = to_lists(data.astype(np.int16), offsets)
             docs = pa.StructArray.from_arrays([batch["row"][rows], uses], ["row", "words"])
             pa.default_memory_pool().release_unused()
-            yield pa.record_batch({"words": to_lists(words, [0, len(words)]), "docs": to_lists(docs, [0, len(docs)])})
+            block = {"merges": merges, "words": words, "docs": docs}
+            yield pa.record_batch({name: to_lists(items, [0, len(items)]) for name, items in block.items()})
