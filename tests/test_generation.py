@@ -94,6 +94,18 @@ def test_a_given_network_continues_raw_prompts(spark, odd_dir, tmp_path):
     assert sorted(joined_parts(written).split("\n")[:-1]) == sorted(output for _, output in expected)
 
 
+def test_null_blank_and_repeated_prompts_are_each_continued_once(spark, tmp_path):
+    prompts = [(1, None), (1, None), (2, ""), (3, " \t"), (4, "the cat\n"), (4, "the cat\n"), (5, "the cat\n")]
+    data_dir = made_up_tables.write(tmp_path, {**made_up_tables.small_model(window=4), "prompts": prompts})
+    model, expected = Model.read(data_dir), []
+    for prompt in by_hand.raw_prompts(data_dir):
+        tokens, _ = model.continuation(prompt, lambda p: np.exp(p / 0.7), window=4)
+        expected.append((prompt["prompt_id"], f"Generated text:{prompt['one_line']} {model.text(tokens)}"))
+    texts = generation.generate_with_attention(spark, data_dir, read_table(spark, data_dir, "saved_model"))
+    assert len(expected) == 5
+    assert_same_rows(texts, expected)
+
+
 def walks_over_counts(data_dir, length):
     counts = Counter(by_hand.pairs(by_hand.lines(data_dir)))
     successors = by_hand.grouped(sorted(counts), lambda pair: pair[0])

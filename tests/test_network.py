@@ -1,6 +1,7 @@
 """The arithmetic inside tasks, against numerical derivatives and textbook formulas."""
 
 import pickle
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -14,6 +15,7 @@ from wordloom.network.adam import Adam
 from wordloom.network.gradient import Batch, ForwardPass
 from wordloom.network.model import Network, Shape
 from wordloom.network.prediction import Predictor, Sampling, first_reaching
+from wordloom.network.screening import DrawScreen
 from wordloom.training.local_models import LocalModel
 from wordloom.training.recipe import Recipe
 
@@ -106,6 +108,29 @@ def test_few_steps_of_a_wide_window_need_a_softmax_in_double_precision(monkeypat
     assert sum(len(call.args[0]) for call in model.log_softmax.call_args_list) < draws.size / 10
 
 
+def test_a_draw_does_not_weigh_every_token():
+    network, rng = random_network(Shape(4000, 4, 3, (6, 4000))), np.random.default_rng(1)
+    screen, contexts, draws = DrawScreen(network), rng.integers(4000, size=(60, 3)), rng.random(60)
+    screen.choose(contexts, draws, 0.7)
+    tracemalloc.start()
+    screen.choose(contexts, draws, 0.7)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 1.75 * network.logits(contexts).astype(np.float32).nbytes
+
+
+@pytest.mark.parametrize("width", [1, 63, 64, 65, 128, 150])
+@pytest.mark.parametrize("favourite", [0, -1])
+def test_draws_fall_as_in_double_precision_in_full_and_short_groups(width, favourite):
+    network, rng = random_network(Shape(width, 4, 3, (6, width))), np.random.default_rng(1)
+    network.layers[-1].bias[favourite] += 6
+    contexts, draws = rng.integers(width, size=(2000, 3)), np.linspace(0, 1 - 2**-32, 2000)[:, None]
+    contexts[::3, 1:] = -1
+    tokens, _ = Predictor(network).continuation(contexts, draws, Sampling())
+    sums = Sampling().running_sums(network.log_probs(contexts))
+    np.testing.assert_array_equal(tokens[:, 0], (sums >= draws).argmax(axis=1))
+
+
 @pytest.mark.parametrize(("spread", "most_computed"), [(0, 1.0), (1, 1.0), (30, 0.3)])
 def test_the_likeliest_token_is_found_without_the_hopeless_ones(monkeypatch, spread, most_computed):
     network, contexts = random_network(Shape(400, 4, 1, (6, 2000))), np.arange(-1, 400)[:, None]
