@@ -70,6 +70,29 @@ def test_lines_delivered_again_after_a_restart_add_no_samples(spark, odd_dir, tm
     assert_same_rows(samples, run_sql(sql.statement("stream_training_samples"), odd_dir))
 
 
+def test_pairs_are_counted_under_one_key_and_without_a_time(spark, tmp_path):
+    lines = [(1, 0, "the cat the cat", None, None, made_up_tables.at())]
+    text.likeliest_successors(deliver(spark, tmp_path / "inbox", lines), str(tmp_path))
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"))
+    assert_same_rows(
+        state.select("key.*", "value.*"),
+        [("the", 2, made_up_tables.at()), ("cat", 1, made_up_tables.at()), ("the cat", 2, None), ("cat the", 1, None)],
+    )
+
+
+def test_successors_of_null_blank_repeated_and_late_lines(spark, tmp_path):
+    # Made-up lines, with control characters and spaces that do not separate words.
+    early, late, joined = made_up_tables.at(), made_up_tables.at(days=1), f"a{made_up_tables.NO_BREAK}b"
+    first = [(1, 0, "a c a c", late), (1, 1, None, late), (1, 2, " \t", late), (1, 3, "alone", late)]
+    first += [(None, None, f" {joined}\t \x01\x0bz ", None)] * 2 + [(2, None, "k x k x", early)]
+    second = [*first, (3, 0, "a b", early), (3, 1, "a\fb", None), (3, 2, "k w", late)]
+    for delivery in (first, second, first, []):
+        lines = [(*key, line, None, None, arrived_at) for *key, line, arrived_at in delivery]
+        table = text.likeliest_successors(deliver(spark, tmp_path / "inbox", lines), str(tmp_path))
+    expected = [("a", 4, "b", 2, late), ("c", 1, "a", 1, late), ("k", 3, "x", 2, late), ("x", 1, "k", 1, early)]
+    assert_same_rows(table, [*expected, (joined, 1, "\x01", 1, None), ("\x01", 1, "z", 1, None)])
+
+
 def assert_extended_vocabulary(rows, data_dir):
     saved, counts = by_hand.Model.read(data_dir).token, Counter(by_hand.words(by_hand.lines(data_dir)))
     newest_first = sorted(by_hand.lines(data_dir), key=lambda line: line["arrived_at"], reverse=True)

@@ -66,10 +66,17 @@ def likeliest_successors(corpus: DataFrame, folder: str) -> DataFrame:
     table = KeyedTable(corpus.sparkSession, f"{folder}/next_words", schema, key=["context"])
 
     def leaders(counts: DataFrame) -> DataFrame:
-        former = table.read_keys(counts.where("next_word IS NULL"))
+        is_pair = F.col("ngram").contains(" ")
+        changed = counts.select(
+            F.substring_index("ngram", " ", 1).alias("context"),
+            F.when(is_pair, F.substring_index("ngram", " ", -1)).alias("next_word"),
+            F.when(~is_pair, F.col("n")).alias("context_n"),
+            "n",
+            "updated_at",
+        )
+        former = table.read_keys(changed.where("next_word IS NULL")).select("context", "next_word", "n")
         return (
-            counts.withColumn("context_n", F.col("n"))
-            .unionByName(former)
+            changed.unionByName(former, allowMissingColumns=True)
             .groupBy("context")
             .agg(
                 F.max("context_n").alias("context_n"),
@@ -79,12 +86,13 @@ def likeliest_successors(corpus: DataFrame, folder: str) -> DataFrame:
             .selectExpr("context", "context_n", "best.next_word", "-best.rarity AS n", "updated_at")
         )
 
-    # Each pair also counts under a null successor, which makes that row its context's total.
+    # Each pair also counts under its context alone, which gives that context's total. Most pairs are too rare to
+    # be summed before the shuffle, so their rows are kept narrow: one key, as no word holds a space, and no time.
     running_counts = (
         word_pairs(tokenize(corpus.select(*LINE_KEY, "line", "arrived_at")))
         .selectExpr("context", "explode(array(next_word, NULL)) AS next_word", "arrived_at")
-        .groupBy("context", "next_word")
-        .agg(F.count("*").alias("n"), F.max("arrived_at").alias("updated_at"))
+        .groupBy(F.concat_ws(" ", "context", "next_word").alias("ngram"))
+        .agg(F.count("*").alias("n"), F.expr("max(if(next_word IS NULL, arrived_at, NULL)) AS updated_at"))
     )
     for_each_batch(running_counts, folder, lambda counts, load: table.upsert(load, lambda: leaders(counts)))
     return table.read()
