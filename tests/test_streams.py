@@ -117,6 +117,29 @@ def test_tokens_survive_a_restart(spark, odd_dir, tmp_path):
     assert_extended_vocabulary(table.toArrow().to_pylist(), odd_dir)
 
 
+def test_a_small_batch_of_words_adds_one_file_to_each_bucket(spark, odd_dir, tmp_path):
+    lines = [(1, number, f"the word{number}", None, None, made_up_tables.at()) for number in range(500)]
+    vocab = read_table(spark, odd_dir, "saved_vocab")
+    text.growing_vocabulary(deliver(spark, tmp_path / "inbox", lines), vocab, str(tmp_path))
+    files = Counter(file.parent for file in tmp_path.glob("vocabulary/version=1/*/*.parquet"))
+    assert set(files.values()) == {1}
+
+
+def test_vocabulary_of_null_blank_repeated_and_late_lines(spark, tmp_path):
+    # Made-up lines; some lack their key, text or time.
+    early, late = made_up_tables.at(), made_up_tables.at(days=1)
+    first = [(1, 0, "b the a", late), (1, 1, None, late), (1, 2, " \t", late), (2, None, "y", early)]
+    first += [(None, None, " z\tz ", None)] * 2
+    second = [*first, (3, 0, "c b", early), (3, 1, "the", None)]
+    vocab = spark.createDataFrame([("the", 0), ("unused", 4)], "word string, token bigint")
+    for delivery in ([], first, second, first):
+        lines = [(*key, line, None, None, arrived_at) for *key, line, arrived_at in delivery]
+        table = text.growing_vocabulary(deliver(spark, tmp_path / "inbox", lines), vocab, str(tmp_path))
+    saved = [("the", 0, False, 2, late), ("unused", 4, False, 0, None)]
+    new = [("z", 5, True, 2, None), ("y", 6, True, 1, early), ("a", 7, True, 1, late), ("b", 8, True, 2, early)]
+    assert_same_rows(table, [*saved, *new, ("c", 9, True, 1, early)])
+
+
 @pytest.mark.parametrize(
     ("job", "table", "file_counts"),
     [

stream_vocab_extend: stop writing a file per task and bucket

Symptom: The job took 1166 CPU seconds a GB on 33 MB of text.
Evidence: About 60% of the JVM's time went into keeping the stored table, mostly writing and reopening tiny files. A stream with state turns adaptive execution off, so Spark ignored the table's request to rebalance, and each of 24 tasks wrote to all 16 buckets in every batch.
Fix: Store each batch of words with adaptive execution as the caller's session has it, so that files are sized by the data. Tokens, counts and the checkpoint's format are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2174 -> 998 s, shuffle 0.99 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.45 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 170 MB; at 6 GB of input CPU 2975 -> 2146 s, shuffle 4.72 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 1 GB of input CPU 2330 -> 1193 s, shuffle 0.99 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.45 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 170 MB.

@@ -1,7 +1,7 @@
 """Starting streams. Each run works off all input that has arrived and then stops, as a scheduled job does."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +15,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def append_to_table(stream: DataFrame, folder: str, table: str) -> DataFrame:
@@ -34,6 +35,14 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
     _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run_batch), folder)
 
 
+def adaptive_execution(stream: DataFrame, batch: DataFrame) -> AbstractContextManager[None]:
+    """For a while, let queries on a materialized batch run adaptively, if the session that defined the stream does.
+
+    A stream with state turns that off for its batches too, and Spark then ignores requests to rebalance them.
+    """
+    return _temporarily(batch.sparkSession, {ADAPTIVE_SETTING: stream.sparkSession.conf.get(ADAPTIVE_SETTING)})
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
     # Streams never merge small partitions, and each partition has a state store of its own.
@@ -45,7 +54,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
 
 @contextmanager
 def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings just while a stream starts, which is when it takes its own copy of them."""
+    """Change settings for a while, such as when a stream starts and takes its own copy of them."""
     former = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -17,7 +17,7 @@ from wordloom.operators.scoring import scored_words
 from wordloom.scaling.ordering import number_rows
 from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.tables import store
-from wordloom.streaming.runner import append_to_table, for_each_batch
+from wordloom.streaming.runner import adaptive_execution, append_to_table, for_each_batch
 
 MAX_DELAY_MICROS = DAY_SECONDS * 1_000_000
 
@@ -47,12 +47,17 @@ def growing_vocabulary(corpus: DataFrame, vocab: DataFrame, folder: str) -> Data
         start = 0 if table.highest() is None else table.highest() + 1
         return words.where("token IS NOT NULL").unionByName(number_rows(fresh, ["first_seen", "word"], "token", start))
 
+    def absorb(counts: DataFrame, load: int) -> None:
+        # Otherwise every task writes a small file to every bucket, and each later batch has to open them all.
+        with adaptive_execution(corpus, counts):
+            table.upsert(load, lambda: numbered(counts))
+
     running_counts = (
         word_occurrences(tokenize(corpus.select(*LINE_KEY, "line", "arrived_at")))
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.min("arrived_at").alias("first_seen"))
     )
-    for_each_batch(running_counts, folder, lambda counts, load: table.upsert(load, lambda: numbered(counts)))
+    for_each_batch(running_counts, folder, absorb)
     return table.read()
 
 
